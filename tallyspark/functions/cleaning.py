@@ -158,5 +158,5 @@ def batch_date_from_name(file_name: Column | str, as_of: Column | dt.date) -> Co
 
 def normalize_role(c: Column | str) -> Column:
     """Role with outer white space removed, first letter upper case, rest lower."""
-    t = F.trim(_col(c), " \t\r\n")
+    t = F.trim(_col(c), F.lit(" \t\r\n"))
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))

@@ -17,10 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import cleaning as C
+from tallyspark.operators import analytics as A
+from tallyspark.operators import approx as X
+from tallyspark.operators import history as H
+from tallyspark.operators import models as ML
 from tallyspark.operators import reports as R
 from tallyspark.operators import validate as V
 from tallyspark.plans import ingest as I
+from tallyspark.plans import reporting as P
 from tallyspark.session import new_work_dir
+from tallyspark.sources.report_csv import read_report, write_report
 from tallyspark.sources.tables import read_history, read_inbox, read_table
 from tallyspark.sources.warehouse import Warehouse
 
@@ -292,3 +298,246 @@ def report_top_stores_on_history(spark: SparkSession, tables_dir: str) -> DataFr
     return R.report_top_stores(
         read_table(spark, tables_dir, "fact_history"), read_table(spark, tables_dir, "store_history"), AS_OF
     )
+
+
+# ---- analyses over the loaded warehouse ----------------------------------------------------
+
+
+def _history_commit(wh: Warehouse) -> str:
+    return wh.commit_rows()[0]["commit"]
+
+
+def _fact_versions(wh: Warehouse) -> DataFrame:
+    """History facts and every accepted sale line, with their arrival positions."""
+    cols = ["store_token", "transaction_id", "transaction_time", "amount", "batch_date", "first_seq", "last_seq"]
+    history = wh.snapshot("fact_sales", _history_commit(wh)).select(cols)
+    return history.unionByName(wh.read_log("sale_changes", I.SALE_CHANGE_SCHEMA).select(cols))
+
+
+def _store_versions(wh: Warehouse) -> DataFrame:
+    """History stores and every accepted store line, with their arrival positions."""
+    cols = ["store_token", "store_group", "store_name", "updated_at", "first_seq"]
+    history = (
+        wh.snapshot("dim_stores", _history_commit(wh))
+        .select(cols)
+        .withColumn("delivery_id", F.lit(None).cast("bigint"))
+        .withColumn("line_no", F.lit(None).cast("bigint"))
+    )
+    lines = wh.read_log("store_changes", I.STORE_CHANGE_SCHEMA).select(*cols, "delivery_id", "line_no")
+    return history.unionByName(lines)
+
+
+def _accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted sale lines of sales deliveries with their batch dates (default mode)."""
+    return loaded_warehouse(spark, tables_dir).read_log("sale_changes", I.SALE_CHANGE_SCHEMA)
+
+
+def unknown_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unknown_store_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
+
+
+def stores_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.stores_without_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
+
+
+def monthly_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.monthly_store_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
+
+
+def store_group_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.store_group_daily_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
+
+
+def role_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.role_daily_sales(_facts(spark, tables_dir))
+
+
+def refund_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.refund_daily_summary(_facts(spark, tables_dir))
+
+
+def reconcile_log_with_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.reconcile_log_with_facts(_log(spark, tables_dir), _facts(spark, tables_dir))
+
+
+def rejects_by_reason_and_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, tables_dir)
+    return A.rejects_by_reason_and_file(
+        wh.read_log("quarantine", I.QUARANTINE_SCHEMA), wh.read_log("deliveries", I.STATUS_SCHEMA)
+    )
+
+
+def late_line_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.late_line_lag_by_batch(_accepted_lines(spark, tables_dir))
+
+
+def store_sales_7day_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.store_sales_7day_rolling(_facts(spark, tables_dir))
+
+
+def store_first_last_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.store_first_last_sale(_facts(spark, tables_dir), _stores(spark, tables_dir))
+
+
+def fact_versions_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.fact_versions_per_key(_fact_versions(loaded_warehouse(spark, tables_dir)))
+
+
+def corrections_moving_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.corrections_moving_day(_fact_versions(loaded_warehouse(spark, tables_dir)))
+
+
+def store_rename_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.store_rename_history(_store_versions(loaded_warehouse(spark, tables_dir)))
+
+
+def exact_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.exact_repeated_lines(read_table(spark, tables_dir, "sale_feed"))
+
+
+def transaction_ids_at_many_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.transaction_ids_at_many_stores(_facts(spark, tables_dir))
+
+
+def redelivered_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inbox = read_inbox(spark, tables_dir)
+    sales_files = inbox.files.where(C.file_kind("file_name") == "sales").select("delivery_id", "file_name", "run_id")
+    counts = inbox.sale_feed.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
+    return A.redelivered_file_names(sales_files, counts, _log(spark, tables_dir))
+
+
+def audit_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.audit_stamps(_stores(spark, tables_dir), _facts(spark, tables_dir), _log(spark, tables_dir), RUN_TS)
+
+
+# ---- estimates and models -------------------------------------------------------------
+
+
+def approx_active_stores_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_active_stores_daily(_facts(spark, tables_dir))
+
+
+def approx_daily_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_daily_amount_quantiles(_facts(spark, tables_dir))
+
+
+def approx_top_stores_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.top_stores_by_lines(_accepted_lines(spark, tables_dir))
+
+
+def approx_distinct_transactions_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_distinct_transactions_by_batch(_accepted_lines(spark, tables_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, a 14-day forecast of daily sales after its last sale day."""
+    return ML.daily_sales_forecast(_facts(spark, tables_dir))
+
+
+def amount_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts with amounts far from their store, role and weekday norm."""
+    return ML.amount_anomaly_flags(_facts(spark, tables_dir))
+
+
+# ---- daily runs replayed ------------------------------------------------------------------
+
+_replayed: dict[tuple, str] = {}
+
+
+def replayed_warehouse(spark: SparkSession, tables_dir: str, on_error: str = I.SKIP_ROW) -> Warehouse:
+    """The warehouse after replaying the inbox as its daily runs (built once per session)."""
+    key = (id(spark), spark.sparkContext.applicationId, tables_dir, on_error)
+    with _lock:
+        root = _replayed.get(key)
+        if root is None:
+            root = new_work_dir(spark, "replay")
+            I.replay_runs(spark, read_inbox(spark, tables_dir), root, read_history(spark, tables_dir), on_error)
+            _replayed[key] = root
+    return Warehouse(spark, root)
+
+
+def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "inbox_files").select(F.col("run_id").cast("bigint")).distinct()
+
+
+def ingest_runs_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact after replaying every daily run in order."""
+    return replayed_warehouse(spark, tables_dir).table("fact_sales")
+
+
+def store_dimension_as_of_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store dimension as it stood after each daily run."""
+    wh = replayed_warehouse(spark, tables_dir)
+    return H.store_dimension_by_run(_store_versions(wh), _runs(spark, tables_dir))
+
+
+def reports_after_each_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales report as it stood after each daily run."""
+    wh = replayed_warehouse(spark, tables_dir)
+    return H.daily_sales_by_run(_fact_versions(wh), _runs(spark, tables_dir), I.DEFAULT_EPOCH)
+
+
+def pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries waiting at each daily run in strict mode; rejected ones wait again."""
+    files = read_table(spark, tables_dir, "inbox_files")
+    picked = files.where(C.is_picked("file_name")).select(
+        "delivery_id", "file_name", C.file_kind("file_name").alias("kind"), F.col("run_id").cast("bigint")
+    )
+    rejected = reject_bad_files(spark, tables_dir).select("delivery_id")
+    return H.pending_by_run(picked, rejected, _runs(spark, tables_dir))
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest stopped after part of the inbox, then restarted: the final sales fact.
+
+    The first call commits only the first half of the pending deliveries (as a
+    run stopped part way would); the restart loads the rest; a third call finds
+    nothing new and changes nothing.
+    """
+    inbox = read_inbox(spark, tables_dir)
+    history = read_history(spark, tables_dir)
+    root = new_work_dir(spark, "warehouse")
+    picked = inbox.files.where(C.is_picked("file_name")).count()
+    I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS, max_deliveries=max(1, picked // 2))
+    I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS)
+    I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS)
+    return Warehouse(spark, root).table("fact_sales")
+
+
+# ---- report files and typed tables ----------------------------------------------------------
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the three reports as CSV folders; rows written per report."""
+    wh = loaded_warehouse(spark, tables_dir)
+    status = P.write_reports(spark, wh, new_work_dir(spark, "reports"), AS_OF)
+    return status.select("report", "status", "rows")
+
+
+def ingest_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole daily run: ingest the inbox, write the reports, return daily sales."""
+    _, _, daily = P.run_daily(
+        spark,
+        read_inbox(spark, tables_dir),
+        new_work_dir(spark, "warehouse"),
+        read_history(spark, tables_dir),
+        new_work_dir(spark, "reports"),
+        AS_OF,
+        RUN_TS,
+    )
+    return daily
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top stores report written as CSV and read back."""
+    report = report_top_stores(spark, tables_dir)
+    path = write_report(report, new_work_dir(spark, "reports"), "output_3_top_stores")
+    return read_report(spark, path, report.schema)
+
+
+def typed_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History tables written as typed warehouse tables and read back; the fact table."""
+    history = read_history(spark, tables_dir)
+    root = new_work_dir(spark, "warehouse")
+    I.bootstrap(Warehouse(spark, root), history)
+    return Warehouse(spark, root).table("fact_sales")
