@@ -1,8 +1,293 @@
-"""DuckDB SQL stating what some jobs return, over the input tables as views.
+"""DuckDB SQL stating what the jobs return, over the input tables as views.
 
-Used by the tests to check the Spark jobs against an independent engine.
+The tests run these statements in DuckDB against the same Parquet tables and
+compare them with the Spark jobs: an independent engine with independent
+string, regex, decimal and date code. Each constant is one self-contained
+statement built from the shared CTEs below, with the same run clock as the jobs
+(as_of 2025-12-01, run_ts 2025-12-01 00:00:00).
 """
 
 from __future__ import annotations
 
-ORACLE: dict[str, str] = {}
+from tallyspark.schemas import MISSING_TOKENS
+
+AS_OF_SQL = "DATE '2025-12-01'"
+RUN_TS_SQL = "TIMESTAMP '2025-12-01 00:00:00'"
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_INF = r"[+-]?(?i:inf|infinity)"
+_UUID_BODY = "(?:[0-9a-fA-F]{4}-?){7}[0-9a-fA-F]{4}"
+_UUID = r"\{" + _UUID_BODY + r"\}|" + _UUID_BODY
+_TS = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)"
+    r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?"
+)
+_CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?"
+
+
+def _missing(c: str) -> str:
+    return f"(CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
+
+
+def _canon(c: str) -> str:
+    h = f"lower(regexp_replace({c}, '[{{}}-]', '', 'g'))"
+    parts = " || '-' || ".join(f"substr({h}, {a}, {n})" for a, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)])
+    return f"(CASE WHEN regexp_full_match({c}, '{_UUID}') THEN {parts} END)"
+
+
+def _time(c: str) -> str:
+    day = f"regexp_extract({c}, '^{_TS}$', 1)"
+    clock = f"regexp_extract({c}, '^{_TS}$', 2)"
+    text = f"(CASE WHEN {clock} = '' THEN {day} ELSE {day} || ' ' || {clock} END)"
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '{_TS}') AND ({clock} = '' OR regexp_full_match({clock}, '{_CLOCK}'))"
+        f" THEN try_cast({text} AS TIMESTAMP) END)"
+    )
+
+
+def _amount_text(c: str) -> str:
+    return f"regexp_replace(replace({_missing(c)}, '$', ''), '^[ \\t]+|[ \\t]+$', '', 'g')"
+
+
+def _too_long(c: str, n: int) -> str:
+    return f"coalesce(length(rtrim({c}, ' ')) > {n}, false)"
+
+
+FILES_CTE = f"""
+files AS (
+  SELECT delivery_id, file_name, run_id,
+    CASE WHEN suffix(file_name, '.csv') THEN
+      CASE WHEN contains(file_name, 'stores') THEN 'stores'
+           WHEN contains(file_name, 'sales') THEN 'sales' ELSE 'ignored' END END AS kind,
+    coalesce(
+      CASE WHEN regexp_full_match(replace(string_split(file_name, '_')[2], '.csv', ''), '[0-9]{{8}}')
+           THEN try_strptime(replace(string_split(file_name, '_')[2], '.csv', ''), '%Y%m%d')::DATE END,
+      {AS_OF_SQL}) AS name_date
+  FROM inbox_files)"""
+
+SALE_CTE = f"""
+sale_raw AS (
+  SELECT s.*, f.file_name, f.run_id, f.name_date AS batch_date
+  FROM sale_feed s JOIN files f USING (delivery_id) WHERE f.kind = 'sales'),
+sale_clean AS (
+  SELECT *,
+    {_canon(_missing("store_token"))} AS c_store,
+    {_canon(_missing("transaction_id"))} AS c_txn,
+    {_time(_missing("transaction_time"))} AS c_time,
+    {_amount_text("amount")} AS a_text,
+    CASE WHEN regexp_full_match(a_text, '{_NUMBER}') THEN try_cast(a_text AS DECIMAL(12,2)) END AS c_amount,
+    CASE WHEN c_amount IS NOT NULL THEN 'ok'
+         WHEN regexp_full_match(a_text, '{_NUMBER}') OR regexp_full_match(a_text, '{_INF}') THEN 'overflow'
+         ELSE 'not_number' END AS a_status,
+    {_missing("receipt_token")} AS c_receipt,
+    {_missing("user_role")} AS c_role
+  FROM sale_raw),
+sale_checked AS (
+  SELECT *,
+    CASE WHEN a_status = 'not_number' THEN 'amount_not_number'
+         WHEN c_store IS NULL THEN 'bad_store_token'
+         WHEN c_txn IS NULL THEN 'bad_transaction_id'
+         WHEN c_time IS NULL THEN 'bad_time'
+         WHEN a_status = 'overflow' THEN 'amount_overflow'
+         WHEN {_too_long("c_receipt", 50)} THEN 'long_receipt'
+         WHEN {_too_long("c_role", 50)} THEN 'long_role' END AS fault
+  FROM sale_clean)"""
+
+STORE_CTE = f"""
+store_raw AS (
+  SELECT s.*, f.file_name, f.run_id
+  FROM store_feed s JOIN files f USING (delivery_id) WHERE f.kind = 'stores'),
+store_checked AS (
+  SELECT *,
+    {_canon(_missing("store_token"))} AS c_store,
+    {_missing("store_group")} AS c_group,
+    {_missing("store_name")} AS c_name,
+    CASE WHEN c_store IS NULL THEN 'bad_store_token'
+         WHEN {_too_long("c_group", 50)} THEN 'long_group'
+         WHEN {_too_long("c_name", 255)} THEN 'long_name' END AS fault
+  FROM store_raw)"""
+
+FACTS_CTE = f"""
+fact_versions AS (
+  SELECT store_token, transaction_id, receipt_token, transaction_time, amount, user_role, batch_date, loaded_at,
+         0 AS src, NULL::BIGINT AS run_id, NULL::VARCHAR AS file_name, NULL::BIGINT AS delivery_id, NULL::BIGINT AS line_no
+  FROM fact_history
+  UNION ALL
+  SELECT c_store, c_txn, c_receipt, c_time, c_amount, c_role, batch_date, {RUN_TS_SQL},
+         1, run_id, file_name, delivery_id, line_no
+  FROM sale_checked WHERE fault IS NULL),
+fact_ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY store_token, transaction_id
+                       ORDER BY src, run_id, file_name, delivery_id, line_no) AS rn_first,
+    row_number() OVER (PARTITION BY store_token, transaction_id
+                       ORDER BY src DESC, run_id DESC, file_name DESC, delivery_id DESC, line_no DESC) AS rn_last,
+    count(*) OVER (PARTITION BY store_token, transaction_id) AS versions
+  FROM fact_versions),
+facts AS (
+  SELECT f.store_token, f.transaction_id, f.receipt_token, l.transaction_time, l.amount, f.user_role,
+         f.batch_date, f.loaded_at
+  FROM fact_ranked f JOIN fact_ranked l USING (store_token, transaction_id)
+  WHERE f.rn_first = 1 AND l.rn_last = 1)"""
+
+STORES_CTE = f"""
+store_versions AS (
+  SELECT store_token, store_group, store_name, updated_at,
+         0 AS src, NULL::BIGINT AS run_id, NULL::VARCHAR AS file_name, NULL::BIGINT AS delivery_id, NULL::BIGINT AS line_no
+  FROM store_history
+  UNION ALL
+  SELECT c_store, c_group, c_name, {RUN_TS_SQL}, 1, run_id, file_name, delivery_id, line_no
+  FROM store_checked WHERE fault IS NULL),
+store_ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY store_token ORDER BY src, run_id, file_name, delivery_id, line_no) AS rn_first,
+    row_number() OVER (PARTITION BY store_token
+                       ORDER BY src DESC, run_id DESC, file_name DESC, delivery_id DESC, line_no DESC) AS rn_last
+  FROM store_versions),
+stores AS (
+  SELECT f.store_token, f.store_group, l.store_name, l.updated_at
+  FROM store_ranked f JOIN store_ranked l USING (store_token)
+  WHERE f.rn_first = 1 AND l.rn_last = 1)"""
+
+COUNTS_CTE = """
+sales_files AS (SELECT * FROM files WHERE kind = 'sales'),
+file_counts AS (
+  SELECT f.delivery_id, f.file_name, f.run_id, f.name_date AS batch_date,
+         count(s.line_no)::BIGINT AS total_rows,
+         count(s.line_no) FILTER (WHERE s.fault IS NULL)::BIGINT AS valid_rows
+  FROM sales_files f LEFT JOIN sale_checked s USING (delivery_id)
+  GROUP BY ALL)"""
+
+LOG_CTE = f"""
+first_delivery AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY run_id, delivery_id) AS rn FROM file_counts),
+log AS (
+  SELECT file_name, batch_date, file_type, processed_at, total_rows, valid_rows, invalid_rows FROM batch_history
+  UNION ALL
+  SELECT file_name, batch_date, 'sales', {RUN_TS_SQL}, total_rows, valid_rows, total_rows - valid_rows
+  FROM first_delivery
+  WHERE rn = 1 AND file_name NOT IN (SELECT file_name FROM batch_history))"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+WAREHOUSE = _with(FILES_CTE, SALE_CTE, STORE_CTE, FACTS_CTE, STORES_CTE, COUNTS_CTE, LOG_CTE)
+
+ROUTE_BY_FILE_NAME_SQL = """
+SELECT delivery_id, file_name, suffix(file_name, '.csv') AS picked,
+  CASE WHEN suffix(file_name, '.csv') THEN
+    CASE WHEN contains(file_name, 'stores') THEN 'stores'
+         WHEN contains(file_name, 'sales') THEN 'sales' ELSE 'ignored' END END AS kind
+FROM inbox_files"""
+
+BATCH_DATE_FROM_NAME_SQL = _with(FILES_CTE) + """
+SELECT delivery_id, file_name, name_date AS batch_date FROM files WHERE kind = 'sales'"""
+
+CLEAN_AMOUNT_SQL = f"""
+SELECT delivery_id, line_no, amount,
+  CASE WHEN regexp_full_match({_amount_text("amount")}, '{_NUMBER}')
+       THEN try_cast({_amount_text("amount")} AS DECIMAL(12,2)) END AS amount_clean
+FROM sale_feed"""
+
+NORMALIZE_UUID_SQL = f"""
+WITH raw AS (
+  SELECT store_token AS raw FROM sale_feed UNION SELECT transaction_id FROM sale_feed
+  UNION SELECT store_token FROM store_feed)
+SELECT raw, {_canon("raw")} AS canonical FROM raw WHERE raw IS NOT NULL"""
+
+PARSE_TRANSACTION_TIME_SQL = f"""
+SELECT DISTINCT transaction_time AS raw, {_time(_missing("transaction_time"))} AS parsed
+FROM sale_feed WHERE transaction_time IS NOT NULL"""
+
+VALIDATE_SALE_ROWS_SQL = _with(FILES_CTE, SALE_CTE) + """
+SELECT delivery_id, line_no, fault,
+  CASE WHEN fault = 'amount_not_number' THEN 'invalid' WHEN fault IS NOT NULL THEN 'fatal' END AS fault_class,
+  CASE WHEN fault IS NULL THEN c_store END AS store_token,
+  CASE WHEN fault IS NULL THEN c_txn END AS transaction_id,
+  CASE WHEN fault IS NULL THEN c_receipt END AS receipt_token,
+  CASE WHEN fault IS NULL THEN c_time END AS transaction_time,
+  CASE WHEN fault IS NULL THEN c_amount END AS amount,
+  CASE WHEN fault IS NULL THEN c_role END AS user_role
+FROM sale_checked"""
+
+VALIDATE_STORE_ROWS_SQL = _with(FILES_CTE, STORE_CTE) + """
+SELECT delivery_id, line_no, fault,
+  CASE WHEN fault IS NULL THEN c_store END AS store_token,
+  CASE WHEN fault IS NULL THEN c_group END AS store_group,
+  CASE WHEN fault IS NULL THEN c_name END AS store_name
+FROM store_checked"""
+
+FILE_ROW_COUNTS_SQL = _with(FILES_CTE, SALE_CTE, COUNTS_CTE) + """
+SELECT delivery_id, file_name, batch_date, total_rows, valid_rows, total_rows - valid_rows AS invalid_rows
+FROM file_counts"""
+
+UPSERT_SALE_FACTS_SQL = WAREHOUSE + "\nSELECT * FROM facts"
+UPSERT_STORE_DIMENSION_SQL = WAREHOUSE + "\nSELECT * FROM stores"
+BATCH_LOG_INSERT_ONCE_SQL = WAREHOUSE + "\nSELECT * FROM log"
+
+DAILY_SALES_AGGREGATES_SQL = WAREHOUSE + f"""
+, daily AS (
+  SELECT CAST(transaction_time AS DATE) AS transaction_date,
+         count(DISTINCT store_token)::BIGINT AS active_stores,
+         CAST(sum(amount) AS DECIMAL(22,2)) AS total_sales,
+         CAST(sum(amount) AS DOUBLE) / count(amount) AS avg_sales
+  FROM facts WHERE transaction_time IS NOT NULL GROUP BY 1)
+SELECT {AS_OF_SQL} AS snapshot_date, transaction_date, active_stores, total_sales, avg_sales,
+  CAST(sum(total_sales) OVER (PARTITION BY date_trunc('month', transaction_date) ORDER BY transaction_date
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2))
+    AS mtd_sales_accumulated
+FROM daily"""
+
+REPORT_DAILY_SALES_SQL = (
+    "SELECT * FROM (" + DAILY_SALES_AGGREGATES_SQL + ") ORDER BY transaction_date DESC LIMIT 40"
+)
+
+BATCH_SUMMARY_ALL_DATES_SQL = WAREHOUSE + f"""
+SELECT {AS_OF_SQL} AS snapshot_date, batch_date,
+  sum(total_rows)::BIGINT AS total_processed, sum(valid_rows)::BIGINT AS valid_rows,
+  sum(invalid_rows)::BIGINT AS ignored_rows
+FROM log GROUP BY batch_date"""
+
+REPORT_BATCH_SUMMARY_SQL = (
+    "SELECT * FROM (" + BATCH_SUMMARY_ALL_DATES_SQL + ") ORDER BY batch_date DESC LIMIT 40"
+)
+
+STORE_DAILY_DENSE_RANK_SQL = WAREHOUSE + """
+, totals AS (
+  SELECT CAST(f.transaction_time AS DATE) AS t_date, f.store_token, s.store_name,
+         CAST(sum(f.amount) AS DECIMAL(22,2)) AS total
+  FROM facts f JOIN stores s USING (store_token)
+  WHERE f.transaction_time IS NOT NULL GROUP BY ALL)
+SELECT t_date, store_token, store_name, total,
+  dense_rank() OVER (PARTITION BY t_date ORDER BY total DESC NULLS FIRST)::BIGINT AS rnk
+FROM totals"""
+
+REPORT_TOP_STORES_SQL = (
+    f"SELECT {AS_OF_SQL} AS snapshot_date, t_date, rnk, total, store_token, store_name FROM ("
+    + STORE_DAILY_DENSE_RANK_SQL
+    + ") WHERE rnk <= 5 ORDER BY t_date DESC, rnk, store_token"
+)
+
+ORACLE: dict[str, str] = {
+    "route_by_file_name": ROUTE_BY_FILE_NAME_SQL,
+    "batch_date_from_name": BATCH_DATE_FROM_NAME_SQL,
+    "clean_amount": CLEAN_AMOUNT_SQL,
+    "normalize_uuid": NORMALIZE_UUID_SQL,
+    "parse_transaction_time": PARSE_TRANSACTION_TIME_SQL,
+    "validate_sale_rows": VALIDATE_SALE_ROWS_SQL,
+    "validate_store_rows": VALIDATE_STORE_ROWS_SQL,
+    "file_row_counts": FILE_ROW_COUNTS_SQL,
+    "upsert_sale_facts": UPSERT_SALE_FACTS_SQL,
+    "upsert_store_dimension": UPSERT_STORE_DIMENSION_SQL,
+    "batch_log_insert_once": BATCH_LOG_INSERT_ONCE_SQL,
+    "daily_sales_aggregates": DAILY_SALES_AGGREGATES_SQL,
+    "report_daily_sales": REPORT_DAILY_SALES_SQL,
+    "batch_summary_all_dates": BATCH_SUMMARY_ALL_DATES_SQL,
+    "report_batch_summary": REPORT_BATCH_SUMMARY_SQL,
+    "store_daily_dense_rank": STORE_DAILY_DENSE_RANK_SQL,
+    "report_top_stores": REPORT_TOP_STORES_SQL,
+}
