@@ -30,6 +30,8 @@ INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
 # pair of braces.
 _UUID_BODY = "(?:[0-9a-fA-F]{4}-?){7}[0-9a-fA-F]{4}"
 UUID_PATTERN = r"^(?:\{" + _UUID_BODY + r"\}|" + _UUID_BODY + r")$"
+# The canonical spelling itself, which most delivered tokens already use.
+CANONICAL_UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
 # yyyy-MM-dd, optionally a space or T and HH:mm[:ss[.ffffff]], optionally Z or
 # a +HH:mm / -HH:mm offset, which is dropped rather than applied.
@@ -56,49 +58,52 @@ def amount_text(c: Column | str) -> Column:
     return F.regexp_replace(no_dollar, r"^[ \t]+|[ \t]+$", "")
 
 
+def amount_from_text(text: Column) -> Column:
+    """decimal(12,2) from cleaned money text; null unless a plain number that fits."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(AMOUNT_TYPE))
+
+
+def amount_status_from(text: Column, value: Column) -> Column:
+    """'ok', 'overflow' or 'not_number' from cleaned money text and its value."""
+    return (
+        F.when(value.isNotNull(), F.lit("ok"))
+        .when(text.rlike(NUMBER_PATTERN) | text.rlike(INFINITY_PATTERN), F.lit("overflow"))
+        .otherwise(F.lit("not_number"))
+    )
+
+
 def clean_amount(c: Column | str) -> Column:
     """decimal(12,2) amount, rounded half away from zero; null if unusable.
 
     Null for a missing cell, text that is not a plain number, an infinity, or
     a value that rounds to 10^10 or more in magnitude.
     """
-    text = amount_text(missing_to_null(c))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(AMOUNT_TYPE))
+    return amount_from_text(amount_text(missing_to_null(c)))
 
 
 def amount_status(c: Column | str) -> Column:
     """'ok', 'overflow' (too large or infinite) or 'not_number'."""
-    present = missing_to_null(c)
-    text = amount_text(present)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(AMOUNT_TYPE))
-    return (
-        F.when(value.isNotNull(), F.lit("ok"))
-        .when(text.rlike(NUMBER_PATTERN) | text.rlike(INFINITY_PATTERN), F.lit("overflow"))
-        .otherwise(F.lit("not_number"))
-    )
+    text = amount_text(missing_to_null(c))
+    return amount_status_from(text, amount_from_text(text))
 
 
 def normalize_uuid(c: Column | str) -> Column:
-    """Canonical lower-case 8-4-4-4-12 UUID text, or null when not a UUID."""
+    """Canonical lower-case 8-4-4-4-12 UUID text, or null when not a UUID.
+
+    Tokens already in canonical form pass with one pattern test; others are
+    checked against the accepted spellings, stripped of braces and hyphens,
+    lower-cased and regrouped by one regex rewrite.
+    """
     c = _col(c)
-    digits = F.lower(F.regexp_replace(c, "[{}-]", ""))
-    canonical = F.concat_ws(
-        "-",
-        F.substring(digits, 1, 8),
-        F.substring(digits, 9, 4),
-        F.substring(digits, 13, 4),
-        F.substring(digits, 17, 4),
-        F.substring(digits, 21, 12),
-    )
-    return F.when(c.rlike(UUID_PATTERN), canonical)
+    digits = F.lower(F.translate(c, "{}-", ""))
+    canonical = F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    return F.when(c.rlike(CANONICAL_UUID_PATTERN), c).when(c.rlike(UUID_PATTERN), canonical)
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """timestamp_ntz from ISO-like text, zone suffix dropped; null if invalid."""
     c = _col(c)
-    day = F.regexp_extract(c, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(c, TIMESTAMP_PATTERN, 2)
-    text = F.when(clock == "", day).otherwise(F.concat_ws(" ", day, clock))
+    text = F.rtrim(F.regexp_replace(c, TIMESTAMP_PATTERN, "$1 $2"))
     return F.when(c.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 

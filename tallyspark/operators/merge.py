@@ -78,15 +78,16 @@ def upsert(
 ) -> DataFrame:
     """Merges ``changes`` into ``target``; both carry keys, values and seqs.
 
-    When the number of distinct changed keys is known and at most
-    ``broadcast_keys``, only target rows with a changed key are shuffled: the
-    target is split with a semi and an anti join against the broadcast key set,
-    and untouched rows pass straight through. Otherwise the union is folded.
+    When the number of changed keys is known, at most ``broadcast_keys`` and
+    small next to the target (a quarter of its rows at most), only target rows
+    with a changed key are shuffled: the target is split with a semi and an anti
+    join against the broadcast key set, and untouched rows pass straight
+    through. Otherwise the union is folded in one shuffle.
     """
     cols = [*keys, *first_cols, *last_cols, "first_seq", "last_seq"]
     target = target.select(cols)
     changes = changes.select(cols)
-    if changed_keys is not None and changed_keys <= broadcast_keys:
+    if changed_keys is not None and changed_keys <= broadcast_keys and changed_keys * 4 <= target.count():
         key_set = F.broadcast(changes.select(*keys).distinct())
         touched = target.join(key_set, list(keys), "left_semi")
         untouched = target.join(key_set, list(keys), "left_anti")

@@ -64,16 +64,23 @@ def check_sale_lines(lines: DataFrame) -> DataFrame:
     cells ``c_store_token``, ``c_transaction_id``, ``c_receipt_token``,
     ``c_transaction_time``, ``c_amount``, ``c_user_role`` (null when faulty).
     """
-    m = {c: C.missing_to_null(F.col(c)) for c in SALE_CELLS}
+    # Staged projections: each cleaned cell is computed once and then referenced
+    # by name, so the fault chain below does not repeat the regex work.
     staged = lines.select(
         "*",
-        C.normalize_uuid(m["store_token"]).alias("_store"),
-        C.normalize_uuid(m["transaction_id"]).alias("_txn"),
-        C.parse_timestamp(m["transaction_time"]).alias("_time"),
-        C.clean_amount(F.col("amount")).alias("_amount"),
-        C.amount_status(F.col("amount")).alias("_amount_status"),
-        m["receipt_token"].alias("_receipt"),
-        m["user_role"].alias("_role"),
+        *[C.missing_to_null(F.col(c)).alias(f"_m_{c}") for c in SALE_CELLS],
+    ).select(
+        "*",
+        C.normalize_uuid("_m_store_token").alias("_store"),
+        C.normalize_uuid("_m_transaction_id").alias("_txn"),
+        C.parse_timestamp("_m_transaction_time").alias("_time"),
+        C.amount_text("_m_amount").alias("_amount_text"),
+        F.col("_m_receipt_token").alias("_receipt"),
+        F.col("_m_user_role").alias("_role"),
+    )
+    staged = staged.withColumn("_amount", C.amount_from_text(F.col("_amount_text")))
+    staged = staged.withColumn(
+        "_amount_status", C.amount_status_from(F.col("_amount_text"), F.col("_amount"))
     )
     fault = (
         F.when(F.col("_amount_status") == "not_number", F.lit("amount_not_number"))

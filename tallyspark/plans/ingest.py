@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,20 +57,7 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("fault", T.StringType()),
-        T.StructField("fault_class", T.StringType()),
-        T.StructField("raw", T.ArrayType(T.StringType())),
-        T.StructField("commit", T.StringType()),
-    ]
-)
-
-def _change_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def _line_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType(
         [T.StructField(n, t) for n, t in fields]
         + [
@@ -79,12 +65,17 @@ def _change_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
             T.StructField("last_seq", SEQ_TYPE),
             T.StructField("delivery_id", T.LongType()),
             T.StructField("line_no", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("fault", T.StringType()),
+            T.StructField("fault_class", T.StringType()),
+            T.StructField("raw", T.ArrayType(T.StringType())),
             T.StructField("commit", T.StringType()),
+            T.StructField("outcome", T.StringType()),
         ]
     )
 
 
-SALE_CHANGE_SCHEMA = _change_schema(
+SALE_LINE_SCHEMA = _line_schema(
     ("store_token", T.StringType()),
     ("transaction_id", T.StringType()),
     ("receipt_token", T.StringType()),
@@ -94,7 +85,7 @@ SALE_CHANGE_SCHEMA = _change_schema(
     ("transaction_time", T.TimestampNTZType()),
     ("amount", AMOUNT_TYPE),
 )
-STORE_CHANGE_SCHEMA = _change_schema(
+STORE_LINE_SCHEMA = _line_schema(
     ("store_token", T.StringType()),
     ("store_group", T.StringType()),
     ("store_name", T.StringType()),
@@ -189,6 +180,74 @@ def _status_rows(batch: DataFrame, stats: DataFrame, on_error: str) -> DataFrame
     )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer partitions than the cluster has cores.
+
+    Validation is CPU-bound; a feed stored as a few large row groups would
+    otherwise be checked by a few tasks. Large inputs already come in many
+    splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _sale_line_rows(checked: DataFrame, outcome: Column) -> DataFrame:
+    seq = line_seq()
+    bad = F.col("fault").isNotNull()
+    return checked.select(
+        F.col("c_store_token").alias("store_token"),
+        F.col("c_transaction_id").alias("transaction_id"),
+        F.col("c_receipt_token").alias("receipt_token"),
+        F.col("c_user_role").alias("user_role"),
+        C.batch_date_from_name("file_name", F.col("as_of")).alias("batch_date"),
+        F.col("run_ts").alias("loaded_at"),
+        F.col("c_transaction_time").alias("transaction_time"),
+        F.col("c_amount").alias("amount"),
+        seq.alias("first_seq"),
+        seq.alias("last_seq"),
+        "delivery_id",
+        "line_no",
+        "file_name",
+        "fault",
+        "fault_class",
+        F.when(bad, sale_raw_cells()).alias("raw"),
+        "commit",
+        outcome.alias("outcome"),
+    )
+
+
+def _store_line_rows(checked: DataFrame, outcome: Column) -> DataFrame:
+    seq = line_seq()
+    bad = F.col("fault").isNotNull()
+    return checked.select(
+        F.col("c_store_token").alias("store_token"),
+        F.col("c_store_group").alias("store_group"),
+        F.col("c_store_name").alias("store_name"),
+        F.col("run_ts").alias("updated_at"),
+        seq.alias("first_seq"),
+        seq.alias("last_seq"),
+        "delivery_id",
+        "line_no",
+        "file_name",
+        "fault",
+        "fault_class",
+        F.when(bad, store_raw_cells()).alias("raw"),
+        "commit",
+        outcome.alias("outcome"),
+    )
+
+
+def _outcome(held: Column | None) -> Column:
+    """'rejected' for a faulty line, 'held' for a good line of a rejected
+    delivery (strict mode), else 'accepted'."""
+    out = F.when(F.col("fault").isNotNull(), F.lit("rejected"))
+    if held is not None:
+        out = out.when(held, F.lit("held"))
+    return out.otherwise(F.lit("accepted"))
+
+
 def apply_deliveries(
     wh: Warehouse,
     batch: DataFrame,
@@ -201,6 +260,11 @@ def apply_deliveries(
     ``batch`` has delivery_id, file_name, run_id, kind, as_of, run_ts and
     commit. ``commits`` are the marker rows of the commits named in ``batch``,
     in commit order; the last one receives the new table snapshots.
+
+    The feed is scanned and validated once: every line is written to the line
+    logs, partitioned by commit and outcome, and all later steps read those
+    files. In strict mode a first, narrow pass finds the deliveries holding a
+    fatal line, so their good lines are written as 'held' instead of loaded.
     """
     if on_error not in (SKIP_ROW, REJECT_FILE):
         raise ValueError(f"on_error must be {SKIP_ROW!r} or {REJECT_FILE!r}")
@@ -209,74 +273,42 @@ def apply_deliveries(
     attrs = ["delivery_id", "file_name", "run_id", "as_of", "run_ts", "commit"]
     sales_files = batch.where(F.col("kind") == "sales").select(attrs)
     store_files = batch.where(F.col("kind") == "stores").select(attrs)
+    sale_feed = spread_small_scan(inbox.sale_feed)
+    sale_checked = check_sale_lines(sale_feed.join(sales_files, "delivery_id", "inner"))
+    store_checked = check_store_lines(inbox.store_feed.join(store_files, "delivery_id", "inner"))
 
-    sale_lines = check_sale_lines(inbox.sale_feed.join(sales_files, "delivery_id", "inner"))
-    store_lines = check_store_lines(inbox.store_feed.join(store_files, "delivery_id", "inner"))
-    sale_lines = sale_lines.persist(StorageLevel.MEMORY_AND_DISK)
-    store_lines = store_lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outcome = ["delivery_id", "line_no", "fault", "fault_class"]
-        stats = delivery_line_stats(sale_lines.select(outcome).unionByName(store_lines.select(outcome)))
-        wh.write_log(_status_rows(batch, stats, on_error), "deliveries")
-        statuses = wh.read_log("deliveries", STATUS_SCHEMA, commit_ids)
-
-        accepted_sales = sale_lines.where(F.col("fault").isNull())
-        accepted_stores = store_lines.where(F.col("fault").isNull())
-        if on_error == REJECT_FILE:
-            loaded = statuses.where(F.col("status") == "loaded").select("delivery_id")
-            accepted_sales = accepted_sales.join(loaded, "delivery_id", "left_semi")
-            accepted_stores = accepted_stores.join(loaded, "delivery_id", "left_semi")
-
-        seq = line_seq()
-        wh.write_log(
-            accepted_sales.select(
-                F.col("c_store_token").alias("store_token"),
-                F.col("c_transaction_id").alias("transaction_id"),
-                F.col("c_receipt_token").alias("receipt_token"),
-                F.col("c_user_role").alias("user_role"),
-                C.batch_date_from_name("file_name", F.col("as_of")).alias("batch_date"),
-                F.col("run_ts").alias("loaded_at"),
-                F.col("c_transaction_time").alias("transaction_time"),
-                F.col("c_amount").alias("amount"),
-                seq.alias("first_seq"),
-                seq.alias("last_seq"),
-                "delivery_id",
-                "line_no",
-                "commit",
-            ),
-            "sale_changes",
-        )
-        wh.write_log(
-            accepted_stores.select(
-                F.col("c_store_token").alias("store_token"),
-                F.col("c_store_group").alias("store_group"),
-                F.col("c_store_name").alias("store_name"),
-                F.col("run_ts").alias("updated_at"),
-                seq.alias("first_seq"),
-                seq.alias("last_seq"),
-                "delivery_id",
-                "line_no",
-                "commit",
-            ),
-            "store_changes",
-        )
-
-        q_cols = ["source", "delivery_id", "line_no", "file_name", "fault", "fault_class", "raw", "commit"]
-        rejected = sale_lines.where(F.col("fault").isNotNull()).select(
-            F.lit("sale").alias("source"), "*", sale_raw_cells().alias("raw")
-        ).select(q_cols).unionByName(
-            store_lines.where(F.col("fault").isNotNull())
-            .select(F.lit("store").alias("source"), "*", store_raw_cells().alias("raw"))
-            .select(q_cols)
+    held_sales = held_stores = None
+    if on_error == REJECT_FILE:
+        fatal = (
+            sale_checked.where(F.col("fault_class") == "fatal").select("delivery_id")
+            .unionByName(store_checked.where(F.col("fault_class") == "fatal").select("delivery_id"))
+            .distinct()
+            .select("delivery_id", F.lit(True).alias("_held"))
         )
-        if on_error == REJECT_FILE:
-            # A rejected delivery is retried by later runs; keep its lines once.
-            seen = wh.read_log("quarantine", QUARANTINE_SCHEMA).select("delivery_id").distinct()
-            rejected = rejected.join(seen, "delivery_id", "left_anti")
-        wh.write_log(rejected, "quarantine")
-    finally:
-        sale_lines.unpersist()
-        store_lines.unpersist()
+        sale_checked = sale_checked.join(fatal, "delivery_id", "left")
+        store_checked = store_checked.join(fatal, "delivery_id", "left")
+        held_sales = held_stores = F.coalesce(F.col("_held"), F.lit(False))
+
+    sale_rows = _sale_line_rows(sale_checked, _outcome(held_sales))
+    store_rows = _store_line_rows(store_checked, _outcome(held_stores))
+    if len(commit_ids) > 1:
+        # Many commits in one write: cluster rows by commit so each task writes
+        # few commit folders. A range (not hash) split keeps a large commit
+        # spread over several tasks.
+        sale_rows = sale_rows.repartitionByRange("commit", "delivery_id", "line_no")
+        store_rows = store_rows.repartitionByRange("commit", "delivery_id", "line_no")
+    wh.write_log(sale_rows, "sale_lines", ["commit", "outcome"])
+    wh.write_log(store_rows, "store_lines", ["commit", "outcome"])
+
+    outcome = ["delivery_id", "line_no", "fault", "fault_class"]
+    new_sales = wh.read_log("sale_lines", SALE_LINE_SCHEMA, commit_ids)
+    new_stores = wh.read_log("store_lines", STORE_LINE_SCHEMA, commit_ids)
+    stats = delivery_line_stats(new_sales.select(outcome).unionByName(new_stores.select(outcome)))
+    status_rows = _status_rows(batch, stats, on_error)
+    if len(commit_ids) > 1:
+        status_rows = status_rows.repartitionByRange("commit", "delivery_id")
+    wh.write_log(status_rows, "deliveries")
+    statuses = wh.read_log("deliveries", STATUS_SCHEMA, commit_ids)
 
     loaded_counts = (
         statuses.where(F.col("status") == "loaded")
@@ -287,8 +319,8 @@ def apply_deliveries(
     n_changes = {r["kind"]: int(r["n"] or 0) for r in loaded_counts}
 
     base = wh.latest_snapshot_commit()
-    fact_changes = wh.read_log("sale_changes", SALE_CHANGE_SCHEMA, commit_ids)
-    store_changes = wh.read_log("store_changes", STORE_CHANGE_SCHEMA, commit_ids)
+    fact_changes = new_sales.where(F.col("outcome") == "accepted")
+    store_changes = new_stores.where(F.col("outcome") == "accepted")
     log_changes = statuses.where((F.col("kind") == "sales") & (F.col("status") == "loaded")).select(
         "file_name",
         "batch_date",
@@ -313,6 +345,31 @@ def apply_deliveries(
     wh.write_markers([(*c[:6], c[0] == last_commit, *c[7:]) for c in commits])
 
 
+def accepted_sale_lines(wh: Warehouse) -> DataFrame:
+    """Committed sale lines that were loaded into the fact table."""
+    return wh.read_log("sale_lines", SALE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
+
+
+def accepted_store_lines(wh: Warehouse) -> DataFrame:
+    """Committed store lines that were loaded into the dimension."""
+    return wh.read_log("store_lines", STORE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
+
+
+def quarantine(wh: Warehouse) -> DataFrame:
+    """Every rejected line, once: a delivery retried by later runs keeps the
+    lines of the first commit that rejected them."""
+    cols = ["delivery_id", "line_no", "file_name", "fault", "fault_class", "raw", "commit"]
+    sales = wh.read_log("sale_lines", SALE_LINE_SCHEMA).where(F.col("outcome") == "rejected")
+    stores = wh.read_log("store_lines", STORE_LINE_SCHEMA).where(F.col("outcome") == "rejected")
+    rows = sales.select(F.lit("sale").alias("source"), *cols).unionByName(
+        stores.select(F.lit("store").alias("source"), *cols)
+    )
+    first = rows.groupBy("source", "delivery_id").agg(F.min("commit").alias("commit"))
+    return rows.join(first, ["source", "delivery_id", "commit"]).select(
+        "source", "delivery_id", "line_no", "file_name", "fault", "fault_class", "raw"
+    )
+
+
 def ingest_inbox(
     spark: SparkSession,
     inbox: Inbox,
@@ -390,38 +447,38 @@ def replay_runs(
     epoch: dt.date = DEFAULT_EPOCH,
     run_hour: dt.time = DEFAULT_RUN_HOUR,
 ) -> Warehouse:
-    """Loads the inbox as its daily runs, one commit per run, into a new warehouse.
+    """Loads the inbox as its daily runs into a new warehouse, in one pass.
 
     Run r is dated ``epoch`` + r days and stamped at ``run_hour``; it loads the
-    deliveries first listed in run r. Rejected deliveries (strict mode) never
-    load, so every later run would reject them again; the status log records
-    them at their first run. Commits are written together and count only once
-    all their markers exist.
+    deliveries first listed in run r, so every delivery is consumed by exactly
+    one run and every line carries its run in its arrival position. Because
+    merges are order-independent, one fold over all lines gives the tables
+    after the last run, and the tables after any run r are the fold of the
+    lines with run_id <= r (see ``tallyspark.operators.history``). Rejected
+    deliveries (strict mode) never load, since every run would reject them
+    again; the status log records them at their first run.
     """
     wh = Warehouse(spark, warehouse)
     if not wh.is_empty():
         raise ValueError("replay_runs needs an empty warehouse")
     bootstrap(wh, history)
-    runs = sorted(r["run_id"] for r in inbox.files.select("run_id").distinct().collect())
+    last_run = inbox.files.agg(F.max("run_id")).first()[0]
+    commit = new_commit_id(1)
     as_of_of, run_ts_of = run_dates(epoch, run_hour)
-    markers = []
-    for i, r in enumerate(runs, start=1):
-        as_of = epoch + dt.timedelta(days=int(r))
-        ts = dt.datetime.combine(as_of, run_hour)
-        markers.append(marker_row(new_commit_id(i), i, int(r), as_of, ts, on_error, False))
-    # One row per run: bounded by the number of days, not by the data.
-    run_commits = spark.createDataFrame([(m[2], m[0]) for m in markers], "run_id bigint, commit string")
-    picked = inbox.files.where(C.is_picked("file_name"))
-    batch = picked.join(F.broadcast(run_commits), "run_id").select(
+    batch = inbox.files.where(C.is_picked("file_name")).select(
         "delivery_id",
         "file_name",
         "run_id",
         C.file_kind("file_name").alias("kind"),
         as_of_of(F.col("run_id")).alias("as_of"),
         run_ts_of(F.col("run_id")).alias("run_ts"),
-        "commit",
+        F.lit(commit).alias("commit"),
+    )
+    last_as_of = epoch + dt.timedelta(days=int(last_run or 0))
+    marker = marker_row(
+        commit, 1, last_run, last_as_of, dt.datetime.combine(last_as_of, run_hour), f"replay_{on_error}", True
     )
-    apply_deliveries(wh, batch, inbox, markers, on_error)
+    apply_deliveries(wh, batch, inbox, [marker], on_error)
     return wh
 
 

@@ -174,7 +174,7 @@ def validate_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine the ingest run wrote: every rejected line with its raw cells."""
     wh = loaded_warehouse(spark, tables_dir)
-    return wh.read_log("quarantine", I.QUARANTINE_SCHEMA).drop("commit")
+    return I.quarantine(wh)
 
 
 def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def _fact_versions(wh: Warehouse) -> DataFrame:
     """History facts and every accepted sale line, with their arrival positions."""
     cols = ["store_token", "transaction_id", "transaction_time", "amount", "batch_date", "first_seq", "last_seq"]
     history = wh.snapshot("fact_sales", _history_commit(wh)).select(cols)
-    return history.unionByName(wh.read_log("sale_changes", I.SALE_CHANGE_SCHEMA).select(cols))
+    return history.unionByName(I.accepted_sale_lines(wh).select(cols))
 
 
 def _store_versions(wh: Warehouse) -> DataFrame:
@@ -323,13 +323,13 @@ def _store_versions(wh: Warehouse) -> DataFrame:
         .withColumn("delivery_id", F.lit(None).cast("bigint"))
         .withColumn("line_no", F.lit(None).cast("bigint"))
     )
-    lines = wh.read_log("store_changes", I.STORE_CHANGE_SCHEMA).select(*cols, "delivery_id", "line_no")
+    lines = I.accepted_store_lines(wh).select(*cols, "delivery_id", "line_no")
     return history.unionByName(lines)
 
 
 def _accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted sale lines of sales deliveries with their batch dates (default mode)."""
-    return loaded_warehouse(spark, tables_dir).read_log("sale_changes", I.SALE_CHANGE_SCHEMA)
+    return I.accepted_sale_lines(loaded_warehouse(spark, tables_dir))
 
 
 def unknown_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +363,7 @@ def reconcile_log_with_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejects_by_reason_and_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, tables_dir)
     return A.rejects_by_reason_and_file(
-        wh.read_log("quarantine", I.QUARANTINE_SCHEMA), wh.read_log("deliveries", I.STATUS_SCHEMA)
+        I.quarantine(wh), wh.read_log("deliveries", I.STATUS_SCHEMA)
     )
 
 

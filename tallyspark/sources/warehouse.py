@@ -5,9 +5,9 @@ Layout under ``root``:
 * ``dim_stores/commit=C``, ``fact_sales/commit=C``, ``sys_batch_log/commit=C``:
   full snapshots of the three tables after commit C (with ``first_seq`` and
   ``last_seq`` so later merges stay order-independent);
-* ``sale_changes``, ``store_changes``, ``quarantine``, ``deliveries``: append-only
-  logs partitioned by ``commit`` (accepted lines, rejected lines, and one status
-  row per delivery handled by the commit);
+* ``sale_lines``, ``store_lines``: append-only logs of every validated line,
+  partitioned by ``commit`` and ``outcome`` (accepted, rejected, held);
+* ``deliveries``: one status row per delivery handled by a commit;
 * ``commits``: one marker row per commit, written last.
 
 A commit counts only once its marker exists. Every attempt writes under a fresh
@@ -91,16 +91,15 @@ class Warehouse:
         return [r["commit"] for r in self.commit_rows()]
 
     # ---- logs --------------------------------------------------------------------
-    def write_log(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").partitionBy("commit").parquet(self.path(name))
+    def write_log(self, df: DataFrame, name: str, partition_by: Sequence[str] = ("commit",)) -> None:
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
     def read_log(self, name: str, schema: T.StructType, commits: Sequence[str] | None = None) -> DataFrame:
         """Rows of committed commits only (or of ``commits`` when given)."""
         ids = list(commits) if commits is not None else self.committed_ids()
         df = self._read(name)
         if df is None or not ids:
-            fields = [f for f in schema.fields if f.name != "commit"]
-            return self.spark.createDataFrame([], T.StructType([*fields, T.StructField("commit", T.StringType())]))
+            return self.spark.createDataFrame([], schema)
         return df.where(F.col("commit").isin(ids))
 
     # ---- snapshots -------------------------------------------------------------------
