@@ -272,6 +272,219 @@ REPORT_TOP_STORES_SQL = (
     + ") WHERE rnk <= 5 ORDER BY t_date DESC, rnk, store_token"
 )
 
+
+MISSING_VALUE_TOKENS_SQL = "SELECT delivery_id, line_no, " + ", ".join(
+    f"{_missing(c)} AS {c}"
+    for c in ["store_token", "transaction_id", "receipt_token", "transaction_time", "amount", "user_role"]
+) + " FROM sale_feed"
+
+CLASSIFY_AMOUNT_FAULT_SQL = f"""
+WITH t AS (SELECT amount, count(*)::BIGINT AS lines, {_amount_text("amount")} AS a_text FROM sale_feed GROUP BY amount)
+SELECT amount,
+  CASE WHEN regexp_full_match(a_text, '{_NUMBER}') AND try_cast(a_text AS DECIMAL(12,2)) IS NOT NULL THEN 'ok'
+       WHEN regexp_full_match(a_text, '{_NUMBER}') OR regexp_full_match(a_text, '{_INF}') THEN 'overflow'
+       ELSE 'not_number' END AS status,
+  lines
+FROM t"""
+
+TEXT_LENGTH_CHECK_SQL = f"""
+SELECT 'sale' AS source, delivery_id, line_no,
+  {_too_long(_missing("receipt_token"), 50)} OR {_too_long(_missing("user_role"), 50)} AS too_long
+FROM sale_feed
+UNION ALL
+SELECT 'store', delivery_id, line_no,
+  {_too_long(_missing("store_group"), 50)} OR {_too_long(_missing("store_name"), 255)}
+FROM store_feed"""
+
+REJECT_BAD_FILES_SQL = _with(FILES_CTE, SALE_CTE, STORE_CTE) + """
+, lines AS (
+  SELECT delivery_id, line_no, fault,
+    CASE WHEN fault = 'amount_not_number' THEN 'invalid' WHEN fault IS NOT NULL THEN 'fatal' END AS fault_class
+  FROM sale_checked
+  UNION ALL
+  SELECT delivery_id, line_no, fault, CASE WHEN fault IS NOT NULL THEN 'fatal' END FROM store_checked),
+per AS (
+  SELECT delivery_id,
+    count(*) FILTER (WHERE fault_class = 'fatal')::BIGINT AS fatal_lines,
+    arg_min(fault, line_no) FILTER (WHERE fault_class = 'fatal') AS first_fault,
+    count(*) FILTER (WHERE fault_class = 'invalid')::BIGINT AS invalid_lines
+  FROM lines GROUP BY delivery_id)
+SELECT p.delivery_id, f.file_name, f.kind, p.fatal_lines, p.first_fault, p.invalid_lines
+FROM per p JOIN files f USING (delivery_id) WHERE p.fatal_lines > 0"""
+
+QUARANTINE_REJECTED_LINES_SQL = _with(FILES_CTE, SALE_CTE, STORE_CTE) + """
+SELECT 'sale' AS source, delivery_id, line_no, file_name, fault,
+  CASE WHEN fault = 'amount_not_number' THEN 'invalid' ELSE 'fatal' END AS fault_class,
+  [store_token, transaction_id, receipt_token, transaction_time, amount, user_role] AS raw
+FROM sale_checked WHERE fault IS NOT NULL
+UNION ALL
+SELECT 'store', delivery_id, line_no, file_name, fault, 'fatal', [store_group, store_token, store_name]
+FROM store_checked WHERE fault IS NOT NULL"""
+
+INGEST_INBOX_SQL = WAREHOUSE + """
+, store_counts AS (
+  SELECT delivery_id, count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE fault IS NULL)::BIGINT AS valid_rows
+  FROM store_checked GROUP BY delivery_id)
+SELECT f.delivery_id, f.file_name, f.kind,
+  CASE WHEN f.kind IS NULL THEN 'not_picked' WHEN f.kind = 'ignored' THEN 'ignored' ELSE 'loaded' END AS status,
+  CASE WHEN f.kind = 'sales' THEN f.name_date END AS batch_date,
+  CASE WHEN f.kind = 'sales' THEN c.total_rows WHEN f.kind = 'stores' THEN coalesce(s.total_rows, 0) END AS total_rows,
+  CASE WHEN f.kind = 'sales' THEN c.valid_rows WHEN f.kind = 'stores' THEN coalesce(s.valid_rows, 0) END AS valid_rows,
+  CASE WHEN f.kind = 'sales' THEN c.total_rows - c.valid_rows
+       WHEN f.kind = 'stores' THEN coalesce(s.total_rows, 0) - coalesce(s.valid_rows, 0) END AS invalid_rows
+FROM files f LEFT JOIN file_counts c USING (delivery_id) LEFT JOIN store_counts s USING (delivery_id)"""
+
+MONTH_TO_DATE_TOTALS_SQL = (
+    "SELECT transaction_date, total_sales, mtd_sales_accumulated FROM (" + DAILY_SALES_AGGREGATES_SQL + ")"
+)
+
+SALES_WITH_STORE_SQL = WAREHOUSE + """
+SELECT f.store_token, f.transaction_id, f.transaction_time, f.amount, s.store_name, s.store_group
+FROM facts f JOIN stores s USING (store_token)"""
+
+STORE_DAY_TOTALS_SQL = (
+    "SELECT t_date, store_token, store_name, total FROM (" + STORE_DAILY_DENSE_RANK_SQL + ")"
+)
+
+UNKNOWN_STORE_SALES_SQL = WAREHOUSE + """
+SELECT store_token, count(*)::BIGINT AS sales, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+  min(CAST(transaction_time AS DATE)) AS first_day, max(CAST(transaction_time AS DATE)) AS last_day
+FROM facts WHERE store_token NOT IN (SELECT store_token FROM stores) GROUP BY store_token"""
+
+STORES_WITHOUT_SALES_SQL = WAREHOUSE + """
+SELECT store_token, store_group, store_name FROM stores
+WHERE store_token NOT IN (SELECT store_token FROM facts)"""
+
+MONTHLY_STORE_SALES_SQL = WAREHOUSE + """
+SELECT CAST(date_trunc('month', transaction_time) AS DATE) AS month, f.store_token, s.store_name,
+  count(*)::BIGINT AS sales, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+  count(*) FILTER (WHERE amount < 0)::BIGINT AS refunds
+FROM facts f LEFT JOIN stores s USING (store_token)
+WHERE transaction_time IS NOT NULL GROUP BY ALL"""
+
+STORE_GROUP_DAILY_SALES_SQL = WAREHOUSE + """
+SELECT CAST(f.transaction_time AS DATE) AS t_date, s.store_group, count(DISTINCT f.store_token)::BIGINT AS stores,
+  count(*)::BIGINT AS sales, CAST(sum(f.amount) AS DECIMAL(22,2)) AS total_amount
+FROM facts f JOIN stores s USING (store_token) WHERE f.transaction_time IS NOT NULL GROUP BY ALL"""
+
+ROLE_DAILY_SALES_SQL = WAREHOUSE + """
+, r AS (SELECT *, trim(user_role, ' \t\r\n') AS t FROM facts WHERE transaction_time IS NOT NULL)
+SELECT CAST(transaction_time AS DATE) AS t_date, upper(substr(t, 1, 1)) || lower(substr(t, 2)) AS role,
+  count(*)::BIGINT AS sales, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM r GROUP BY ALL"""
+
+REFUND_DAILY_SUMMARY_SQL = WAREHOUSE + """
+, d AS (
+  SELECT CAST(transaction_time AS DATE) AS t_date,
+    count(*) FILTER (WHERE amount < 0)::BIGINT AS refunds,
+    CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(22,2)) AS refund_amount,
+    CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(22,2)) AS gross_amount
+  FROM facts WHERE transaction_time IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN gross_amount <> 0 THEN -CAST(refund_amount AS DOUBLE) / CAST(gross_amount AS DOUBLE) END
+  AS refund_share FROM d"""
+
+RECONCILE_LOG_WITH_FACTS_SQL = WAREHOUSE + """
+, l AS (SELECT batch_date, sum(valid_rows) AS v FROM log GROUP BY 1),
+  f AS (SELECT batch_date, count(*) AS n FROM facts GROUP BY 1)
+SELECT coalesce(l.batch_date, f.batch_date) AS batch_date, coalesce(l.v, 0)::BIGINT AS logged_valid,
+  coalesce(f.n, 0)::BIGINT AS facts, (coalesce(l.v, 0) - coalesce(f.n, 0))::BIGINT AS gap
+FROM l FULL OUTER JOIN f ON l.batch_date IS NOT DISTINCT FROM f.batch_date"""
+
+STORE_FIRST_LAST_SALE_SQL = WAREHOUSE + """
+SELECT store_token, min(transaction_time) AS first_sale, max(transaction_time) AS last_sale,
+  count(*)::BIGINT AS sales, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+  store_token IN (SELECT store_token FROM stores) AS known
+FROM facts GROUP BY store_token"""
+
+TRANSACTION_IDS_AT_MANY_STORES_SQL = WAREHOUSE + """
+SELECT transaction_id, count(*)::BIGINT AS stores, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM facts GROUP BY transaction_id HAVING count(*) >= 2"""
+
+EXACT_REPEATED_LINES_SQL = """
+SELECT delivery_id, store_token, transaction_id, receipt_token, transaction_time, amount, user_role,
+  count(*)::BIGINT AS copies, min(line_no) AS first_line
+FROM sale_feed GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_LINE_LAG_BY_BATCH_SQL = _with(FILES_CTE, SALE_CTE) + """
+SELECT batch_date, (batch_date - CAST(c_time AS DATE))::BIGINT AS lag_days, count(*)::BIGINT AS lines
+FROM sale_checked WHERE fault IS NULL GROUP BY ALL"""
+
+FACT_VERSIONS_PER_KEY_SQL = WAREHOUSE + """
+SELECT f.store_token, f.transaction_id, f.versions, f.amount AS first_amount, f.transaction_time AS first_time,
+  l.amount AS final_amount, l.transaction_time AS final_time
+FROM fact_ranked f JOIN fact_ranked l USING (store_token, transaction_id)
+WHERE f.rn_first = 1 AND l.rn_last = 1 AND f.versions >= 2"""
+
+CORRECTIONS_MOVING_DAY_SQL = WAREHOUSE + """
+SELECT f.store_token, f.transaction_id, CAST(f.transaction_time AS DATE) AS first_day,
+  CAST(l.transaction_time AS DATE) AS final_day, f.batch_date,
+  date_trunc('month', f.transaction_time) IS DISTINCT FROM date_trunc('month', l.transaction_time) AS moved_month
+FROM fact_ranked f JOIN fact_ranked l USING (store_token, transaction_id)
+WHERE f.rn_first = 1 AND l.rn_last = 1 AND f.versions >= 2
+  AND CAST(f.transaction_time AS DATE) IS DISTINCT FROM CAST(l.transaction_time AS DATE)"""
+
+STORE_RENAME_HISTORY_SQL = WAREHOUSE + """
+, v AS (
+  SELECT store_token, delivery_id, line_no, store_name AS new_name,
+    lag(store_name) OVER w AS old_name, row_number() OVER w AS n
+  FROM store_versions WINDOW w AS (PARTITION BY store_token ORDER BY src, run_id, file_name, delivery_id, line_no))
+SELECT store_token, delivery_id, line_no, old_name, new_name FROM v
+WHERE n > 1 AND old_name IS DISTINCT FROM new_name"""
+
+STORE_SALES_7DAY_ROLLING_SQL = WAREHOUSE + """
+, d AS (
+  SELECT CAST(transaction_time AS DATE) AS t_date, store_token, CAST(sum(amount) AS DECIMAL(22,2)) AS day_total
+  FROM facts WHERE transaction_time IS NOT NULL GROUP BY ALL)
+SELECT t_date, store_token, day_total,
+  CAST(sum(day_total) OVER (PARTITION BY store_token ORDER BY t_date
+       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS rolling_7d
+FROM d"""
+
+REDELIVERED_FILE_NAMES_SQL = WAREHOUSE + """
+, lines AS (SELECT delivery_id, count(*) AS n FROM sale_feed GROUP BY 1),
+  d AS (
+    SELECT f.file_name, f.delivery_id, f.run_id, coalesce(l.n, 0) AS n,
+      row_number() OVER (PARTITION BY f.file_name ORDER BY f.run_id, f.delivery_id) AS rn,
+      count(*) OVER (PARTITION BY f.file_name) AS deliveries
+    FROM sales_files f LEFT JOIN lines l USING (delivery_id))
+SELECT d.file_name, d.deliveries::BIGINT AS deliveries, d.delivery_id AS first_delivery_id,
+  g.total_rows AS logged_total_rows, g.valid_rows AS logged_valid_rows,
+  (SELECT sum(n) FROM d d2 WHERE d2.file_name = d.file_name AND d2.rn > 1)::BIGINT AS later_lines
+FROM d LEFT JOIN log g USING (file_name) WHERE d.rn = 1 AND d.deliveries >= 2"""
+
+AUDIT_STAMPS_SQL = WAREHOUSE + f"""
+SELECT 'dim_stores' AS table_name, coalesce(updated_at = {RUN_TS_SQL}, false) AS stamped, count(*)::BIGINT AS rows
+FROM stores GROUP BY ALL
+UNION ALL
+SELECT 'fact_sales', coalesce(loaded_at = {RUN_TS_SQL}, false), count(*)::BIGINT FROM facts GROUP BY ALL
+UNION ALL
+SELECT 'sys_batch_log', coalesce(processed_at = {RUN_TS_SQL}, false), count(*)::BIGINT FROM log GROUP BY ALL"""
+
+REPORT_DAILY_SALES_ON_HISTORY_SQL = f"""
+WITH daily AS (
+  SELECT CAST(transaction_time AS DATE) AS transaction_date,
+         count(DISTINCT store_token)::BIGINT AS active_stores,
+         CAST(sum(amount) AS DECIMAL(22,2)) AS total_sales,
+         CAST(sum(amount) AS DOUBLE) / count(amount) AS avg_sales
+  FROM fact_history WHERE transaction_time IS NOT NULL GROUP BY 1)
+SELECT {AS_OF_SQL} AS snapshot_date, transaction_date, active_stores, total_sales, avg_sales,
+  CAST(sum(total_sales) OVER (PARTITION BY date_trunc('month', transaction_date) ORDER BY transaction_date
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2))
+    AS mtd_sales_accumulated
+FROM daily ORDER BY transaction_date DESC LIMIT 40"""
+
+REPORT_TOP_STORES_ON_HISTORY_SQL = f"""
+WITH totals AS (
+  SELECT CAST(f.transaction_time AS DATE) AS t_date, f.store_token, s.store_name,
+         CAST(sum(f.amount) AS DECIMAL(22,2)) AS total
+  FROM fact_history f JOIN store_history s USING (store_token)
+  WHERE f.transaction_time IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY t_date ORDER BY total DESC NULLS FIRST)::BIGINT AS rnk FROM totals)
+SELECT {AS_OF_SQL} AS snapshot_date, t_date, rnk, total, store_token, store_name FROM ranked WHERE rnk <= 5"""
+
+TYPED_TABLE_ROUNDTRIP_SQL = "SELECT * FROM fact_history"
+
 ORACLE: dict[str, str] = {
     "route_by_file_name": ROUTE_BY_FILE_NAME_SQL,
     "batch_date_from_name": BATCH_DATE_FROM_NAME_SQL,
@@ -290,4 +503,36 @@ ORACLE: dict[str, str] = {
     "report_batch_summary": REPORT_BATCH_SUMMARY_SQL,
     "store_daily_dense_rank": STORE_DAILY_DENSE_RANK_SQL,
     "report_top_stores": REPORT_TOP_STORES_SQL,
+    "missing_value_tokens": MISSING_VALUE_TOKENS_SQL,
+    "classify_amount_fault": CLASSIFY_AMOUNT_FAULT_SQL,
+    "text_length_check": TEXT_LENGTH_CHECK_SQL,
+    "reject_bad_files": REJECT_BAD_FILES_SQL,
+    "quarantine_rejected_lines": QUARANTINE_REJECTED_LINES_SQL,
+    "ingest_inbox": INGEST_INBOX_SQL,
+    "month_to_date_totals": MONTH_TO_DATE_TOTALS_SQL,
+    "sales_with_store": SALES_WITH_STORE_SQL,
+    "store_day_totals": STORE_DAY_TOTALS_SQL,
+    "unknown_store_sales": UNKNOWN_STORE_SALES_SQL,
+    "stores_without_sales": STORES_WITHOUT_SALES_SQL,
+    "monthly_store_sales": MONTHLY_STORE_SALES_SQL,
+    "store_group_daily_sales": STORE_GROUP_DAILY_SALES_SQL,
+    "role_daily_sales": ROLE_DAILY_SALES_SQL,
+    "refund_daily_summary": REFUND_DAILY_SUMMARY_SQL,
+    "reconcile_log_with_facts": RECONCILE_LOG_WITH_FACTS_SQL,
+    "store_first_last_sale": STORE_FIRST_LAST_SALE_SQL,
+    "transaction_ids_at_many_stores": TRANSACTION_IDS_AT_MANY_STORES_SQL,
+    "exact_repeated_lines": EXACT_REPEATED_LINES_SQL,
+    "late_line_lag_by_batch": LATE_LINE_LAG_BY_BATCH_SQL,
+    "fact_versions_per_key": FACT_VERSIONS_PER_KEY_SQL,
+    "corrections_moving_day": CORRECTIONS_MOVING_DAY_SQL,
+    "store_rename_history": STORE_RENAME_HISTORY_SQL,
+    "store_sales_7day_rolling": STORE_SALES_7DAY_ROLLING_SQL,
+    "redelivered_file_names": REDELIVERED_FILE_NAMES_SQL,
+    "audit_stamps": AUDIT_STAMPS_SQL,
+    "report_daily_sales_on_history": REPORT_DAILY_SALES_ON_HISTORY_SQL,
+    "report_top_stores_on_history": REPORT_TOP_STORES_ON_HISTORY_SQL,
+    "typed_table_roundtrip": TYPED_TABLE_ROUNDTRIP_SQL,
+    "resume_after_stop": UPSERT_SALE_FACTS_SQL,
+    "ingest_and_report": REPORT_DAILY_SALES_SQL,
+    "export_report_csv": REPORT_TOP_STORES_SQL,
 }
