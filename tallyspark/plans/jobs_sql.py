@@ -485,6 +485,66 @@ SELECT {AS_OF_SQL} AS snapshot_date, t_date, rnk, total, store_token, store_name
 
 TYPED_TABLE_ROUNDTRIP_SQL = "SELECT * FROM fact_history"
 
+
+# Replayed daily runs: run r is dated 2023-01-01 + r days and stamped at 06:00.
+_RUN_DATE = "(DATE '2023-01-01' + CAST(run_id AS INTEGER))"
+_RUN_TS = f"(CAST({_RUN_DATE} AS TIMESTAMP) + INTERVAL 6 HOUR)"
+_REPLAY = (
+    _with(FILES_CTE.replace(AS_OF_SQL, _RUN_DATE), SALE_CTE, STORE_CTE,
+          FACTS_CTE.replace(f"batch_date, {RUN_TS_SQL},", f"batch_date, {_RUN_TS},"),
+          STORES_CTE.replace(f"c_name, {RUN_TS_SQL},", f"c_name, {_RUN_TS},"))
+    + ", runs AS (SELECT DISTINCT run_id AS r FROM inbox_files)"
+)
+
+INGEST_RUNS_IN_ORDER_SQL = _REPLAY + "\nSELECT * FROM facts"
+
+STORE_DIMENSION_AS_OF_RUN_SQL = _REPLAY + """
+, seen AS (
+  SELECT r, v.* FROM runs JOIN store_versions v ON v.src = 0 OR v.run_id <= r),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY r, store_token ORDER BY src, run_id, file_name, delivery_id, line_no) AS rn_first,
+    row_number() OVER (PARTITION BY r, store_token
+                       ORDER BY src DESC, run_id DESC, file_name DESC, delivery_id DESC, line_no DESC) AS rn_last
+  FROM seen)
+SELECT f.r AS run_id, f.store_token, f.store_group, l.store_name, l.updated_at
+FROM ranked f JOIN ranked l USING (r, store_token) WHERE f.rn_first = 1 AND l.rn_last = 1"""
+
+REPORTS_AFTER_EACH_RUN_SQL = _REPLAY + """
+, seen AS (
+  SELECT r, v.* FROM runs JOIN fact_versions v ON v.src = 0 OR v.run_id <= r),
+last_version AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY r, store_token, transaction_id
+                                 ORDER BY src DESC, run_id DESC, file_name DESC, delivery_id DESC, line_no DESC) AS rn
+    FROM seen) WHERE rn = 1),
+daily AS (
+  SELECT r, CAST(transaction_time AS DATE) AS transaction_date,
+         count(DISTINCT store_token)::BIGINT AS active_stores,
+         CAST(sum(amount) AS DECIMAL(22,2)) AS total_sales,
+         CAST(sum(amount) AS DOUBLE) / count(amount) AS avg_sales
+  FROM last_version WHERE transaction_time IS NOT NULL GROUP BY 1, 2),
+mtd AS (
+  SELECT *, CAST(sum(total_sales) OVER (PARTITION BY r, date_trunc('month', transaction_date)
+                 ORDER BY transaction_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2))
+              AS mtd_sales_accumulated,
+    row_number() OVER (PARTITION BY r ORDER BY transaction_date DESC) AS pos
+  FROM daily)
+SELECT r AS run_id, DATE '2023-01-01' + CAST(r AS INTEGER) AS snapshot_date, transaction_date, active_stores,
+  total_sales, avg_sales, mtd_sales_accumulated
+FROM mtd WHERE pos <= 40"""
+
+PENDING_DELIVERIES_SQL = REJECT_BAD_FILES_SQL.replace(
+    "SELECT p.delivery_id, f.file_name, f.kind, p.fatal_lines, p.first_fault, p.invalid_lines\n"
+    "FROM per p JOIN files f USING (delivery_id) WHERE p.fatal_lines > 0",
+    """, rejected AS (SELECT delivery_id FROM per WHERE fatal_lines > 0),
+runs AS (SELECT DISTINCT run_id AS r FROM inbox_files)
+SELECT runs.r AS run_id, f.delivery_id, f.file_name, f.kind
+FROM files f JOIN runs ON f.run_id <= runs.r
+WHERE f.kind IS NOT NULL
+  AND (f.run_id = runs.r OR f.delivery_id IN (SELECT delivery_id FROM rejected))""",
+)
+
 ORACLE: dict[str, str] = {
     "route_by_file_name": ROUTE_BY_FILE_NAME_SQL,
     "batch_date_from_name": BATCH_DATE_FROM_NAME_SQL,
@@ -535,4 +595,8 @@ ORACLE: dict[str, str] = {
     "resume_after_stop": UPSERT_SALE_FACTS_SQL,
     "ingest_and_report": REPORT_DAILY_SALES_SQL,
     "export_report_csv": REPORT_TOP_STORES_SQL,
+    "ingest_runs_in_order": INGEST_RUNS_IN_ORDER_SQL,
+    "store_dimension_as_of_run": STORE_DIMENSION_AS_OF_RUN_SQL,
+    "reports_after_each_run": REPORTS_AFTER_EACH_RUN_SQL,
+    "pending_deliveries": PENDING_DELIVERIES_SQL,
 }
