@@ -545,6 +545,36 @@ WHERE f.kind IS NOT NULL
   AND (f.run_id = runs.r OR f.delivery_id IN (SELECT delivery_id FROM rejected))""",
 )
 
+
+_LINE_COUNTS = """
+, all_lines AS (
+  SELECT delivery_id, line_no, fault,
+    CASE WHEN fault = 'amount_not_number' THEN 'invalid' WHEN fault IS NOT NULL THEN 'fatal' END AS fault_class
+  FROM sale_checked
+  UNION ALL
+  SELECT delivery_id, line_no, fault, CASE WHEN fault IS NOT NULL THEN 'fatal' END FROM store_checked),
+per_delivery AS (
+  SELECT delivery_id, count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE fault IS NULL)::BIGINT AS valid_rows,
+    count(*) FILTER (WHERE fault_class = 'fatal') AS fatal_lines
+  FROM all_lines GROUP BY delivery_id)"""
+
+INGEST_INBOX_REJECT_FILE_SQL = _with(FILES_CTE, SALE_CTE, STORE_CTE) + _LINE_COUNTS + """
+SELECT f.delivery_id, f.file_name, f.kind,
+  CASE WHEN f.kind IS NULL THEN 'not_picked' WHEN f.kind = 'ignored' THEN 'ignored'
+       WHEN coalesce(p.fatal_lines, 0) > 0 THEN 'rejected' ELSE 'loaded' END AS status,
+  CASE WHEN f.kind = 'sales' THEN f.name_date END AS batch_date,
+  CASE WHEN f.kind IN ('sales', 'stores') THEN coalesce(p.total_rows, 0) END AS total_rows,
+  CASE WHEN f.kind IN ('sales', 'stores') THEN coalesce(p.valid_rows, 0) END AS valid_rows,
+  CASE WHEN f.kind IN ('sales', 'stores') THEN coalesce(p.total_rows, 0) - coalesce(p.valid_rows, 0) END
+    AS invalid_rows
+FROM files f LEFT JOIN per_delivery p USING (delivery_id)"""
+
+REJECTS_BY_REASON_AND_FILE_SQL = _with(FILES_CTE, SALE_CTE, STORE_CTE) + _LINE_COUNTS + """
+SELECT l.delivery_id, f.file_name, l.fault, count(*)::BIGINT AS lines,
+  count(*) / any_value(p.total_rows)::DOUBLE AS share
+FROM all_lines l JOIN files f USING (delivery_id) JOIN per_delivery p USING (delivery_id)
+WHERE l.fault IS NOT NULL GROUP BY l.delivery_id, f.file_name, l.fault"""
+
 ORACLE: dict[str, str] = {
     "route_by_file_name": ROUTE_BY_FILE_NAME_SQL,
     "batch_date_from_name": BATCH_DATE_FROM_NAME_SQL,
@@ -599,4 +629,6 @@ ORACLE: dict[str, str] = {
     "store_dimension_as_of_run": STORE_DIMENSION_AS_OF_RUN_SQL,
     "reports_after_each_run": REPORTS_AFTER_EACH_RUN_SQL,
     "pending_deliveries": PENDING_DELIVERIES_SQL,
+    "ingest_inbox_reject_file": INGEST_INBOX_REJECT_FILE_SQL,
+    "rejects_by_reason_and_file": REJECTS_BY_REASON_AND_FILE_SQL,
 }
