@@ -52,6 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: list | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -72,8 +73,14 @@ class Warehouse:
         return df
 
     def commit_rows(self) -> list:
-        """Committed markers in commit order. One small row per commit."""
-        return self.markers().orderBy("number").collect()
+        """Committed markers in commit order. One small row per commit.
+
+        Read once per object and refreshed after this object writes markers;
+        one writer at a time is assumed.
+        """
+        if self._rows is None:
+            self._rows = self.markers().orderBy("number").collect()
+        return self._rows
 
     def is_empty(self) -> bool:
         return len(self.commit_rows()) == 0
@@ -82,6 +89,7 @@ class Warehouse:
         """Marks commits as done. Must be the last write of a commit."""
         df = self.spark.createDataFrame(list(rows), MARKER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.path("commits"))
+        self._rows = None
 
     def latest_snapshot_commit(self) -> str | None:
         rows = [r for r in self.commit_rows() if r["snapshot"]]
