@@ -239,13 +239,9 @@ def _store_line_rows(checked: DataFrame, outcome: Column) -> DataFrame:
     )
 
 
-def _outcome(held: Column | None) -> Column:
-    """'rejected' for a faulty line, 'held' for a good line of a rejected
-    delivery (strict mode), else 'accepted'."""
-    out = F.when(F.col("fault").isNotNull(), F.lit("rejected"))
-    if held is not None:
-        out = out.when(held, F.lit("held"))
-    return out.otherwise(F.lit("accepted"))
+def _outcome() -> Column:
+    """'rejected' for a faulty line, else 'accepted'."""
+    return F.when(F.col("fault").isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted"))
 
 
 def apply_deliveries(
@@ -263,8 +259,8 @@ def apply_deliveries(
 
     The feed is scanned and validated once: every line is written to the line
     logs, partitioned by commit and outcome, and all later steps read those
-    files. In strict mode a first, narrow pass finds the deliveries holding a
-    fatal line, so their good lines are written as 'held' instead of loaded.
+    files. A delivery's accepted lines load only if the delivery's status is
+    'loaded' (in strict mode a delivery holding a fatal line is 'rejected').
     """
     if on_error not in (SKIP_ROW, REJECT_FILE):
         raise ValueError(f"on_error must be {SKIP_ROW!r} or {REJECT_FILE!r}")
@@ -277,20 +273,8 @@ def apply_deliveries(
     sale_checked = check_sale_lines(sale_feed.join(sales_files, "delivery_id", "inner"))
     store_checked = check_store_lines(inbox.store_feed.join(store_files, "delivery_id", "inner"))
 
-    held_sales = held_stores = None
-    if on_error == REJECT_FILE:
-        fatal = (
-            sale_checked.where(F.col("fault_class") == "fatal").select("delivery_id")
-            .unionByName(store_checked.where(F.col("fault_class") == "fatal").select("delivery_id"))
-            .distinct()
-            .select("delivery_id", F.lit(True).alias("_held"))
-        )
-        sale_checked = sale_checked.join(fatal, "delivery_id", "left")
-        store_checked = store_checked.join(fatal, "delivery_id", "left")
-        held_sales = held_stores = F.coalesce(F.col("_held"), F.lit(False))
-
-    sale_rows = _sale_line_rows(sale_checked, _outcome(held_sales))
-    store_rows = _store_line_rows(store_checked, _outcome(held_stores))
+    sale_rows = _sale_line_rows(sale_checked, _outcome())
+    store_rows = _store_line_rows(store_checked, _outcome())
     if len(commit_ids) > 1:
         # Many commits in one write: cluster rows by commit so each task writes
         # few commit folders. A range (not hash) split keeps a large commit
@@ -319,8 +303,8 @@ def apply_deliveries(
     n_changes = {r["kind"]: int(r["n"] or 0) for r in loaded_counts}
 
     base = wh.latest_snapshot_commit()
-    fact_changes = new_sales.where(F.col("outcome") == "accepted")
-    store_changes = new_stores.where(F.col("outcome") == "accepted")
+    fact_changes = _loaded_only(new_sales.where(F.col("outcome") == "accepted"), statuses, on_error)
+    store_changes = _loaded_only(new_stores.where(F.col("outcome") == "accepted"), statuses, on_error)
     log_changes = statuses.where((F.col("kind") == "sales") & (F.col("status") == "loaded")).select(
         "file_name",
         "batch_date",
@@ -345,14 +329,27 @@ def apply_deliveries(
     wh.write_markers([(*c[:6], c[0] == last_commit, *c[7:]) for c in commits])
 
 
+def _loaded_only(lines: DataFrame, statuses: DataFrame, on_error: str | None = REJECT_FILE) -> DataFrame:
+    """Lines of deliveries whose status in the same commit is 'loaded'.
+
+    In the default mode every handled delivery is loaded, so no join is needed.
+    """
+    if on_error == SKIP_ROW:
+        return lines
+    loaded = statuses.where(F.col("status") == "loaded").select("commit", "delivery_id")
+    return lines.join(loaded, ["commit", "delivery_id"], "left_semi")
+
+
 def accepted_sale_lines(wh: Warehouse) -> DataFrame:
     """Committed sale lines that were loaded into the fact table."""
-    return wh.read_log("sale_lines", SALE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
+    lines = wh.read_log("sale_lines", SALE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
+    return _loaded_only(lines, wh.read_log("deliveries", STATUS_SCHEMA))
 
 
 def accepted_store_lines(wh: Warehouse) -> DataFrame:
     """Committed store lines that were loaded into the dimension."""
-    return wh.read_log("store_lines", STORE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
+    lines = wh.read_log("store_lines", STORE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
+    return _loaded_only(lines, wh.read_log("deliveries", STATUS_SCHEMA))
 
 
 def quarantine(wh: Warehouse) -> DataFrame:

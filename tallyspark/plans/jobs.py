@@ -220,18 +220,14 @@ def reject_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One run over the whole inbox (faulty lines skipped); outcome per delivery."""
-    root = new_work_dir(spark, "warehouse")
-    return I.ingest_inbox(
-        spark, read_inbox(spark, tables_dir), root, read_history(spark, tables_dir), AS_OF, RUN_TS, I.SKIP_ROW
-    )
+    wh = loaded_warehouse(spark, tables_dir, I.SKIP_ROW)
+    return I.delivery_status(wh, read_table(spark, tables_dir, "inbox_files"))
 
 
 def ingest_inbox_reject_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One strict run: a delivery with a fatal line loads nothing and stays pending."""
-    root = new_work_dir(spark, "warehouse")
-    return I.ingest_inbox(
-        spark, read_inbox(spark, tables_dir), root, read_history(spark, tables_dir), AS_OF, RUN_TS, I.REJECT_FILE
-    )
+    wh = loaded_warehouse(spark, tables_dir, I.REJECT_FILE)
+    return I.delivery_status(wh, read_table(spark, tables_dir, "inbox_files"))
 
 
 def upsert_store_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Layout under ``root``:
   full snapshots of the three tables after commit C (with ``first_seq`` and
   ``last_seq`` so later merges stay order-independent);
 * ``sale_lines``, ``store_lines``: append-only logs of every validated line,
-  partitioned by ``commit`` and ``outcome`` (accepted, rejected, held);
+  partitioned by ``commit`` and ``outcome`` (accepted or rejected);
 * ``deliveries``: one status row per delivery handled by a commit;
 * ``commits``: one marker row per commit, written last.
 
