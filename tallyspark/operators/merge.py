@@ -32,8 +32,9 @@ from tallyspark.schemas import (
 )
 
 # Above this many changed keys the target is folded whole instead of being
-# split by a broadcast of the changed keys.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+# split by a broadcast of the changed keys. A fact key is two 36-character
+# UUIDs, about 100 bytes with overhead, so the broadcast stays under ~50 MB.
+DEFAULT_BROADCAST_KEYS = 500_000
 
 
 def history_seq() -> Column:
