@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
         "reports": [r.asDict() for r in reports.collect()],
     }
     print(json.dumps(summary, default=str))
+    spark.stop()
 
 
 if __name__ == "__main__":
