@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions import cleaning as C
 from tallyspark.schemas import SALE_CELLS, STORE_CELLS
 
+# Fault codes in the order they are checked; a line gets the first that applies.
+# An 'invalid' fault only skips the line; a 'fatal' one also rejects the
+# delivery in strict mode.
 SALE_FAULTS_INVALID = ["amount_not_number"]
 SALE_FAULTS_FATAL = [
     "bad_store_token",

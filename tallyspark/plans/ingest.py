@@ -8,9 +8,8 @@ and the batch log, and finally writes the commit marker. A run stopped at any
 point leaves no marker, so a restart redoes exactly the uncommitted work.
 
 :func:`replay_runs` loads a whole inbox as the sequence of daily runs it
-arrived in, in one set of Spark jobs: every run gets its own commit (its own
-slice of the change logs) and the tables after any run are the fold of the
-history and the changes up to that run.
+arrived in, in one pass: every line carries its run's date and stamp, and the
+tables after any run are the fold of the history and the lines up to that run.
 """
 
 from __future__ import annotations
@@ -57,6 +56,7 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+
 def _line_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType(
         [T.StructField(n, t) for n, t in fields]
