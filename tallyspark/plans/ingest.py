@@ -31,7 +31,7 @@ from tallyspark.operators.validate import (
     sale_raw_cells,
     store_raw_cells,
 )
-from tallyspark.schemas import AMOUNT_TYPE, DIM_COLUMNS, FACT_COLUMNS, LOG_COLUMNS, SEQ_TYPE
+from tallyspark.schemas import AMOUNT_TYPE, SEQ_TYPE
 from tallyspark.sources.tables import History, Inbox
 from tallyspark.sources.warehouse import Warehouse, marker_row, new_commit_id
 
@@ -250,12 +250,15 @@ def apply_deliveries(
     inbox: Inbox,
     commits: Sequence[tuple],
     on_error: str = SKIP_ROW,
+    compact_ratio: float | None = None,
 ) -> None:
     """Loads ``batch`` deliveries and commits them.
 
     ``batch`` has delivery_id, file_name, run_id, kind, as_of, run_ts and
     commit. ``commits`` are the marker rows of the commits named in ``batch``,
-    in commit order; the last one receives the new table snapshots.
+    in commit order; the last one receives new table snapshots when the changes
+    since the last snapshot exceed ``compact_ratio`` of its rows (0 compacts
+    every time).
 
     The feed is scanned and validated once: every line is written to the line
     logs, partitioned by commit and outcome, and all later steps read those
@@ -264,6 +267,8 @@ def apply_deliveries(
     """
     if on_error not in (SKIP_ROW, REJECT_FILE):
         raise ValueError(f"on_error must be {SKIP_ROW!r} or {REJECT_FILE!r}")
+    if compact_ratio is None:
+        compact_ratio = DEFAULT_COMPACT_RATIO
     commit_ids = [c[0] for c in commits]
     last_commit = commit_ids[-1]
     attrs = ["delivery_id", "file_name", "run_id", "as_of", "run_ts", "commit"]
@@ -300,12 +305,44 @@ def apply_deliveries(
         .agg(F.sum("valid_rows").alias("n"))
         .collect()
     )
-    n_changes = {r["kind"]: int(r["n"] or 0) for r in loaded_counts}
+    n_new = int(next((r["n"] for r in loaded_counts if r["kind"] == "sales"), 0) or 0)
 
-    base = wh.latest_snapshot_commit()
-    fact_changes = _loaded_only(new_sales.where(F.col("outcome") == "accepted"), statuses, on_error)
-    store_changes = _loaded_only(new_stores.where(F.col("outcome") == "accepted"), statuses, on_error)
-    log_changes = statuses.where((F.col("kind") == "sales") & (F.col("status") == "loaded")).select(
+    rows = wh.commit_rows()
+    base = [r for r in rows if r["snapshot"]][-1]
+    pending = [r for r in rows if r["number"] > base["number"]]
+    n_since = sum(int(r["changes"] or 0) for r in pending) + n_new
+    base_rows = wh.snapshot("fact_sales", base["commit"]).count()
+    compact = n_since > compact_ratio * max(base_rows, 1)
+    if compact:
+        ids = [r["commit"] for r in pending] + commit_ids
+        for table in TABLES:
+            merged = _fold_onto(wh, table, base["commit"], ids, n_since)
+            wh.write_snapshot(merged.coalesce(1) if table == "sys_batch_log" else merged, table, last_commit)
+    wh.write_markers(
+        [
+            marker_row(
+                *c[:6],
+                snapshot=compact and c[0] == last_commit,
+                stream_batch=c[7] if len(c) > 7 else None,
+                changes=n_new if c[0] == last_commit else 0,
+            )
+            for c in commits
+        ]
+    )
+
+
+TABLES = ("fact_sales", "dim_stores", "sys_batch_log")
+
+# A commit writes new snapshots only once the sale lines loaded since the last
+# snapshot exceed this share of its rows; in between, readers fold the later
+# commits' line logs onto the last snapshot (merge on read), so a daily run
+# writes its own lines, not a copy of the whole fact table.
+DEFAULT_COMPACT_RATIO = 0.2
+
+
+def _log_change_rows(statuses: DataFrame) -> DataFrame:
+    seq = F.struct("run_id", "file_name", "delivery_id", F.lit(0).cast("bigint").alias("line_no"))
+    return statuses.where((F.col("kind") == "sales") & (F.col("status") == "loaded")).select(
         "file_name",
         "batch_date",
         F.lit("sales").alias("file_type"),
@@ -313,20 +350,46 @@ def apply_deliveries(
         "total_rows",
         "valid_rows",
         "invalid_rows",
-        F.struct(
-            "run_id", "file_name", "delivery_id", F.lit(0).cast("bigint").alias("line_no")
-        ).alias("first_seq"),
-        F.struct(
-            "run_id", "file_name", "delivery_id", F.lit(0).cast("bigint").alias("line_no")
-        ).alias("last_seq"),
+        seq.alias("first_seq"),
+        seq.alias("last_seq"),
     )
-    facts = M.upsert_facts(wh.snapshot("fact_sales", base), fact_changes, n_changes.get("sales", 0))
-    stores = M.upsert_stores(wh.snapshot("dim_stores", base), store_changes, n_changes.get("stores", 0))
-    log = M.upsert_log(wh.snapshot("sys_batch_log", base), log_changes, None)
-    wh.write_snapshot(facts, "fact_sales", last_commit)
-    wh.write_snapshot(stores, "dim_stores", last_commit)
-    wh.write_snapshot(log.coalesce(1), "sys_batch_log", last_commit)
-    wh.write_markers([(*c[:6], c[0] == last_commit, *c[7:]) for c in commits])
+
+
+def table_changes(wh: Warehouse, table: str, commit_ids: Sequence[str]) -> DataFrame:
+    """Fold input for ``table`` from the logs of ``commit_ids``."""
+    statuses = wh.read_log("deliveries", STATUS_SCHEMA, commit_ids)
+    if table == "sys_batch_log":
+        return _log_change_rows(statuses)
+    name, schema = ("sale_lines", SALE_LINE_SCHEMA) if table == "fact_sales" else ("store_lines", STORE_LINE_SCHEMA)
+    lines = wh.read_log(name, schema, commit_ids).where(F.col("outcome") == "accepted")
+    return _loaded_only(lines, statuses)
+
+
+def _fold_onto(wh: Warehouse, table: str, base: str, commit_ids: Sequence[str], n_changes: int | None) -> DataFrame:
+    snap = wh.snapshot(table, base)
+    changes = table_changes(wh, table, commit_ids)
+    if table == "fact_sales":
+        return M.upsert_facts(snap, changes, n_changes)
+    if table == "dim_stores":
+        return M.upsert_stores(snap, changes, None)
+    return M.upsert_log(snap, changes, None)
+
+
+def current_table(wh: Warehouse, table: str, upto: int | None = None) -> DataFrame:
+    """``table`` after the latest commit, or after commit number ``upto``.
+
+    The last snapshot at or before that commit, with the line logs of the
+    commits after it folded on (none when that commit compacted).
+    """
+    rows = [r for r in wh.commit_rows() if upto is None or r["number"] <= upto]
+    if not rows:
+        raise ValueError(f"warehouse {wh.root} has no commit")
+    base = [r for r in rows if r["snapshot"]][-1]
+    later = [r for r in rows if r["number"] > base["number"]]
+    if not later:
+        return wh.snapshot(table, base["commit"])
+    n = sum(int(r["changes"] or 0) for r in later)
+    return _fold_onto(wh, table, base["commit"], [r["commit"] for r in later], n)
 
 
 def _loaded_only(lines: DataFrame, statuses: DataFrame, on_error: str | None = REJECT_FILE) -> DataFrame:
@@ -480,8 +543,4 @@ def replay_runs(
 
 
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "dim_stores": wh.snapshot("dim_stores").select(DIM_COLUMNS),
-        "fact_sales": wh.snapshot("fact_sales").select(FACT_COLUMNS),
-        "sys_batch_log": wh.snapshot("sys_batch_log").select(LOG_COLUMNS),
-    }
+    return {name: wh.table(name) for name in ("dim_stores", "fact_sales", "sys_batch_log")}

@@ -4,7 +4,8 @@ Layout under ``root``:
 
 * ``dim_stores/commit=C``, ``fact_sales/commit=C``, ``sys_batch_log/commit=C``:
   full snapshots of the three tables after commit C (with ``first_seq`` and
-  ``last_seq`` so later merges stay order-independent);
+  ``last_seq`` so later merges stay order-independent), written only by the
+  commits that compact; later commits are folded onto them when read;
 * ``sale_lines``, ``store_lines``: append-only logs of every validated line,
   partitioned by ``commit`` and ``outcome`` (accepted or rejected);
 * ``deliveries``: one status row per delivery handled by a commit;
@@ -38,6 +39,7 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("snapshot", T.BooleanType()),
         T.StructField("stream_batch", T.LongType()),
+        T.StructField("changes", T.LongType()),
     ]
 )
 
@@ -120,12 +122,14 @@ class Warehouse:
             raise ValueError(f"warehouse {self.root} has no committed {table}")
         return self.spark.read.parquet(self.path(table, f"commit={commit}"))
 
-    def table(self, table: str) -> DataFrame:
-        """The table's latest committed snapshot, declared columns only."""
+    def table(self, table: str, upto: int | None = None) -> DataFrame:
+        """The table after the latest commit (or commit number ``upto``),
+        declared columns only; see ``tallyspark.plans.ingest.current_table``."""
+        from tallyspark.plans.ingest import current_table
         from tallyspark.schemas import DIM_COLUMNS, FACT_COLUMNS, LOG_COLUMNS
 
         cols = {"dim_stores": DIM_COLUMNS, "fact_sales": FACT_COLUMNS, "sys_batch_log": LOG_COLUMNS}[table]
-        return self.snapshot(table).select(cols)
+        return current_table(self, table, upto).select(cols)
 
 
 def marker_row(
@@ -137,5 +141,6 @@ def marker_row(
     mode: str,
     snapshot: bool,
     stream_batch: int | None = None,
+    changes: int | None = None,
 ) -> tuple:
-    return (commit, number, run_id, as_of, run_ts, mode, snapshot, stream_batch)
+    return (commit, number, run_id, as_of, run_ts, mode, snapshot, stream_batch, changes)
