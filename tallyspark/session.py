@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast
-# choice, partition coalescing, skew-join splitting) and UTC session time.
+# choice, partition coalescing to ~128 MB, skew-join splitting) and UTC
+# session time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -27,6 +29,17 @@ def build_session(master: str | None = None, app_name: str = "tallyspark", **con
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20, cores: int = 8) -> int:
+    """Shuffle partition count for jobs reading ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input (at least two waves of
+    ``cores`` tasks), so each reduce task holds about that much and fits in
+    executor memory; adaptive execution then merges partitions that turn out
+    small. For 100 TB of deliveries this gives about 800,000 partitions.
+    """
+    return max(2 * cores, -(-input_bytes // partition_bytes))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -45,3 +45,10 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_shuffle_partitions_scale_with_input():
+    from tallyspark.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(1 << 20) == 16
+    assert shuffle_partitions_for(100 * (1 << 40)) == 819200
