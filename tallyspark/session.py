@@ -29,15 +29,18 @@ def build_session(master: str | None = None, app_name: str = "tallyspark", **con
     return builder.getOrCreate()
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20, cores: int = 8) -> int:
+def shuffle_partitions_for(
+    input_bytes: int, partition_bytes: int = 512 << 20, cores: int = 8, most: int = 100_000
+) -> int:
     """Shuffle partition count for jobs reading ``input_bytes``.
 
     One partition per ``partition_bytes`` of input (at least two waves of
-    ``cores`` tasks), so each reduce task holds about that much and fits in
-    executor memory; adaptive execution then merges partitions that turn out
-    small. For 100 TB of deliveries this gives about 800,000 partitions.
+    ``cores`` tasks, at most ``most`` so map outputs stay manageable), so each
+    reduce task holds about that much and fits in executor memory; adaptive
+    execution then merges partitions that turn out small. 100 TB of deliveries
+    gives the cap of 100,000 partitions of about 1 GB input each.
     """
-    return max(2 * cores, -(-input_bytes // partition_bytes))
+    return min(most, max(2 * cores, -(-input_bytes // partition_bytes)))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -51,4 +51,5 @@ def test_shuffle_partitions_scale_with_input():
     from tallyspark.session import shuffle_partitions_for
 
     assert shuffle_partitions_for(1 << 20) == 16
-    assert shuffle_partitions_for(100 * (1 << 40)) == 819200
+    assert shuffle_partitions_for(10 * (1 << 40)) == 20480
+    assert shuffle_partitions_for(100 * (1 << 40)) == 100_000
