@@ -325,6 +325,7 @@ def apply_deliveries(
                 snapshot=compact and c[0] == last_commit,
                 stream_batch=c[7] if len(c) > 7 else None,
                 changes=n_new if c[0] == last_commit else 0,
+                stream=c[9] if len(c) > 9 else None,
             )
             for c in commits
         ]

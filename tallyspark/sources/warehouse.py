@@ -40,6 +40,7 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("snapshot", T.BooleanType()),
         T.StructField("stream_batch", T.LongType()),
         T.StructField("changes", T.LongType()),
+        T.StructField("stream", T.StringType()),
     ]
 )
 
@@ -142,5 +143,6 @@ def marker_row(
     snapshot: bool,
     stream_batch: int | None = None,
     changes: int | None = None,
+    stream: str | None = None,
 ) -> tuple:
-    return (commit, number, run_id, as_of, run_ts, mode, snapshot, stream_batch, changes)
+    return (commit, number, run_id, as_of, run_ts, mode, snapshot, stream_batch, changes, stream)
