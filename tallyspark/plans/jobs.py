@@ -248,38 +248,47 @@ def batch_log_insert_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_summary_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed, valid and ignored line counts per batch date, over every date."""
     return R.batch_summary_all_dates(_log(spark, tables_dir), AS_OF)
 
 
 def report_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch summary report: line counts for the 40 latest batch dates."""
     return R.report_batch_summary(_log(spark, tables_dir), AS_OF)
 
 
 def daily_sales_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of sale: active stores, total, per-sale mean and month-to-date total."""
     return R.daily_sales_aggregates(_facts(spark, tables_dir), AS_OF)
 
 
 def month_to_date_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of sale: the day's total and the running total within its month."""
     return R.month_to_date_totals(_facts(spark, tables_dir))
 
 
 def report_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales report: the 40 latest days with sales."""
     return R.report_daily_sales(_facts(spark, tables_dir), AS_OF)
 
 
 def sales_with_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of known stores with the store's current name and group."""
     return R.sales_with_store(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def store_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per (day, store) for stores the dimension knows."""
     return R.store_day_totals(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def store_daily_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores of each day ranked by total, ties sharing a rank, no gaps."""
     return R.store_daily_dense_rank(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def report_top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top stores report: per day, the stores with the five highest distinct totals."""
     return R.report_top_stores(_facts(spark, tables_dir), _stores(spark, tables_dir), AS_OF)
 
 
@@ -328,34 +337,42 @@ def _accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores with sales but no dimension row: volume and date range."""
     return A.unknown_store_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def stores_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension stores without any fact."""
     return A.stores_without_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def monthly_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (month, store), known or not: sales, total and refunds."""
     return A.monthly_store_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def store_group_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (day, current store group): stores, sales and total."""
     return A.store_group_daily_sales(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def role_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (day, role normalised for case and padding): sales and total."""
     return A.role_daily_sales(_facts(spark, tables_dir))
 
 
 def refund_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: refunds against gross sales and the refund share."""
     return A.refund_daily_summary(_facts(spark, tables_dir))
 
 
 def reconcile_log_with_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch date: valid lines the batch log records against facts carrying it."""
     return A.reconcile_log_with_facts(_log(spark, tables_dir), _facts(spark, tables_dir))
 
 
 def rejects_by_reason_and_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per (delivery, fault) and their share of the delivery."""
     wh = loaded_warehouse(spark, tables_dir)
     return A.rejects_by_reason_and_file(
         I.quarantine(wh), wh.read_log("deliveries", I.STATUS_SCHEMA)
@@ -363,38 +380,47 @@ def rejects_by_reason_and_file(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_line_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines per (batch date, days between sale and batch date)."""
     return A.late_line_lag_by_batch(_accepted_lines(spark, tables_dir))
 
 
 def store_sales_7day_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (day, store) with sales: the day's total and the 7-calendar-day total."""
     return A.store_sales_7day_rolling(_facts(spark, tables_dir))
 
 
 def store_first_last_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store in the facts: first and last sale, volume, and whether it is known."""
     return A.store_first_last_sale(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
 def fact_versions_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale keys delivered more than once: versions, first and final amount and time."""
     return A.fact_versions_per_key(_fact_versions(loaded_warehouse(spark, tables_dir)))
 
 
 def corrections_moving_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale keys whose final version lies on another day than the first."""
     return A.corrections_moving_day(_fact_versions(loaded_warehouse(spark, tables_dir)))
 
 
 def store_rename_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a store's name, in arrival order."""
     return A.store_rename_history(_store_versions(loaded_warehouse(spark, tables_dir)))
 
 
 def exact_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines repeated cell for cell within one delivery."""
     return A.exact_repeated_lines(read_table(spark, tables_dir, "sale_feed"))
 
 
 def transaction_ids_at_many_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids held by facts at two or more stores."""
     return A.transaction_ids_at_many_stores(_facts(spark, tables_dir))
 
 
 def redelivered_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales file names delivered more than once: first delivery, logged counts, later lines."""
     inbox = read_inbox(spark, tables_dir)
     sales_files = inbox.files.where(C.file_kind("file_name") == "sales").select("delivery_id", "file_name", "run_id")
     counts = inbox.sale_feed.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
@@ -402,6 +428,7 @@ def redelivered_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per table split by whether their load stamp is this run's timestamp."""
     return A.audit_stamps(_stores(spark, tables_dir), _facts(spark, tables_dir), _log(spark, tables_dir), RUN_TS)
 
 
@@ -409,18 +436,22 @@ def audit_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_stores_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: estimated distinct active stores (HyperLogLog) and exact sales."""
     return X.approx_active_stores_daily(_facts(spark, tables_dir))
 
 
 def approx_daily_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: approximate median, 90th and 99th percentile of amounts."""
     return X.approx_daily_amount_quantiles(_facts(spark, tables_dir))
 
 
 def approx_top_stores_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores sending at least 1% of the accepted sale lines."""
     return X.top_stores_by_lines(_accepted_lines(spark, tables_dir))
 
 
 def approx_distinct_transactions_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch date: estimated distinct sale keys and exact accepted lines."""
     return X.approx_distinct_transactions_by_batch(_accepted_lines(spark, tables_dir))
 
 
