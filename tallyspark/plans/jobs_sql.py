@@ -575,6 +575,16 @@ SELECT l.delivery_id, f.file_name, l.fault, count(*)::BIGINT AS lines,
 FROM all_lines l JOIN files f USING (delivery_id) JOIN per_delivery p USING (delivery_id)
 WHERE l.fault IS NOT NULL GROUP BY l.delivery_id, f.file_name, l.fault"""
 
+WRITE_REPORTS_SQL = (
+    "SELECT 'output_1_batches' AS report, 'written' AS status, count(*)::BIGINT AS rows FROM ("
+    + REPORT_BATCH_SUMMARY_SQL
+    + ") UNION ALL SELECT 'output_2_daily_sales', 'written', count(*)::BIGINT FROM ("
+    + REPORT_DAILY_SALES_SQL
+    + ") UNION ALL SELECT 'output_3_top_stores', 'written', count(*)::BIGINT FROM ("
+    + REPORT_TOP_STORES_SQL
+    + ")"
+)
+
 ORACLE: dict[str, str] = {
     "route_by_file_name": ROUTE_BY_FILE_NAME_SQL,
     "batch_date_from_name": BATCH_DATE_FROM_NAME_SQL,
@@ -631,4 +641,5 @@ ORACLE: dict[str, str] = {
     "pending_deliveries": PENDING_DELIVERIES_SQL,
     "ingest_inbox_reject_file": INGEST_INBOX_REJECT_FILE_SQL,
     "rejects_by_reason_and_file": REJECTS_BY_REASON_AND_FILE_SQL,
+    "write_reports": WRITE_REPORTS_SQL,
 }
