@@ -132,6 +132,14 @@ def name_too_long(c: Column | str) -> Column:
     return text_too_long(c, MAX_NAME)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp without zone holding ``value``'s wall-clock time.
+
+    Built from text, so the session time zone cannot shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def is_picked(file_name: Column | str) -> Column:
     """A delivery is picked up when its name ends in '.csv' (case-sensitive)."""
     return _col(file_name).endswith(".csv")

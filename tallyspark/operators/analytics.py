@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.cleaning import normalize_role
+from tallyspark.functions.cleaning import normalize_role, ntz_literal
 from tallyspark.schemas import FACT_KEY, MONEY_SUM_TYPE, SALE_CELLS
 
 
@@ -268,7 +268,7 @@ def redelivered_file_names(sales_files: DataFrame, line_counts: DataFrame, log:
 
 def audit_stamps(stores: DataFrame, facts: DataFrame, log: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Rows per table split by whether their load stamp equals the run's timestamp."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
 
     def count(df: DataFrame, name: str, stamp: str) -> DataFrame:
         return df.groupBy(F.coalesce(F.col(stamp) == ts, F.lit(False)).alias("stamped")).agg(

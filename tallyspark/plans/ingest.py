@@ -94,7 +94,7 @@ STORE_LINE_SCHEMA = _line_schema(
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return C.ntz_literal(value)
 
 
 def bootstrap(wh: Warehouse, history: History) -> None:
