@@ -86,3 +86,13 @@ def test_routing_and_batch_date(spark):
 
 def test_normalize_role(spark):
     assert one_col(spark, [" MANAGER ", "cashier", None, "\\tManager"], C.normalize_role)[:3] == ["Manager", "Cashier", None]
+
+
+def test_timestamp_literals_ignore_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = spark.range(1).select(C.ntz_literal(dt.datetime(2025, 12, 1, 0, 0))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2025, 12, 1, 0, 0)
