@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyspark.llm.words import U64
 
@@ -86,9 +86,11 @@ def _unpack(row: dict, bits: int, width: int) -> Spots:
     return (rest.view(U64).ravel() << U64(64 - 8 * width - bits)) | (U64(row["bucket"]) << U64(64 - bits)), doc, place
 
 
-def _by_document(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def _by_document(docs: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per document with its sorted places."""
+    doc, place = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (docs, places))
     order = np.lexsort((place, doc))
-    doc, place = doc[order], place[order]
+    doc, place = doc[order], place[order].astype(np.uint32)
     head = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.empty(0, int)
     tail = np.append(head[1:], len(doc))[: len(head)]
     return pa.record_batch(
@@ -97,15 +99,15 @@ def _by_document(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def places_of(chunks: list[bytes]) -> np.ndarray:
-    """Sorted places of one document, from the rows that ``decided_places`` gave for it."""
-    return np.unique(np.frombuffer(b"".join(chunks), np.uint32)).astype(np.int64)
+def places_of(raw: bytes | None) -> np.ndarray:
+    """Sorted places of one document, as ``decided_places`` gave them."""
+    return np.unique(np.frombuffer(raw or b"", np.uint32)).astype(np.int64)
 
 
 def decided_places(
     rows: DataFrame, spots_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Spots]], rule: Rule, width: int
 ) -> DataFrame:
-    """The places that ``rule`` decides over all spots of all rows: doc_id, chunks of places.
+    """The places that ``rule`` decides over all spots of all rows: doc_id, places.
 
     ``spots_of`` turns a task's record batches into spots, a bounded slice at a
     time. ``width``: bytes of each hash that travel beside the bucket's bits; 8
@@ -114,35 +116,38 @@ def decided_places(
     spark = rows.sparkSession
     bits = min(24, max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1))
 
+    def by_document(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        return _pack((doc.astype(U64) * U64(0x9E3779B97F4A7C15), doc, place), bits, width, True)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spots in spots_of(batches):
-            still, (doc, place) = rule(spots)
+            still, done = rule(spots)
             yield _pack(still, bits, width, False)
-            if len(doc):
-                spread = (doc.astype(U64) * U64(0x9E3779B97F4A7C15), doc, place)
-                yield _pack(spread, bits, width, True)
+            yield by_document(*done)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[Spots] = []
         held, least = 0, _FLUSH
         for batch in batches:
-            for row in batch.to_pylist():
-                spots = _unpack(row, bits, width)
-                if row["settled"]:
-                    yield _by_document(*spots[1:])
-                    continue
-                waiting.append(spots)
-                held += len(spots[0])
+            done = batch["settled"]
+            yield batch.filter(done)
+            for row in batch.filter(pc.invert(done)).to_pylist():
+                waiting.append(_unpack(row, bits, width))
+                held += row["n"]
                 if held >= least:
-                    still, done = rule(tuple(map(np.concatenate, zip(*waiting, strict=True))))
-                    yield _by_document(*done)
+                    still, found = rule(tuple(map(np.concatenate, zip(*waiting, strict=True))))
+                    yield by_document(*found)
                     waiting, held = [still], len(still[0])
                     least = max(_FLUSH, 2 * held)
         if waiting:
-            yield _by_document(*rule(tuple(map(np.concatenate, zip(*waiting, strict=True))))[1])
+            yield by_document(*rule(tuple(map(np.concatenate, zip(*waiting, strict=True))))[1])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [_unpack(row, bits, width)[1:] for batch in batches for row in batch.to_pylist()]
+        yield _by_document([doc for doc, _ in found], [place for _, place in found])
 
-    found = rows.mapInArrow(send, PACKED).repartition("bucket").mapInArrow(settle, FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("chunks"))
+    settled = rows.mapInArrow(send, PACKED).repartition("bucket").mapInArrow(settle, PACKED)
+    return settled.repartition("bucket").mapInArrow(gather, FOUND)
 
 
 def repeated(block: int) -> Rule:

@@ -61,9 +61,9 @@ def _extend(window: int, block: int):
         for piece in slices(batches, "text"):
             words = words_of(piece.column("text"), SPACED)
             near = np.zeros(len(words.key) + 1, np.int32)
-            for i, chunks in enumerate(piece.column("chunks").to_pylist()):
+            for i, raw in enumerate(piece.column("places").to_pylist()):
                 low, high = words.first[i], words.first[i + 1]
-                anchors = low + places_of(chunks)
+                anchors = low + places_of(raw)
                 anchors = anchors[anchors < high]
                 np.add.at(near, np.maximum(anchors - (window - block), low), 1)
                 np.add.at(near, anchors + 1, -1)
@@ -80,11 +80,11 @@ def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             out: list[tuple] = []
-            for doc_id, text, chunks in zip(*(piece.column(c).to_pylist() for c in ("doc_id", "text", "chunks")), strict=True):
+            for doc_id, text, raw in zip(*(piece.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
                 words = (text or "").encode().split()  # bytes split at ASCII white space only
                 n, spans = len(words), []
-                if chunks:
-                    starts, ends = _runs(places_of(chunks), window)
+                if raw:
+                    starts, ends = _runs(places_of(raw), window)
                     gone = _inside(starts, ends, n)
                     words = [w for w, g in zip(words, gone, strict=True) if not g]
                     spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends, strict=True)]
