@@ -6,10 +6,11 @@ n-grams, rarest first. Each document therefore publishes only signatures of a pr
 * a rare n-gram is a signature by itself;
 * where frequent n-grams are needed, the prefix is extended and two of them from one
   hash group together form a signature. Losing any permitted number of n-grams still
-  leaves a whole pair in some group, so no link can be missed.
+  leaves a whole pair in some group.
 
-Signature positions bound the possible overlap, which drops most chance meetings.
-Verification compares whole sets. Within a signature every document is first compared
+Prefixes are one n-gram longer than needed for one common signature, so linked
+documents always share two. That and the overlap which the positions still allow drop
+nearly all chance meetings; the rest are verified on whole sets. Within a signature every document is first compared
 with one hub; only documents still in different components then meet each other, so a
 large group of copies costs about one comparison a document.
 """
@@ -97,7 +98,7 @@ def _pairs(keys: np.ndarray, rare: int, percent: int) -> np.ndarray:
     of two linked sets; a set publishes for each class that its partners can have.
     """
     size = len(keys)
-    need = int(_allowed(size, percent)) + 1 - rare
+    need = int(_allowed(size, percent)) + 2 - rare
     found = []
     for c in range((-(-size * percent // 100)).bit_length() - 1, size.bit_length()):
         groups = max(1, (1 << c) * (100 - percent) // 100)
@@ -134,9 +135,9 @@ def _signatures(rows: DataFrame, n: int, percent: int, counts: np.ndarray) -> Da
             order = np.lexsort((key, often, row))
             key, often = key[order], often[order]
             place = np.arange(len(key)) - first[row]
-            single = (often <= frequent) & (place <= _allowed(size, percent)[row]) & (size[row] > 1)
+            single = (often <= frequent) & (place <= _allowed(size, percent)[row] + 1) & (size[row] > 1)
             n_rare = np.bincount(row[often <= frequent], minlength=len(size))
-            extend = np.flatnonzero((n_rare <= _allowed(size, percent)) & (size > 1))
+            extend = np.flatnonzero((n_rare <= _allowed(size, percent) + 1) & (size > 1))
             keys, places = key[single], place[single].astype(np.int32)
             edges = np.concatenate([[0], np.cumsum(np.bincount(row[single], minlength=len(size)))])
             if len(extend):
@@ -171,8 +172,16 @@ def _sets(rows: DataFrame, n: int) -> DataFrame:
     return rows.mapInArrow(build, "doc_id long, members binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b), the smaller id first, that meet at two signatures or more."""
+    ends = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ends.groupBy("a", "b").count().where("count > 1").select("a", "b")
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets agree enough."""
+    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    sets = staged(_sets(rows.join(ids, "doc_id", "left_semi"), n), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +199,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _may_link(percent: int, x: str, y: str):
     """Whether the sizes and signature positions of two documents leave enough overlap."""
-    most = F.least(F.col(f"{x}_n") - F.col(f"{x}_place"), F.col(f"{y}_n") - F.col(f"{y}_place"))
+    most = F.least(F.col(f"{x}_n") - F.col(f"{x}_place"), F.col(f"{y}_n") - F.col(f"{y}_place")) + 1  # one common n-gram may come before
     return most * 100 >= (F.col(f"{x}_n") + F.col(f"{y}_n") - most) * percent
 
 
@@ -200,15 +209,15 @@ def near_duplicates(
     """The near-duplicate group of every document: doc_id, n_shingles, component_id.
 
     Documents link when the Jaccard similarity of their sets of ``shingle_words``-word
-    runs is at least ``percent`` (51 to 100) per cent; ``component_id`` is the smallest
+    runs is at least ``percent`` (67 to 100) per cent; ``component_id`` is the smallest
     id reachable by links. Words are runs of anything but ASCII white space, A-Z read as
     a-z. A text with fewer words has its whole sequence as only member; a null or empty
     text has none and links with nothing. Rows that repeat an id are each compared and
     share a component. A row without an id keeps a null component. Other columns are
     ignored.
     """
-    if not 50 < percent <= 100:
-        raise ValueError("percent must lie above 50 and at most at 100")
+    if not 67 <= percent <= 100:
+        raise ValueError("percent must lie between 67 and 100")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = staged(_signatures(rows, shingle_words, percent, _frequencies(rows, shingle_words)), "signatures")
 
@@ -227,19 +236,16 @@ def near_duplicates(
         "hubs",
     )
     met = staged(spread.join(hubs, "key"), "met")
-    with_partner = met.select(F.col("b").alias("doc_id")).distinct()
-    sets = staged(_sets(rows.join(staged(with_partner, "partners"), "doc_id", "left_semi"), shingle_words).distinct(), "sets")
-
-    compared = staged(met.where("a <> b").where(_may_link(percent, "a", "b")).select("a", "b").distinct(), "pairs")
-    links = staged(_linked(compared, sets, percent), "linked")
+    compared = staged(_meetings(met.where("a <> b").where(_may_link(percent, "a", "b"))), "pairs")
+    links = staged(_linked(compared, rows, shingle_words, percent), "linked")
     place = components(links).toDF("b", "component")
     apart = met.select("key", "b", "b_n", "b_place").join(place, "b", "left").withColumn("component", F.coalesce("component", "b"))
     mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     apart = staged(apart.join(mixed, "key", "left_semi"), "apart")
     other = apart.toDF(*(c.replace("b", "a", 1) if c.startswith("b") else "other" if c == "component" else c for c in apart.columns))
-    rest = apart.join(other, "key").where("a < b and component <> other").where(_may_link(percent, "a", "b")).select("a", "b").distinct()
-    done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = links.unionByName(_linked(staged(rest.join(done, ["a", "b"], "left_anti"), "pairs"), sets, percent))
+    rest = _meetings(apart.join(other, "key").where("a < b and component <> other").where(_may_link(percent, "a", "b")))
+    rest = staged(rest.join(compared, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(_linked(rest, rows, shingle_words, percent))
 
     groups = components(links.unionByName(copies.toDF("a", "b")))
     return (
