@@ -172,7 +172,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", 4 << 20):
             ids = words.encode([t or "" for t in piece.column("text").to_pylist()])
             yield pa.record_batch(
                 [piece.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(words.decode, ids), pa.string())],

@@ -143,10 +143,10 @@ def _signatures(rows: DataFrame, n: int, percent: int, counts: np.ndarray) -> Da
             if len(extend):
                 parts_k, parts_p, done = [], [], 0
                 length = np.diff(edges)
-                for i in extend:
+                for i in extend:  # the places of pairs are stored below 0
                     more = _pairs(key[first[i] : first[i] + size[i]], int(n_rare[i]), percent)
                     parts_k += [keys[done : edges[i + 1]], more]
-                    parts_p += [places[done : edges[i + 1]], np.full(len(more), n_rare[i], np.int32)]
+                    parts_p += [places[done : edges[i + 1]], np.full(len(more), -1 - n_rare[i], np.int32)]
                     done = edges[i + 1]
                     length[i] += len(more)
                 keys, places = np.concatenate([*parts_k, keys[done:]]), np.concatenate([*parts_p, places[done:]])
@@ -228,7 +228,7 @@ def near_duplicates(
     spread = (
         known.join(copies, "doc_id", "left_anti")
         .select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.explode(F.arrays_zip("keys", "places")).alias("s"))
-        .select(F.col("s.keys").alias("key"), F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("s.places").alias("b_place"))
+        .select(F.col("s.keys").alias("key"), F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.when(F.col("s.places") < 0, -1 - F.col("s.places")).otherwise(F.col("s.places")).alias("b_place"), (F.col("s.places") < 0).alias("b_pair"))
     )
     hubs = staged(
         spread.groupBy("key").agg(F.min(F.struct("b_place", "b", "b_n")).alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -239,11 +239,16 @@ def near_duplicates(
     compared = staged(_meetings(met.where("a <> b").where(_may_link(percent, "a", "b"))), "pairs")
     links = staged(_linked(compared, rows, shingle_words, percent), "linked")
     place = components(links).toDF("b", "component")
-    apart = met.select("key", "b", "b_n", "b_place").join(place, "b", "left").withColumn("component", F.coalesce("component", "b"))
+    apart = met.select("key", "b", "b_n", "b_place", "b_pair").join(place, "b", "left").withColumn("component", F.coalesce("component", "b"))
     mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     apart = staged(apart.join(mixed, "key", "left_semi"), "apart")
+    # pair signatures of two documents pass or fail the position test together, so two of them are enough
+    lowest = apart.where("b_pair").groupBy("b").agg(F.slice(F.sort_array(F.collect_set("key")), 1, 8).alias("b_low"))
+    apart = apart.join(lowest, "b", "left")
     other = apart.toDF(*(c.replace("b", "a", 1) if c.startswith("b") else "other" if c == "component" else c for c in apart.columns))
-    rest = _meetings(apart.join(other, "key").where("a < b and component <> other").where(_may_link(percent, "a", "b")))
+    earlier = F.size(F.filter(F.array_intersect("a_low", "b_low"), lambda k: k < F.col("key")))
+    told = F.col("b_pair") & F.col("a_pair") & (earlier >= 2)
+    rest = _meetings(apart.join(other, "key").where("a < b and component <> other").where(_may_link(percent, "a", "b")).where(~F.coalesce(told, F.lit(False))))
     rest = staged(rest.join(compared, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(_linked(rest, rows, shingle_words, percent))
 

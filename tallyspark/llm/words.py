@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _SEGMENT = 1 << 20
 _BASE = U64(0x9E3779B97F4A7C15)
 
