@@ -16,11 +16,26 @@ import argparse
 import datetime as dt
 import json
 
+from pyspark.sql import SparkSession
+
 from tallyspark.plans import ingest as I
 from tallyspark.plans.reporting import run_daily
 from tallyspark.session import build_session
 from tallyspark.sources.inbox_folder import read_inbox_folder
-from tallyspark.sources.tables import read_history, read_inbox
+from tallyspark.sources.tables import Inbox, read_history, read_inbox
+from tallyspark.sources.warehouse import Warehouse
+
+
+def folder_inbox(spark: SparkSession, inbox_dir: str, warehouse: str, run_id: int | None = None) -> Inbox:
+    """The folder's deliveries that ``warehouse`` has not loaded yet, as its next run sees them.
+
+    Runs are numbered like commits, so a later run's corrections always win.
+    """
+    wh = Warehouse(spark, warehouse)
+    rows = wh.commit_rows()
+    if run_id is None:
+        run_id = rows[-1]["number"] + 1 if rows else 1
+    return read_inbox_folder(spark, inbox_dir, run_id, consumed=I.consumed_deliveries(wh) if rows else None)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -39,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     run_ts = dt.datetime.now().replace(microsecond=0)
     if args.inbox:
-        inbox = read_inbox_folder(spark, args.inbox, args.run_id or 0)
+        inbox = folder_inbox(spark, args.inbox, args.warehouse, args.run_id)
     else:
         inbox = read_inbox(spark, args.tables)
     history = read_history(spark, args.history) if args.history else None

@@ -22,23 +22,25 @@ from tallyspark.schemas import (
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A number whose digits are all zero, whatever its exponent.
+ZERO_PATTERN = r"^[+-]?[0.]*0[0.]*([eE][+-]?[0-9]+)?\z"
 # Infinity spelled out, any case, optional sign.
-INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
+INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)\z"
 
 # 32 hex digits, a hyphen allowed after any group of four, optionally in one
 # pair of braces.
 _UUID_BODY = "(?:[0-9a-fA-F]{4}-?){7}[0-9a-fA-F]{4}"
-UUID_PATTERN = r"^(?:\{" + _UUID_BODY + r"\}|" + _UUID_BODY + r")$"
+UUID_PATTERN = r"^(?:\{" + _UUID_BODY + r"\}|" + _UUID_BODY + r")\z"
 # The canonical spelling itself, which most delivered tokens already use.
-CANONICAL_UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 # yyyy-MM-dd, optionally a space or T and HH:mm[:ss[.ffffff]], optionally Z or
 # a +HH:mm / -HH:mm offset, which is dropped rather than applied.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)"
-    r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?$"
+    r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
 
@@ -55,12 +57,13 @@ def missing_to_null(c: Column | str) -> Column:
 def amount_text(c: Column | str) -> Column:
     """Money text with every '$' removed and outer spaces and tabs stripped."""
     no_dollar = F.replace(_col(c), F.lit("$"), F.lit(""))
-    return F.regexp_replace(no_dollar, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(no_dollar, r"^[ \t]+|[ \t]+\z", "")
 
 
 def amount_from_text(text: Column) -> Column:
     """decimal(12,2) from cleaned money text; null unless a plain number that fits."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(AMOUNT_TYPE))
+    zero = text.rlike(NUMBER_PATTERN) & text.rlike(ZERO_PATTERN)
+    return F.when(zero, F.lit(0).cast(AMOUNT_TYPE)).when(text.rlike(NUMBER_PATTERN), text.try_cast(AMOUNT_TYPE))
 
 
 def amount_status_from(text: Column, value: Column) -> Column:

@@ -36,11 +36,11 @@ def approx_active_stores_daily(facts: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
 
 
 def approx_daily_amount_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per day: the median, 90th and 99th percentile of amounts, and the count."""
+    """Per day: the median, 90th and 99th percentile of amounts, and the number of facts."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     daily = facts.where(F.col("transaction_time").isNotNull()).groupBy(
         F.to_date("transaction_time").alias("transaction_date")
-    ).agg(F.count("amount").alias("sales"), q.alias("_q"))
+    ).agg(F.count(F.lit(1)).alias("sales"), q.alias("_q"))
     return daily.select(
         "transaction_date",
         "sales",

@@ -31,11 +31,6 @@ from tallyspark.schemas import (
     LOG_KEY,
 )
 
-# Above this many changed keys the target is folded whole instead of being
-# split by a broadcast of the changed keys. A fact key is two 36-character
-# UUIDs, about 100 bytes with overhead, so the broadcast stays under ~50 MB.
-DEFAULT_BROADCAST_KEYS = 500_000
-
 
 def history_seq() -> Column:
     """Arrival position of rows already in the warehouse: before every delivery."""
@@ -56,8 +51,8 @@ def fold(
     """One row per key: ``first_cols`` from the row with the least ``first_seq``,
     ``last_cols`` from the row with the greatest ``last_seq``. Null values are
     kept as values, not skipped."""
-    first = F.min_by(F.struct(*first_cols, "first_seq"), "first_seq").alias("_f")
-    last = F.max_by(F.struct(*last_cols, "last_seq"), "last_seq").alias("_l")
+    first = F.min(F.struct("first_seq", *first_cols)).alias("_f")
+    last = F.max(F.struct("last_seq", *last_cols)).alias("_l")
     agg = rows.groupBy(*keys).agg(first, last)
     return agg.select(
         *keys,
@@ -74,26 +69,10 @@ def upsert(
     keys: Sequence[str],
     first_cols: Sequence[str],
     last_cols: Sequence[str],
-    changed_keys: int | None = None,
-    broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Merges ``changes`` into ``target``; both carry keys, values and seqs.
-
-    When the number of changed keys is known, at most ``broadcast_keys`` and
-    small next to the target (a quarter of its rows at most), only target rows
-    with a changed key are shuffled: the target is split with a semi and an anti
-    join against the broadcast key set, and untouched rows pass straight
-    through. Otherwise the union is folded in one shuffle.
-    """
+    """Merges ``changes`` into ``target``, both with keys, values and seqs, in one shuffle."""
     cols = [*keys, *first_cols, *last_cols, "first_seq", "last_seq"]
-    target = target.select(cols)
-    changes = changes.select(cols)
-    if changed_keys is not None and changed_keys <= broadcast_keys and changed_keys * 4 <= target.count():
-        key_set = F.broadcast(changes.select(*keys).distinct())
-        touched = target.join(key_set, list(keys), "left_semi")
-        untouched = target.join(key_set, list(keys), "left_anti")
-        merged = fold(touched.unionByName(changes), keys, first_cols, last_cols)
-        return untouched.unionByName(merged.select(cols))
+    target, changes = target.select(cols), changes.select(cols)
     return fold(target.unionByName(changes), keys, first_cols, last_cols).select(cols)
 
 
@@ -130,14 +109,14 @@ def fold_log(rows: DataFrame) -> DataFrame:
     return fold(rows, LOG_KEY, rest, [])
 
 
-def upsert_facts(target: DataFrame, changes: DataFrame, changed_keys: int | None = None) -> DataFrame:
-    return upsert(target, changes, FACT_KEY, FACT_FIRST, FACT_LAST, changed_keys)
+def upsert_facts(target: DataFrame, changes: DataFrame) -> DataFrame:
+    return upsert(target, changes, FACT_KEY, FACT_FIRST, FACT_LAST)
 
 
-def upsert_stores(target: DataFrame, changes: DataFrame, changed_keys: int | None = None) -> DataFrame:
-    return upsert(target, changes, DIM_KEY, DIM_FIRST, DIM_LAST, changed_keys)
+def upsert_stores(target: DataFrame, changes: DataFrame) -> DataFrame:
+    return upsert(target, changes, DIM_KEY, DIM_FIRST, DIM_LAST)
 
 
-def upsert_log(target: DataFrame, changes: DataFrame, changed_keys: int | None = None) -> DataFrame:
+def upsert_log(target: DataFrame, changes: DataFrame) -> DataFrame:
     rest = [c for c in LOG_COLUMNS if c not in LOG_KEY]
-    return upsert(target, changes, LOG_KEY, rest, [], changed_keys)
+    return upsert(target, changes, LOG_KEY, rest, [])

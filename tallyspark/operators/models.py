@@ -1,105 +1,87 @@
 """Simple learned views of the loaded sales: per-store forecasts and outlier flags.
 
 Both are aggregations over the fact table with no per-row Python: statistics
-are learned per group with a partial aggregation and applied with a join
-against the (small, one row per group) statistics table.
+are learned per group with a partial aggregation and joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.cleaning import normalize_role
 from tallyspark.schemas import AMOUNT_TYPE
 
 FORECAST_DAYS = 14
-HISTORY_WEEKS = 8
+WEEK_WEIGHT = 0.85  #: what a week counts for next to the week after it
 ANOMALY_Z = 3.0
-ANOMALY_MIN_SALES = 8
+ANOMALY_OTHERS = 10  #: other sales that a group needs to judge a sale
 
 
-def daily_sales_forecast(
-    facts: DataFrame, horizon_days: int = FORECAST_DAYS, history_weeks: int = HISTORY_WEEKS
-) -> DataFrame:
-    """Forecast each store's daily sales for the ``horizon_days`` after its last sale day.
+def daily_sales_forecast(facts: DataFrame, horizon_days: int = FORECAST_DAYS, week_weight: float = WEEK_WEIGHT) -> DataFrame:
+    """Forecast every store's daily sales for the ``horizon_days`` after the last sale day of all stores.
 
-    Seasonal-mean model: a store's forecast for a weekday is the mean of its
-    daily totals on that weekday over its last ``history_weeks`` weeks of
-    sales, counting days without sales as zero; weekdays never seen in that
-    span fall back to the store's overall daily mean over the span.
+    A store's forecast for a weekday is the mean of its totals on all such days since
+    its first sale, later weeks counting more. Days without sales count as zero, so a
+    weekday on which the store never opens gives 0 and a closed store fades out. A
+    weekday that a new store has not yet seen takes the mean of its days so far.
     """
     daily = (
         facts.where(F.col("transaction_time").isNotNull())
         .groupBy("store_token", F.to_date("transaction_time").alias("day"))
-        .agg(F.sum("amount").alias("total"))
-    )
-    last = daily.groupBy("store_token").agg(F.max("day").alias("last_day"))
-    span = history_weeks * 7
-    recent = daily.join(last, "store_token").where(F.datediff("last_day", "day") < span)
-    by_weekday = recent.groupBy("store_token", F.dayofweek("day").alias("weekday")).agg(
-        F.sum("total").alias("wd_total"), F.count(F.lit(1)).alias("wd_days")
-    )
-    overall = recent.groupBy("store_token").agg(
-        (F.sum("total") / F.lit(span)).alias("overall_mean"),
-        F.countDistinct("day").alias("basis_days"),
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total"))
     )
-    horizon = last.select(
-        "store_token",
-        F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias(
-            "forecast_date"
-        ),
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    weeks = F.lit(history_weeks)
-    out = horizon.join(by_weekday, ["store_token", "weekday"], "left").join(overall, "store_token")
-    mean = F.when(F.col("wd_total").isNotNull(), F.col("wd_total") / weeks).otherwise(F.col("overall_mean"))
-    return out.select(
-        "store_token",
-        "forecast_date",
-        mean.cast(AMOUNT_TYPE).alias("forecast_amount"),
-        F.col("basis_days").cast("bigint").alias("basis_days"),
+    today = daily.agg(F.max("day").alias("today")).first()["today"]
+    if today is None:
+        return daily.select("store_token", F.col("day").alias("forecast_date"), F.col("total").cast(AMOUNT_TYPE).alias("forecast_amount"), F.lit(0).cast("bigint").alias("basis_days"))
+    ago = F.datediff(F.lit(today), "day")
+    by_weekday = daily.groupBy("store_token", F.dayofweek("day").alias("weekday")).agg(
+        F.sum(F.col("total") * F.pow(F.lit(week_weight), F.floor(ago / 7))).alias("weighted")
     )
+    stores = daily.groupBy("store_token").agg(F.max(ago).alias("age"), F.sum("total").alias("total"), F.count(F.lit(1)).alias("basis_days"))
+    horizon = stores.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).withColumn("forecast_date", F.date_add(F.lit(today), F.col("ahead")))
+    seen = horizon.withColumn("weekday", F.dayofweek("forecast_date")).join(by_weekday, ["store_token", "weekday"], "left")
+    # the weekday's latest day lies (-ahead mod 7) days back; count it and those of earlier weeks
+    weeks = F.floor((F.col("age") - F.pmod(-F.col("ahead"), F.lit(7))) / 7) + 1
+    weight = (1 - F.pow(F.lit(week_weight), weeks)) / (1 - week_weight)
+    mean = F.when(weeks > 0, F.coalesce("weighted", F.lit(0.0)) / weight).otherwise(F.col("total") / (F.col("age") + 1))
+    return seen.select("store_token", "forecast_date", mean.cast(AMOUNT_TYPE).alias("forecast_amount"), F.col("basis_days").cast("bigint").alias("basis_days"))
 
 
-def amount_anomaly_flags(
-    facts: DataFrame, z_limit: float = ANOMALY_Z, min_sales: int = ANOMALY_MIN_SALES
-) -> DataFrame:
+def amount_anomaly_flags(facts: DataFrame, z_limit: float = ANOMALY_Z, others: int = ANOMALY_OTHERS) -> DataFrame:
     """Facts whose amount is unusual for their store, role and weekday.
 
-    Per (store, normalised role, weekday) the mean and standard deviation of
-    amounts are learned from all loaded facts; a fact is flagged when its
-    amount lies more than ``z_limit`` deviations from the mean of a group of
-    at least ``min_sales`` facts.
+    Each amount is compared with the mean and deviation of the *other* sales of its
+    group: same store, role and weekday, or, if those are fewer than ``others``, same
+    store, or else all stores. It is flagged beyond ``z_limit`` deviations (of a cent at
+    least). ``group_sales`` counts the sales it was compared with.
     """
     keyed = facts.where(F.col("transaction_time").isNotNull() & F.col("amount").isNotNull()).select(
-        "store_token",
-        "transaction_id",
-        "transaction_time",
-        "amount",
-        normalize_role("user_role").alias("role"),
-        F.dayofweek("transaction_time").alias("weekday"),
+        "store_token", "transaction_id", "transaction_time", "amount",
+        normalize_role("user_role").alias("role"), F.dayofweek("transaction_time").alias("weekday"),
     )
-    group = ["store_token", "role", "weekday"]
-    stats = keyed.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("group_sales"),
-        F.avg(F.col("amount").cast("double")).alias("group_mean"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("group_std"),
-    ).where((F.col("group_sales") >= min_sales) & (F.col("group_std") > 0))
-    # A missing role is a group of its own, hence the null-safe match.
-    k, s = keyed.alias("k"), stats.alias("s")
-    scored = k.join(s, [F.col(f"k.{c}").eqNullSafe(F.col(f"s.{c}")) for c in group]).select(
-        "k.*", "s.group_sales", "s.group_mean", "s.group_std"
-    )
-    z = (F.col("amount").cast("double") - F.col("group_mean")) / F.col("group_std")
-    return scored.select(
-        "store_token",
-        "transaction_id",
-        "transaction_time",
-        "amount",
-        "role",
-        "weekday",
-        "group_sales",
-        F.round("group_mean", 2).alias("group_mean"),
-        F.round("group_std", 2).alias("group_std"),
-        z.alias("z_score"),
+    x = F.col("amount").cast("double")
+    sums = lambda c: F.struct(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("var")).alias(c)
+    narrow = keyed.groupBy("store_token", "role", "weekday").agg(sums("g0"))
+    store = keyed.groupBy("store_token").agg(sums("g1"))
+    whole = keyed.agg(sums("g2")).first()["g2"]
+    # a missing role is a group of its own, hence the null-safe match
+    k, g = keyed.alias("k"), narrow.alias("g")
+    at = k.join(g, reduce(lambda a, b: a & b, (F.col(f"k.{c}").eqNullSafe(F.col(f"g.{c}")) for c in ("store_token", "role", "weekday")))).select("k.*", "g.g0").join(store, "store_token")
+    at = at.withColumn("g2", F.struct(F.lit(whole.n).alias("n"), F.lit(whole["mean"]).cast("double").alias("mean"), F.lit(whole["var"]).cast("double").alias("var")))
+
+    def without(c: str) -> Column:
+        """The group's figures once this sale is left out."""
+        n, mean, var = F.col(f"{c}.n"), F.col(f"{c}.mean"), F.col(f"{c}.var")
+        rest = n - 1
+        middle = (n * mean - x) / F.nullif(rest, F.lit(0))
+        spread = (n * var - (x - mean) * (x - middle)) / F.nullif(rest - 1, F.lit(0))
+        return F.struct(rest.alias("n"), middle.alias("mean"), F.sqrt(F.greatest(spread, F.lit(1e-4))).alias("std"))
+
+    at = at.withColumn("g", F.when(F.col("g0.n") > others, without("g0")).when(F.col("g1.n") > others, without("g1")).when(F.col("g2.n") > others, without("g2")))
+    return at.select(
+        "store_token", "transaction_id", "transaction_time", "amount", "role", "weekday", F.col("g.n").alias("group_sales"),
+        F.round("g.mean", 2).alias("group_mean"), F.round("g.std", 2).alias("group_std"), ((x - F.col("g.mean")) / F.col("g.std")).alias("z_score"),
     ).where(F.abs(F.col("z_score")) > z_limit)

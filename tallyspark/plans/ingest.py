@@ -250,15 +250,12 @@ def apply_deliveries(
     inbox: Inbox,
     commits: Sequence[tuple],
     on_error: str = SKIP_ROW,
-    compact_ratio: float | None = None,
 ) -> None:
     """Loads ``batch`` deliveries and commits them.
 
     ``batch`` has delivery_id, file_name, run_id, kind, as_of, run_ts and
     commit. ``commits`` are the marker rows of the commits named in ``batch``,
-    in commit order; the last one receives new table snapshots when the changes
-    since the last snapshot exceed ``compact_ratio`` of its rows (0 compacts
-    every time).
+    in commit order; the last one receives new snapshots of the three tables.
 
     The feed is scanned and validated once: every line is written to the line
     logs, partitioned by commit and outcome, and all later steps read those
@@ -267,8 +264,6 @@ def apply_deliveries(
     """
     if on_error not in (SKIP_ROW, REJECT_FILE):
         raise ValueError(f"on_error must be {SKIP_ROW!r} or {REJECT_FILE!r}")
-    if compact_ratio is None:
-        compact_ratio = DEFAULT_COMPACT_RATIO
     commit_ids = [c[0] for c in commits]
     last_commit = commit_ids[-1]
     attrs = ["delivery_id", "file_name", "run_id", "as_of", "run_ts", "commit"]
@@ -299,32 +294,19 @@ def apply_deliveries(
     wh.write_log(status_rows, "deliveries")
     statuses = wh.read_log("deliveries", STATUS_SCHEMA, commit_ids)
 
-    loaded_counts = (
-        statuses.where(F.col("status") == "loaded")
-        .groupBy("kind")
-        .agg(F.sum("valid_rows").alias("n"))
-        .collect()
-    )
-    n_new = int(next((r["n"] for r in loaded_counts if r["kind"] == "sales"), 0) or 0)
-
     rows = wh.commit_rows()
     base = [r for r in rows if r["snapshot"]][-1]
     pending = [r for r in rows if r["number"] > base["number"]]
-    n_since = sum(int(r["changes"] or 0) for r in pending) + n_new
-    base_rows = wh.snapshot("fact_sales", base["commit"]).count()
-    compact = n_since > compact_ratio * max(base_rows, 1)
-    if compact:
-        ids = [r["commit"] for r in pending] + commit_ids
-        for table in TABLES:
-            merged = _fold_onto(wh, table, base["commit"], ids, n_since)
-            wh.write_snapshot(merged.coalesce(1) if table == "sys_batch_log" else merged, table, last_commit)
+    ids = [r["commit"] for r in pending] + commit_ids
+    for table in TABLES:
+        merged = _fold_onto(wh, table, base["commit"], ids)
+        wh.write_snapshot(merged.coalesce(1) if table == "sys_batch_log" else merged, table, last_commit)
     wh.write_markers(
         [
             marker_row(
                 *c[:6],
-                snapshot=compact and c[0] == last_commit,
+                snapshot=c[0] == last_commit,
                 stream_batch=c[7] if len(c) > 7 else None,
-                changes=n_new if c[0] == last_commit else 0,
                 stream=c[9] if len(c) > 9 else None,
             )
             for c in commits
@@ -334,12 +316,6 @@ def apply_deliveries(
 
 TABLES = ("fact_sales", "dim_stores", "sys_batch_log")
 
-# A commit writes new snapshots only once the sale lines loaded since the last
-# snapshot exceed this share of its rows; in between, readers fold the later
-# commits' line logs onto the last snapshot (merge on read), so a daily run
-# writes its own lines, not a copy of the whole fact table.
-DEFAULT_COMPACT_RATIO = 0.2
-
 
 def _log_change_rows(statuses: DataFrame) -> DataFrame:
     seq = F.struct("run_id", "file_name", "delivery_id", F.lit(0).cast("bigint").alias("line_no"))
@@ -366,14 +342,14 @@ def table_changes(wh: Warehouse, table: str, commit_ids: Sequence[str]) -> DataF
     return _loaded_only(lines, statuses)
 
 
-def _fold_onto(wh: Warehouse, table: str, base: str, commit_ids: Sequence[str], n_changes: int | None) -> DataFrame:
+def _fold_onto(wh: Warehouse, table: str, base: str, commit_ids: Sequence[str]) -> DataFrame:
     snap = wh.snapshot(table, base)
     changes = table_changes(wh, table, commit_ids)
     if table == "fact_sales":
-        return M.upsert_facts(snap, changes, n_changes)
+        return M.upsert_facts(snap, changes)
     if table == "dim_stores":
-        return M.upsert_stores(snap, changes, None)
-    return M.upsert_log(snap, changes, None)
+        return M.upsert_stores(snap, changes)
+    return M.upsert_log(snap, changes)
 
 
 def current_table(wh: Warehouse, table: str, upto: int | None = None) -> DataFrame:
@@ -389,8 +365,7 @@ def current_table(wh: Warehouse, table: str, upto: int | None = None) -> DataFra
     later = [r for r in rows if r["number"] > base["number"]]
     if not later:
         return wh.snapshot(table, base["commit"])
-    n = sum(int(r["changes"] or 0) for r in later)
-    return _fold_onto(wh, table, base["commit"], [r["commit"] for r in later], n)
+    return _fold_onto(wh, table, base["commit"], [r["commit"] for r in later])
 
 
 def _loaded_only(lines: DataFrame, statuses: DataFrame, on_error: str | None = REJECT_FILE) -> DataFrame:
@@ -541,7 +516,3 @@ def replay_runs(
     )
     apply_deliveries(wh, batch, inbox, [marker], on_error)
     return wh
-
-
-def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {name: wh.table(name) for name in ("dim_stores", "fact_sales", "sys_batch_log")}

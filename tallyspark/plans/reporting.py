@@ -8,39 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import reports as R
 from tallyspark.plans import ingest as I
-from tallyspark.sources.report_csv import write_report
+from tallyspark.sources.report_csv import read_report, write_report
 from tallyspark.sources.tables import History, Inbox
 from tallyspark.sources.warehouse import Warehouse
 
 REPORT_NAMES = ("output_1_batches", "output_2_daily_sales", "output_3_top_stores")
 
 
-def build_reports(wh: Warehouse, as_of: dt.date) -> dict[str, DataFrame]:
-    facts = wh.table("fact_sales")
-    stores = wh.table("dim_stores")
-    log = wh.table("sys_batch_log")
-    return {
-        "output_1_batches": R.report_batch_summary(log, as_of),
-        "output_2_daily_sales": R.report_daily_sales(facts, as_of),
-        "output_3_top_stores": R.report_top_stores(facts, stores, as_of),
-    }
+def build_report(wh: Warehouse, name: str, as_of: dt.date) -> DataFrame:
+    if name == "output_1_batches":
+        return R.report_batch_summary(wh.table("sys_batch_log"), as_of)
+    if name == "output_2_daily_sales":
+        return R.report_daily_sales(wh.table("fact_sales"), as_of)
+    return R.report_top_stores(wh.table("fact_sales"), wh.table("dim_stores"), as_of)
 
 
 def write_reports(spark: SparkSession, wh: Warehouse, reports_dir: str, as_of: dt.date) -> DataFrame:
     """Writes the three reports as CSV folders; one status row per report.
 
-    A report that fails is marked 'failed' with its error and the others are
-    still written. ``rows`` is the number of data rows read back from the
-    written folder.
+    A report that cannot be built or written is marked 'failed' with its error and
+    the others are still written. ``rows`` is the number of data rows read back from
+    the written folder. Top stores has no row limit, so it may fill several files, in
+    order.
     """
     results = []
-    for name, df in build_reports(wh, as_of).items():
+    for name in REPORT_NAMES:
         try:
-            path = write_report(df, reports_dir, name)
-            rows = spark.read.option("header", "true").csv(path).count()
-            results.append((name, "written", rows, path, None))
+            df = build_report(wh, name, as_of)
+            path = write_report(df, reports_dir, name, single_file=name != "output_3_top_stores")
+            results.append((name, "written", read_report(spark, path, df.schema).count(), path, None))
         except Exception as e:  # one report's failure must not stop the others
-            results.append((name, "failed", None, None, f"{type(e).__name__}: {e}"[:500]))
+            results.append((name, "failed", None, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(
         results, "report string, status string, rows bigint, path string, error string"
     )

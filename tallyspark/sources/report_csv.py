@@ -49,11 +49,21 @@ def write_report(df: DataFrame, reports_dir: str, name: str, single_file: bool =
     return path
 
 
+def latest_report_path(spark: SparkSession, reports_dir: str, name: str) -> str:
+    """The newest complete version of report ``name``; raises if none was written."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{reports_dir.rstrip('/')}/{name}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "written=*/_SUCCESS"))
+    if not done:
+        raise FileNotFoundError(f"no report {name} in {reports_dir}")
+    return max(str(f.getPath().getParent()) for f in done)
+
+
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a report folder back with its declared schema."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**{**CSV_OPTIONS, "emptyValue": ""})
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -96,3 +96,13 @@ def test_timestamp_literals_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2025, 12, 1, 0, 0)
+
+
+def test_trailing_line_breaks_and_zero_exponents(spark):
+    # Made-up cells: each is valid but for the line break at its end.
+    for end in ("\n", "\r"):
+        row = spark.createDataFrame([("0b5a3c0e-1111-4222-8333-444455556666" + end, "2024-01-30 10:00:00" + end, "12" + end)], "u string, t string, a string")
+        got = row.select(C.normalize_uuid("u"), C.parse_timestamp("t"), C.clean_amount("a"), C.amount_status("a")).first()
+        assert tuple(got) == (None, None, None, "not_number")
+    zero = spark.createDataFrame([("0e50",), ("-0.0E99",), ("10e50",)], "a string").select(C.clean_amount("a").cast("string"), C.amount_status("a")).collect()
+    assert [tuple(r) for r in zero] == [("0.00", "ok"), ("0.00", "ok"), (None, "overflow")]

@@ -51,3 +51,36 @@ def test_folder_inbox_loads(spark, work):
     assert stores == {(X.st(1), "G1", 'Alpha, "Centro"'), (X.st(2), "G2", "  Beta  ")}
     facts = {(r.transaction_id, str(r.amount), r.receipt_token) for r in wh.table("fact_sales").collect()}
     assert facts == {(X.tx(2), "12.30", "r2"), (X.tx(3), "-5.00", None)}
+
+
+HEADER = "store_token,transaction_id,receipt_token,transaction_time,amount,user_role\n"
+
+
+def _deliver(inbox_dir, name, text):
+    os.makedirs(inbox_dir, exist_ok=True)
+    with open(os.path.join(inbox_dir, name), "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_second_day_corrects_the_first(spark, work):
+    # Made-up deliveries: the correction's file name sorts before the first day's.
+    from tallyspark.__main__ import folder_inbox
+
+    inbox_dir, wh_dir = os.path.join(work, "inbox"), os.path.join(work, "wh")
+    line = f"{X.st(1)},{X.tx(1)},{{}},2024-01-30 10:00:00,{{}},Cashier\n"
+    for day, (name, receipt, amount) in enumerate([("sales_20240202.csv", "r1", "$10.00"), ("sales_20240201.csv", "r2", "$99.00")]):
+        _deliver(inbox_dir, name, HEADER + line.format(receipt, amount))
+        inbox = folder_inbox(spark, inbox_dir, wh_dir)
+        assert inbox.sale_feed.count() == 1  # the loaded file is not parsed again
+        I.ingest_inbox(spark, inbox, wh_dir, X.empty_history(spark), dt.date(2025, 12, 1 + day), dt.datetime(2025, 12, 1 + day))
+    (fact,) = Warehouse(spark, wh_dir).table("fact_sales").collect()
+    assert (str(fact.amount), fact.receipt_token, str(fact.loaded_at)) == ("99.00", "r1", "2025-12-01 00:00:00")
+
+
+def test_empty_inbox_and_wide_file(spark, work):
+    inbox_dir = os.path.join(work, "inbox")
+    os.makedirs(inbox_dir)
+    assert read_inbox_folder(spark, inbox_dir, 1).sale_feed.count() == 0
+    more = [f"c{i}" for i in range(70)]  # made up: seventy columns before the usual ones
+    _deliver(inbox_dir, "sales_20240131.csv", ",".join(more) + "," + HEADER + ",".join(more) + f",{X.st(1)},{X.tx(1)},r1,2024-01-30 10:00:00,$5.00,Cashier\n")
+    assert [r.amount for r in read_inbox_folder(spark, inbox_dir, 1).sale_feed.collect()] == ["$5.00"]
