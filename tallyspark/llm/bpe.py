@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyspark.llm.staging import text_rows
 from tallyspark.llm.words import slices
 
 #: How byte-level BPE vocabularies of this family cut a text into words.
@@ -30,8 +30,8 @@ _LATIN_WORD = re.compile(
 )
 _OTHER = re.compile(rf"[^\x00-\x7f{_LATIN}]")
 _NONE = np.int64(1) << 62
-_KEPT_WORDS = 400_000
-_COLUMN_CELLS = 1 << 20
+_KEPT_WORDS = 250_000
+_COLUMN_CELLS = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:
@@ -172,12 +172,12 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        for piece in slices(batches, "text", 4 << 20):
+        for piece in slices(batches, "text"):
             ids = words.encode([t or "" for t in piece.column("text").to_pylist()])
             yield pa.record_batch(
                 [piece.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(words.decode, ids), pa.string())],
                 names=["doc_id", "n_tokens", "ids", "decoded"],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded string")

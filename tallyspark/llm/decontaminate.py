@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.staging import staged
+from tallyspark.llm.staging import staged, text_rows
 from tallyspark.llm.words import ALNUM_LOWER, U64, Words, mix, slices, words_of
 
 
@@ -110,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
     without an id or without words match nothing; items with equal texts are all named.
     Rows that repeat an id are each judged by their own text. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     items = staged(
         benchmark.where("item_id is not null and text is not null").groupBy("text")
         .agg(F.min("item_id").cast("long").alias("id"), F.sort_array(F.collect_set(F.col("item_id").cast("long"))).alias("item_ids")),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
-from tallyspark.llm.staging import staged
+from tallyspark.llm.staging import staged, text_rows
 from tallyspark.llm.words import SPACED_LOWER, U64, Words, mix, slices, words_of
 
 CELLS = 1 << 21  #: counters of the n-gram frequency sketch (8 MB), whatever the corpus size
@@ -218,7 +218,7 @@ def near_duplicates(
     """
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     signed = staged(_signatures(rows, shingle_words, percent, _frequencies(rows, shingle_words)), "signatures")
 
     known = signed.where("doc_id is not null and n_shingles > 0")

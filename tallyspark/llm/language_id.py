@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.sampling import sampled
+from tallyspark.llm.staging import text_rows
 from tallyspark.llm.words import slices, text_buffer
 
 BUCKETS = 1 << 12
@@ -136,5 +137,5 @@ def identify_languages(
             sure = readable & (score >= model.least_score) if model else readable
             yield pa.record_batch([piece.column("doc_id"), pa.array(lang), pa.array(score), pa.array(sure)], names=["doc_id", "lang_pred", "score", "reliable"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, reliable boolean")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.sampling import sampled
+from tallyspark.llm.staging import text_rows
 from tallyspark.llm.words import ALNUM_LOWER, U64, mix, slices, words_of
 
 WORD_BUCKETS = 1 << 16
@@ -103,7 +104,7 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
     with null grades. Rows without an id or repeating one are graded like any other.
     Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     graded = ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     chosen = sampled(graded, "doc_id", most)
 

@@ -14,8 +14,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyspark.llm.staging import text_rows
 from tallyspark.llm.words import slices
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -131,4 +131,4 @@ def scan_secrets(docs: DataFrame, least_cost: float = 8.0, id_col: str = "doc_id
             clean = [redact(t, f) if f else t for t, f in zip(texts, found, strict=True)]
             yield pa.record_batch([piece.column("doc_id"), pa.array(secrets, pa.list_(item)), pa.array(clean, pa.string())], names=["doc_id", "secrets", "redacted"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(scan, form)
+    return text_rows(docs, id_col, text_col).mapInArrow(scan, form)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyspark.session import new_work_dir
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = 8 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -24,3 +26,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents as (doc_id, text), to be handed to Python in batches of bounded size.
+
+    Lowers the session's limit on the bytes of an Arrow batch, so that a worker holds
+    a few megabytes of text at a time.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.occurrences import Spots, decided_places, not_first, places_of, repeated
-from tallyspark.llm.staging import staged
+from tallyspark.llm.staging import staged, text_rows
 from tallyspark.llm.words import SPACED, slices, words_of
 
 RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start:int,end:int>>, kept_text string"
@@ -107,7 +107,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     document, neither earlier than the other; rows without an id are kept whole. Other
     columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     known, block = rows.where(F.col("doc_id").isNotNull()), window // 2
     # five bytes beside the bucket's bits: a chance match is sorted out by the whole windows below
     anchors = staged(decided_places(known, _probe(block), repeated(block), width=5), "anchors")

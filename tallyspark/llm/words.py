@@ -15,7 +15,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 SLICE_BYTES = 2 << 20
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 _BASE = U64(0x9E3779B97F4A7C15)
 
 
