@@ -46,6 +46,19 @@ def stores_without_sales(facts: DataFrame, stores: DataFrame) -> DataFrame:
     return stores.select("store_token", "store_group", "store_name").join(sold, "store_token", "left_anti")
 
 
+def store_sales_gaps(facts: DataFrame) -> DataFrame:
+    """Every spell of days without sales between two successive sale days of a store."""
+    days = _dated(facts).select("store_token", _day().alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("store_token").orderBy("day"))
+    length = F.datediff("next_day", "day") - 1
+    return days.withColumn("next_day", following).where(length > 0).select(
+        "store_token",
+        F.date_add("day", 1).alias("gap_start"),
+        F.date_sub("next_day", 1).alias("gap_end"),
+        length.cast("bigint").alias("days"),
+    )
+
+
 def monthly_store_sales(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Per (month, store), known or not: sales, total and refund count."""
     per = _dated(facts).groupBy(F.trunc(_day(), "month").alias("month"), "store_token").agg(

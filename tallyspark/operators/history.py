@@ -131,6 +131,31 @@ def daily_sales_by_run(versions: DataFrame, runs: DataFrame, epoch: dt.date, day
     return report.where(F.col("_pos") <= days).drop("_pos")
 
 
+def fact_changes_by_run(versions: DataFrame) -> DataFrame:
+    """What every run changed in the sales fact: one row per (run_id, fact key) with a net effect.
+
+    ``versions``: the fact key, transaction_time, amount, last_seq for every history
+    row and accepted sale line. A sale that is new to the run is an 'insert' without
+    old values; one whose amount or time differs after the run is an 'update'. Two
+    nulls are equal.
+    """
+    value = F.struct("amount", "transaction_time")
+    state = versions.groupBy(*FACT_KEY, _run_of("last_seq").alias("run_id")).agg(F.max_by(value, "last_seq").alias("new"))
+    state = state.withColumn("old", F.lag("new").over(Window.partitionBy(*FACT_KEY).orderBy("run_id")))
+    same = F.col("old.amount").eqNullSafe(F.col("new.amount")) & F.col("old.transaction_time").eqNullSafe(
+        F.col("new.transaction_time")
+    )
+    return state.where((F.col("run_id") > BEFORE_RUNS) & (F.col("old").isNull() | ~same)).select(
+        "run_id",
+        *FACT_KEY,
+        F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("old.amount").alias("old_amount"),
+        F.col("new.amount").alias("new_amount"),
+        F.col("old.transaction_time").alias("old_time"),
+        F.col("new.transaction_time").alias("new_time"),
+    )
+
+
 def pending_by_run(files: DataFrame, rejected: DataFrame, runs: DataFrame) -> DataFrame:
     """Picked deliveries waiting at each run in strict mode.
 

@@ -6,22 +6,28 @@ are learned per group with a partial aggregation and joined back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.cleaning import normalize_role
-from tallyspark.schemas import AMOUNT_TYPE
+from tallyspark.schemas import AMOUNT_TYPE, MONEY_SUM_TYPE
 
 FORECAST_DAYS = 14
 WEEK_WEIGHT = 0.85  #: what a week counts for next to the week after it
+STEADY_WEEK_WEIGHT = 0.98  #: the same where sales are too noisy to follow recent weeks closely
 ANOMALY_Z = 3.0
 ANOMALY_OTHERS = 10  #: other sales that a group needs to judge a sale
 
 
-def daily_sales_forecast(facts: DataFrame, horizon_days: int = FORECAST_DAYS, week_weight: float = WEEK_WEIGHT) -> DataFrame:
-    """Forecast every store's daily sales for the ``horizon_days`` after the last sale day of all stores.
+def daily_sales_forecast(
+    facts: DataFrame, horizon_days: int = FORECAST_DAYS, week_weight: float = WEEK_WEIGHT, today: dt.date | None = None
+) -> DataFrame:
+    """Forecast every store's daily sales for the ``horizon_days`` after ``today``.
+
+    ``today`` is the last day that ``facts`` cover: by default, the last sale day of all stores.
 
     A store's forecast for a weekday is the mean of its totals on all such days since
     its first sale, later weeks counting more. Days without sales count as zero, so a
@@ -33,7 +39,7 @@ def daily_sales_forecast(facts: DataFrame, horizon_days: int = FORECAST_DAYS, we
         .groupBy("store_token", F.to_date("transaction_time").alias("day"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total"))
     )
-    today = daily.agg(F.max("day").alias("today")).first()["today"]
+    today = today or daily.agg(F.max("day").alias("today")).first()["today"]
     if today is None:
         return daily.select("store_token", F.col("day").alias("forecast_date"), F.col("total").cast(AMOUNT_TYPE).alias("forecast_amount"), F.lit(0).cast("bigint").alias("basis_days"))
     ago = F.datediff(F.lit(today), "day")
@@ -50,6 +56,27 @@ def daily_sales_forecast(facts: DataFrame, horizon_days: int = FORECAST_DAYS, we
     return seen.select("store_token", "forecast_date", mean.cast(AMOUNT_TYPE).alias("forecast_amount"), F.col("basis_days").cast("bigint").alias("basis_days"))
 
 
+def forecast_backtest(
+    facts: DataFrame, first_day: dt.date, days: int = FORECAST_DAYS, week_weight: float = STEADY_WEEK_WEIGHT
+) -> DataFrame:
+    """Forecasts for ``days`` past days from ``first_day``, beside the real sales.
+
+    Learns only from sales before ``first_day``, and covers every store that has one.
+    Sales without a time or an amount are left out.
+    """
+    day = F.to_date("transaction_time")
+    whole = facts.where(F.col("transaction_time").isNotNull() & F.col("amount").isNotNull())
+    forecast = daily_sales_forecast(whole.where(day < F.lit(first_day)), days, week_weight, first_day - dt.timedelta(days=1))
+    actual = (
+        whole.where(day.between(F.lit(first_day), F.lit(first_day + dt.timedelta(days=days - 1))))
+        .groupBy(day.alias("t_date"), "store_token").agg(F.sum("amount").alias("actual"))
+    )
+    return forecast.withColumnRenamed("forecast_date", "t_date").join(actual, ["t_date", "store_token"], "left").select(
+        "t_date", "store_token", F.coalesce("actual", F.lit(0)).cast(MONEY_SUM_TYPE).alias("actual"),
+        F.col("forecast_amount").cast("double").alias("forecast"),
+    )
+
+
 def amount_anomaly_flags(facts: DataFrame, z_limit: float = ANOMALY_Z, others: int = ANOMALY_OTHERS) -> DataFrame:
     """Facts whose amount is unusual for their store, role and weekday.
 

@@ -134,6 +134,13 @@ def store_day_totals(facts: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def store_day_totals_all_stores(facts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Total per (day, store) for every store with sales; an unknown store has a null name."""
+    return store_day_sums(facts).join(stores.select("store_token", "store_name"), "store_token", "left").select(
+        "t_date", "store_token", "store_name", "total"
+    )
+
+
 def dense_rank_by_day(totals: DataFrame) -> DataFrame:
     """Dense rank of stores within each day, highest total first (a null total first)."""
     w = Window.partitionBy("t_date").orderBy(F.desc_nulls_first("total"))

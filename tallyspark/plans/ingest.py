@@ -409,22 +409,20 @@ def quarantine(wh: Warehouse) -> DataFrame:
 def ingest_inbox(
     spark: SparkSession,
     inbox: Inbox,
-    warehouse: str,
+    warehouse: str | Warehouse,
     history: History | None,
     as_of: dt.date,
     run_ts: dt.datetime,
     on_error: str = SKIP_ROW,
     run_id: int | None = None,
-    max_deliveries: int | None = None,
 ) -> DataFrame:
     """One ingestion run; returns the outcome of every listed delivery.
 
     ``history`` seeds an empty warehouse. ``run_id`` limits the run to
-    deliveries listed up to that run (all when None). ``max_deliveries`` caps
-    how many pending deliveries this call commits, taken in arrival order
-    (run_id, delivery_id); the rest stay pending for the next call.
+    deliveries listed up to that run (all when None). ``warehouse`` is its folder,
+    or an open :class:`Warehouse`.
     """
-    wh = Warehouse(spark, warehouse)
+    wh = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
     rows = wh.commit_rows()
     if not rows:
         if history is None:
@@ -432,8 +430,6 @@ def ingest_inbox(
         bootstrap(wh, history)
         rows = wh.commit_rows()
     pending = pending_deliveries(wh, inbox.files, run_id)
-    if max_deliveries is not None:
-        pending = pending.orderBy("run_id", "delivery_id").limit(max_deliveries)
     if not pending.isEmpty():
         number = rows[-1]["number"] + 1
         commit = new_commit_id(number)

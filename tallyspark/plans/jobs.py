@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from tallyspark.sources.warehouse import Warehouse
 
 AS_OF = dt.date(2025, 12, 1)
 RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0)
+BACKTEST_FROM = dt.date(2024, 12, 18)
 
 _loaded: dict[tuple, str] = {}
 _lock = threading.Lock()
@@ -282,6 +285,11 @@ def store_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.store_day_totals(_facts(spark, tables_dir), _stores(spark, tables_dir))
 
 
+def store_day_totals_all_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per day and store, stores missing from the dimension included."""
+    return R.store_day_totals_all_stores(_facts(spark, tables_dir), _stores(spark, tables_dir))
+
+
 def store_daily_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores of each day ranked by total, ties sharing a rank, no gaps."""
     return R.store_daily_dense_rank(_facts(spark, tables_dir), _stores(spark, tables_dir))
@@ -389,6 +397,16 @@ def store_sales_7day_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.store_sales_7day_rolling(_facts(spark, tables_dir))
 
 
+def store_sales_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells without sales between a store's sale days, to spot missing deliveries."""
+    return A.store_sales_gaps(_facts(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for two past weeks, learned from the days before them, beside the real sales."""
+    return ML.forecast_backtest(_facts(spark, tables_dir), BACKTEST_FROM)
+
+
 def store_first_last_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store in the facts: first and last sale, volume, and whether it is known."""
     return A.store_first_last_sale(_facts(spark, tables_dir), _stores(spark, tables_dir))
@@ -497,6 +515,15 @@ def store_dimension_as_of_run(spark: SparkSession, tables_dir: str) -> DataFrame
     return H.store_dimension_by_run(_store_versions(wh), _runs(spark, tables_dir))
 
 
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every daily run changed in the sales fact, written as one change set per run and read back."""
+    changes = H.fact_changes_by_run(_fact_versions(replayed_warehouse(spark, tables_dir)))
+    path = new_work_dir(spark, "changes")
+    # a range split keeps few runs per task, and a large run on several tasks
+    changes.repartitionByRange("run_id", "store_token", "transaction_id").write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(changes.columns)
+
+
 def reports_after_each_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily sales report as it stood after each daily run."""
     wh = replayed_warehouse(spark, tables_dir)
@@ -513,18 +540,33 @@ def pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.pending_by_run(picked, rejected, _runs(spark, tables_dir))
 
 
+class _Stopped(Exception):
+    """Ends a run part way."""
+
+
+class _StoppingWarehouse(Warehouse):
+    """A warehouse whose run ends once its sale lines are written, before anything else is."""
+
+    def write_log(self, df: DataFrame, name: str, partition_by: Sequence[str] = ("commit",)) -> None:
+        super().write_log(df, name, partition_by)
+        if name == "sale_lines":
+            raise _Stopped
+
+
 def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest stopped after part of the inbox, then restarted: the final sales fact.
+    """Ingest stopped after writing part of its results, then restarted: the final sales fact.
 
-    The first call commits only the first half of the pending deliveries (as a
-    run stopped part way would); the restart loads the rest; a third call finds
-    nothing new and changes nothing.
+    The first half of the daily runs is loaded and committed. The next call is stopped
+    with its sale lines written and its store lines and statuses not; the restart loads
+    all that is not committed, and a last call finds nothing new and changes nothing.
     """
     inbox = read_inbox(spark, tables_dir)
     history = read_history(spark, tables_dir)
     root = new_work_dir(spark, "warehouse")
-    picked = inbox.files.where(C.is_picked("file_name")).count()
-    I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS, max_deliveries=max(1, picked // 2))
+    middle = inbox.files.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS, run_id=middle)
+    with suppress(_Stopped):
+        I.ingest_inbox(spark, inbox, _StoppingWarehouse(spark, root), history, AS_OF, RUN_TS)
     I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS)
     I.ingest_inbox(spark, inbox, root, history, AS_OF, RUN_TS)
     return Warehouse(spark, root).table("fact_sales")

@@ -362,6 +362,20 @@ SELECT CAST(date_trunc('month', transaction_time) AS DATE) AS month, f.store_tok
 FROM facts f LEFT JOIN stores s USING (store_token)
 WHERE transaction_time IS NOT NULL GROUP BY ALL"""
 
+STORE_DAY_TOTALS_ALL_STORES_SQL = WAREHOUSE + """
+SELECT CAST(f.transaction_time AS DATE) AS t_date, f.store_token, any_value(s.store_name) AS store_name,
+  CAST(sum(f.amount) AS DECIMAL(22,2)) AS total
+FROM facts f LEFT JOIN stores s USING (store_token) WHERE f.transaction_time IS NOT NULL GROUP BY 1, 2"""
+
+STORE_SALES_GAPS_SQL = WAREHOUSE + """
+, days AS (SELECT DISTINCT store_token, CAST(transaction_time AS DATE) AS d FROM facts WHERE transaction_time IS NOT NULL),
+spans AS (SELECT store_token, min(d) AS a, max(d) AS b FROM days GROUP BY 1),
+silent AS (
+  SELECT store_token, CAST(u.d AS DATE) AS d FROM spans, unnest(generate_series(a, b, INTERVAL 1 DAY)) AS u(d)
+  EXCEPT SELECT store_token, d FROM days),
+spells AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY store_token ORDER BY d) AS INTEGER) AS spell FROM silent)
+SELECT store_token, min(d) AS gap_start, max(d) AS gap_end, count(*)::BIGINT AS days FROM spells GROUP BY store_token, spell"""
+
 STORE_GROUP_DAILY_SALES_SQL = WAREHOUSE + """
 SELECT CAST(f.transaction_time AS DATE) AS t_date, s.store_group, count(DISTINCT f.store_token)::BIGINT AS stores,
   count(*)::BIGINT AS sales, CAST(sum(f.amount) AS DECIMAL(22,2)) AS total_amount
@@ -510,6 +524,21 @@ ranked AS (
 SELECT f.r AS run_id, f.store_token, f.store_group, l.store_name, l.updated_at
 FROM ranked f JOIN ranked l USING (r, store_token) WHERE f.rn_first = 1 AND l.rn_last = 1"""
 
+FACT_CHANGE_FEED_SQL = _REPLAY + """
+, after_run AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN src = 0 THEN -1 ELSE run_id END AS r,
+      row_number() OVER (PARTITION BY store_token, transaction_id, CASE WHEN src = 0 THEN -1 ELSE run_id END
+                         ORDER BY file_name DESC, delivery_id DESC, line_no DESC) AS rn
+    FROM fact_versions) WHERE rn = 1)
+SELECT n.r::BIGINT AS run_id, n.store_token, n.transaction_id,
+  CASE WHEN o.store_token IS NULL THEN 'insert' ELSE 'update' END AS change,
+  o.amount AS old_amount, n.amount AS new_amount, o.transaction_time AS old_time, n.transaction_time AS new_time
+FROM after_run n ASOF LEFT JOIN after_run o
+  ON n.store_token = o.store_token AND n.transaction_id = o.transaction_id AND n.r > o.r
+WHERE n.r >= 0 AND (o.store_token IS NULL OR n.amount IS DISTINCT FROM o.amount
+  OR n.transaction_time IS DISTINCT FROM o.transaction_time)"""
+
 REPORTS_AFTER_EACH_RUN_SQL = _REPLAY + """
 , seen AS (
   SELECT r, v.* FROM runs JOIN fact_versions v ON v.src = 0 OR v.run_id <= r),
@@ -614,6 +643,9 @@ ORACLE: dict[str, str] = {
     "store_day_totals": STORE_DAY_TOTALS_SQL,
     "unknown_store_sales": UNKNOWN_STORE_SALES_SQL,
     "stores_without_sales": STORES_WITHOUT_SALES_SQL,
+    "store_day_totals_all_stores": STORE_DAY_TOTALS_ALL_STORES_SQL,
+    "store_sales_gaps": STORE_SALES_GAPS_SQL,
+    "fact_change_feed": FACT_CHANGE_FEED_SQL,
     "monthly_store_sales": MONTHLY_STORE_SALES_SQL,
     "store_group_daily_sales": STORE_GROUP_DAILY_SALES_SQL,
     "role_daily_sales": ROLE_DAILY_SALES_SQL,

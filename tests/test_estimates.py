@@ -106,3 +106,19 @@ def test_anomaly_flags_brute_force(spark):
     amounts = pd.Series([r[3] for r in rows])
     z = (amounts - amounts.mean()) / amounts.std()
     assert flagged == [rows[i][1] for i in range(len(rows)) if abs(z[i]) > 3]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_backtest_is_about_as_good_as_the_long_run_mean(spark, data_dir, scale):
+    facts = jobs.loaded_warehouse(spark, f"{data_dir}/{scale}").table("fact_sales").toPandas().dropna(subset=["transaction_time", "amount"])
+    got = jobs.forecast_backtest(spark, f"{data_dir}/{scale}").toPandas()
+    facts["day"] = facts.transaction_time.dt.normalize()
+    first = pd.Timestamp(jobs.BACKTEST_FROM)
+    past = facts[facts.day < first].groupby("store_token").agg(total=("amount", "sum"), since=("day", "min"))
+    mean = past.total.astype(float) / (first - past.since).dt.days
+    assert len(got) == 14 * len(past) and set(got.store_token) == set(past.index)
+    real = facts.groupby(["day", "store_token"]).amount.sum()
+    want = [float(real.get((pd.Timestamp(d), s), 0)) for d, s in zip(got.t_date, got.store_token, strict=True)]
+    assert got.actual.astype(float).tolist() == pytest.approx(want)
+    error = lambda forecast: ((forecast - got.actual.astype(float)) ** 2).mean()
+    assert error(got.forecast) <= 1.05 * error(got.store_token.map(mean))

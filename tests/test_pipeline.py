@@ -104,7 +104,7 @@ def test_restart_after_stop_before_commit(spark, work, monkeypatch):
 
 def test_partial_then_rest(spark, work):
     inbox = X.three_runs(spark)
-    I.ingest_inbox(spark, inbox, work, X.empty_history(spark), AS_OF, RUN_TS, max_deliveries=2)
+    I.ingest_inbox(spark, inbox, work, X.empty_history(spark), AS_OF, RUN_TS, run_id=1)
     I.ingest_inbox(spark, inbox, work, X.empty_history(spark), AS_OF, RUN_TS)
     check_expected(W.Warehouse(spark, work))
 
