@@ -21,9 +21,12 @@ from tallyspark.llm.words import slices
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
-#: A label, an optional verb or sign, and the value up to white space or a quote.
+#: A label, an optional verb or sign, and the value up to white space or a quote. The label
+#: may be a part of a longer name: AWS_SECRET_ACCESS_KEY, db-password.old, dbPassword.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|login|bearer|(?:api|access|private|secret)[_\x20-]?key)["']?"""
+    r"""(?:(?<![A-Z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"""
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|login|bearer|(?:api|access|private|secret)[_\x20-]?key)"""
+    r"""(?:[_.-][A-Z0-9]{1,20}|(?-i:[A-Z][a-z0-9]{1,20})){0,4}["']?"""
     r"""(?:\x20+(?:is|was)\x20+|\x20*(?::=|=>|[:=])\x20*|\x20+(?=[^\s"']*\d))["']?([^\s"'<>]{6,})""",
     re.I | re.A,
 )
@@ -94,7 +97,7 @@ def find_secrets(text: str, least_cost: float) -> list[tuple[int, int, int]]:
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)")
             start, end = m.start(1), m.start(1) + len(value)
-            if len(value) < 6 or value.isalpha() or any(a < end and start < b for a, _, b in known):
+            if len(value) < 6 or value.isalpha() or any(a <= start and end <= b for a, _, b in known):
                 continue
             if guess_cost(value) >= least_cost:
                 found.append((start, 3, end))
@@ -107,7 +110,7 @@ def scan_secrets(docs: DataFrame, least_cost: float = 8.0, id_col: str = "doc_id
     ``secrets`` come in order of start, then kind: ``assign`` (a labelled value of 8
     characters or more, label included), ``access`` (cloud access key ids), ``hex`` (32
     digits or more) and ``guess`` (a value in a credential context that takes
-    10**``least_cost`` guesses or more and that none of the others covers). Positions count characters, end exclusive.
+    10**``least_cost`` guesses or more and that none of the others covers whole). Positions count characters, end exclusive.
     ``redacted`` is the text with every secret replaced by its kind in brackets. A null
     text has no secrets and stays null; rows without an id or repeating one are scanned
     like any other. Other columns are ignored.
