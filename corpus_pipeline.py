@@ -2,7 +2,8 @@
 
 Each stage is ``(name, function)``; the function takes the session, the documents that
 the stage before it kept, and the folder of input tables. Every stage but the last
-returns documents with their columns unchanged.
+returns documents with their columns unchanged. Stages judge rows, not ids: an id may be
+null or occur twice, with the same text or another.
 """
 
 from __future__ import annotations
@@ -20,29 +21,54 @@ from tallyspark.llm.staging import staged
 from tallyspark.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with ``row_key``, a number of each row's own, and (doc_id, text) with it as id.
+
+    Written once, because a second reading may number the rows in another way.
+    """
+    docs = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+    return docs, docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The numbered documents but those whose number is a doc_id of ``dropped``."""
+    gone = staged(dropped.select(F.col("doc_id").alias("row_key")), name)
+    return docs.join(gone, "row_key", "left_anti").drop("row_key")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model finds more likely toxic or poor than good."""
-    graded = grade_documents(docs, rated_labels(spark, tables_dir), least_grade=2)
-    return docs.join(staged(graded.where("not selected").select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    numbered, texts = _numbered(docs)
+    graded = grade_documents(texts, rated_labels(spark, tables_dir), least_grade=2, examples=numbered)
+    return _without(numbered, graded.where("not selected"), "rejected")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    return docs.join(staged(groups.where("component_id < doc_id").select("doc_id"), "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, one without an id only if none has one.
+
+    Texts without words are in no group and stay.
+    """
+    numbered, texts = _numbered(docs)
+    groups = staged(near_duplicates(texts, shingle_words=5, percent=80).select("doc_id", "component_id"), "groups")
+    order = F.struct(F.col("id").isNull(), "id", "hash", "doc_id")  # the hash decides between texts of one id
+    ids = numbered.select(F.col("row_key").alias("doc_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    first = groups.join(ids, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
+    return _without(numbered, groups.join(first.select("doc_id"), "doc_id", "left_anti"), "copies")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(staged(leaks.select("doc_id"), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    numbered, texts = _numbered(docs)
+    leaks = find_leaks(texts, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0")
+    return _without(numbered, leaks, "leaks")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret in the texts by its kind; the character count follows."""
-    found = staged(scan_secrets(docs).where(F.size("secrets") > 0).select("doc_id", "redacted"), "redacted")
+    numbered, texts = _numbered(docs)
+    found = staged(scan_secrets(texts).where(F.size("secrets") > 0).select(F.col("doc_id").alias("row_key"), "redacted"), "redacted")
     text = F.coalesce("redacted", "text")
-    at = docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
+    at = numbered.join(found, "row_key", "left")
     return at.withColumn("n_chars", F.when(F.col("redacted").isNull(), F.col("n_chars")).otherwise(F.char_length(text))).withColumn("text", text).select(docs.columns)
 
 

@@ -93,7 +93,7 @@ def train_grade_model(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndar
     return GradeModel(weights, thresholds)
 
 
-def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, least_grade: int = 1, least_chance: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, least_grade: int = 1, least_chance: float = 0.5, id_col: str = "doc_id", text_col: str = "text", examples: DataFrame | None = None) -> DataFrame:
     """The expected grade of every document: doc_id, expected_grade, tails, selected.
 
     Learns from at most ``most`` documents with a grade (0, 1, ...) in ``ratings``
@@ -102,7 +102,8 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
     if that of ``least_grade`` (or of the best known one) is at least ``least_chance``. A null or empty text has no
     features and is graded by the thresholds alone. Without any rating all are selected,
     with null grades. Rows without an id or repeating one are graded like any other.
-    Other columns are ignored.
+    The rated texts are looked up in ``examples`` (columns as in ``docs``) if given, else
+    in ``docs``. Other columns are ignored.
     """
     rows = text_rows(docs, id_col, text_col)
     graded = ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
@@ -119,7 +120,7 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
                 names=["doc_id", "grade", "features", "vals"],
             )
 
-    known = rows.where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most ``most`` ratings
+    known = (rows if examples is None else text_rows(examples, id_col, text_col)).where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most ``most`` ratings
     learned = known.mapInArrow(count, "doc_id long, grade int, features binary, vals binary").toPandas().sort_values(["doc_id", "grade"])
     model = None
     if len(learned) and learned.grade.max() > 0:
