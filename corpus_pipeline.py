@@ -57,9 +57,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item."""
+    """Drop documents that share ten words in a row with a benchmark item.
+
+    Items of fewer words, such as "yes", drop nothing: clean documents hold them too.
+    """
     numbered, texts = _numbered(docs)
-    leaks = find_leaks(texts, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0")
+    leaks = find_leaks(texts, read_table(spark, tables_dir, "benchmark"), short_items=False).where("n_hit > 0")
     return _without(numbered, leaks, "leaks")
 
 

@@ -99,11 +99,12 @@ def _extend(window: int):
     return extend
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text", short_items: bool = True) -> DataFrame:
     """Benchmark words in every document: doc_id, n_words, n_hit, items, spans.
 
     A word is hit if it lies in a run of ``window`` words that also occurs in an item of
-    ``benchmark`` (item_id, text); an item with fewer words counts as one run. ``items``
+    ``benchmark`` (item_id, text); an item with fewer words counts as one run, or
+    matches nothing without ``short_items``. ``items``
     are the ids of items with such runs, ``spans`` the hit word ranges (end exclusive).
     Words are runs of digits, letters and non-ASCII characters, A-Z read as a-z. A null
     or empty text has no words and no hits; so has a document without an id. Items
@@ -122,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
             count = np.diff(words_of(piece.column("text"), ALNUM_LOWER).first)
             yield pa.record_batch([pa.array(np.unique(np.minimum(count[count > 0], window)), pa.int64())], names=["n"])
 
-    short = {r.n for r in items.select("text").mapInArrow(lengths, "n long").distinct().collect()}  # at most ``window`` numbers
+    short = {r.n for r in items.select("text").mapInArrow(lengths, "n long").distinct().collect()} if short_items else set()  # at most ``window`` numbers
     windows = sorted(short | {window})
     form = "print long, id long, place int"
     theirs = staged(items.select("id", "text").mapInArrow(_printed(windows, True), form).select("print", F.col("id").alias("item")).distinct(), "prints")
