@@ -224,9 +224,9 @@ def near_duplicates(
     known = signed.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
     equal = known.groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = staged(known.select("doc_id", *same).join(equal, same).where("doc_id <> first_id").select("doc_id", "first_id").distinct(), "copies")
+    copies = staged(known.select("doc_id", *same).join(equal, same).where("doc_id <> first_id").distinct(), "copies")
     spread = (
-        known.join(copies, "doc_id", "left_anti")
+        known.join(copies, ["doc_id", *same], "left_anti")  # another row of the id may have another text
         .select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.explode(F.arrays_zip("keys", "places")).alias("s"))
         .select(F.col("s.keys").alias("key"), F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.when(F.col("s.places") < 0, -1 - F.col("s.places")).otherwise(F.col("s.places")).alias("b_place"), (F.col("s.places") < 0).alias("b_pair"))
     )
@@ -243,8 +243,9 @@ def near_duplicates(
     mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     apart = staged(apart.join(mixed, "key", "left_semi"), "apart")
     # pair signatures of two documents pass or fail the position test together, so two of them are enough
-    lowest = apart.where("b_pair").groupBy("b").agg(F.slice(F.sort_array(F.collect_set("key")), 1, 8).alias("b_low"))
-    apart = apart.join(lowest, "b", "left")
+    text = ["b", "b_n", "b_place"]  # the place of all pairs of a text is the same
+    lowest = apart.where("b_pair").groupBy(text).agg(F.slice(F.sort_array(F.collect_set("key")), 1, 8).alias("b_low"))
+    apart = apart.join(lowest, text, "left")
     other = apart.toDF(*(c.replace("b", "a", 1) if c.startswith("b") else "other" if c == "component" else c for c in apart.columns))
     earlier = F.size(F.filter(F.array_intersect("a_low", "b_low"), lambda k: k < F.col("key")))
     told = F.col("b_pair") & F.col("a_pair") & (earlier >= 2)
@@ -252,7 +253,7 @@ def near_duplicates(
     rest = staged(rest.join(compared, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(_linked(rest, rows, shingle_words, percent))
 
-    groups = components(links.unionByName(copies.toDF("a", "b")))
+    groups = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
     return (
         signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
