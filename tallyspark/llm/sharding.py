@@ -1,8 +1,8 @@
 """Put documents into shards of equal count, equal texts together where they fit.
 
-Documents with the same text are linked. They start at a shard by chance and, round
-by round, move to the shard where most of their group is, as far as its quota allows.
-Documents without links then fill each shard up to exactly its share.
+Documents with the same text form a group. Large groups are placed one by one, the largest
+first, small ones in a row over the room that is left. Groups that fit no shard whole and
+documents of their own then fill each shard up to exactly its share.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.staging import staged
 
 _PARTS = 1024
+LISTED = 50_000  #: about how many groups are placed one by one, whatever the corpus size
 
 
 def _numbered(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -29,23 +30,36 @@ def _numbered(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     )  # starts has at most shards * parts rows
 
 
-def _shares(flow: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """The largest share of wished moves into each shard that leaves none over its room.
+def _place(sizes: list[int], quota: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """A shard for each group, given largest first, and the room left; -1 where no shard has room for it whole.
 
-    ``flow[s, t]``: documents at s that wish to be at t; ``room``: free places now.
+    Groups go where most room is, or, if that leaves one out, to the fullest shard that can take them.
     """
-    share, wished = np.ones(len(room)), flow.sum(axis=0)
-    for _ in range(200):
-        allowed = np.maximum(0, room + flow @ share)
-        share = np.minimum(share, np.divide(allowed, wished, out=np.ones(len(room)), where=wished > 0))
-    return share
+    found = []
+    for tight in (False, True):
+        room, at = quota.copy(), []
+        for n in sizes:
+            s = int(np.argmin(np.where(room >= n, room, quota.max() + 1)) if tight else np.argmax(room))
+            at.append(s if room[s] >= n else -1)
+            room[s] -= n * (room[s] >= n)
+        found.append((at, room))
+        if -1 not in [s for s, n in zip(at, sizes, strict=True) if n <= quota.max()]:
+            break
+    return min(found, key=lambda x: x[1].sum())
 
 
 def _pick(values: np.ndarray, index: str) -> Column:
     return F.element_at(F.array(*(F.lit(x.item()) for x in values)), F.col(index) + 1)
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _part_of(index: str, ends: np.ndarray) -> Column:
+    shard = F.lit(0)
+    for end in ends[:-1]:
+        shard = shard + (F.col(index) >= int(end)).cast("int")
+    return shard
+
+
+def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The shard of every document: doc_id, size, text_crc32, shard, slot.
 
     Shard counts differ by one at most, and slots count from 0 in each shard without
@@ -62,37 +76,35 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 4, id_col:
     )
     total = rows.count()
     quota = np.array([total // shards + (s < total % shards) for s in range(shards)])
-    groups = rows.where("group is not null").groupBy("group").count().where("count > 1").select("group")
-    linked = rows.join(groups, "group", "left_semi").withColumn("shard", F.pmod(F.xxhash64("doc_id", "size"), F.lit(shards)).cast("int"))
-    linked, away = staged(linked, "linked"), total + 1
-    for turn in range(rounds):
-        here = linked.groupBy("group", "shard").count()
-        best = F.max_by("shard", F.struct("count", F.xxhash64("group", "shard")))
-        aim = linked.join(here.groupBy("group").agg(best.alias("aim")), "group")
-        flow, load = np.zeros((shards, shards)), np.zeros(shards)
-        for s, t, n in aim.groupBy("shard", "aim").count().collect():  # at most shards * shards rows
-            load[s] += n
-            flow[s, t] += n * (s != t)
-        if not flow.any() or flow.sum() >= away:
-            break
-        away = flow.sum()
-        chance = F.pmod(F.xxhash64("doc_id", "size", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
-        moved = F.when(chance < _pick(_shares(flow, quota - load), "aim"), F.col("aim")).otherwise(F.col("shard"))
-        linked = staged(aim.withColumn("shard", moved).drop("aim"), "linked")
+    groups = staged(rows.where("group is not null").groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "groups")
+    large = max(2, total // LISTED)
+    listed = sorted(groups.where(F.col("n") >= large).collect(), key=lambda r: (-r.n, r.group))  # at most LISTED rows, or twice that
+    at, room = _place([r.n for r in listed], quota)
+    known = docs.sparkSession.createDataFrame([(r.group, s) for r, s in zip(listed, at, strict=True)], "group long, shard int")
+    # small groups lie in a row, cut into shards where a group begins; the last one may reach over by large - 1
+    small = groups.where(F.col("n") < large).withColumn("part", F.pmod(F.xxhash64("group"), F.lit(_PARTS)).cast("int"))
+    sums = dict(small.groupBy("part").agg(F.sum("n")).collect())  # at most _PARTS rows
+    begin = np.cumsum([0, *(sums.get(p, 0) for p in range(_PARTS))])
+    wide = np.maximum(0, room - large + 1)
+    wide = wide if wide.sum() >= begin[-1] else room
+    ends = np.ceil(np.cumsum(wide) * (begin[-1] / max(1, wide.sum()))).astype(np.int64)
+    before = Window.partitionBy("part").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    start = _pick(begin[:-1], "part") + F.coalesce(F.sum("n").over(before), F.lit(0))
+    small = small.withColumn("start", start).select("group", _part_of("start", ends).alias("shard"))
+    linked = rows.join(F.broadcast(known), "group", "left")
+    free = linked.where("shard is null").drop("shard").join(small, "group", "left")
+    linked = staged(linked.where("shard is not null").unionByName(free), "linked")
 
     order = ["doc_id", "text_crc32", "size"]
-    placed = _numbered(linked, "shard", order).withColumn("stays", F.col("rank") < _pick(quota, "shard"))
+    placed = _numbered(linked.where("shard >= 0"), "shard", order).withColumn("stays", F.col("rank") < _pick(quota, "shard"))
     placed = staged(placed, "placed")
     stay = np.zeros(shards, np.int64)
     for s, n in placed.where("stays").groupBy("shard").count().collect():
         stay[s] = n
     ends = np.cumsum(quota - stay)
     columns = ["doc_id", "size", "text_crc32"]
-    rest = rows.join(groups, "group", "left_anti").select(*columns).unionByName(placed.where("not stays").select(*columns))
+    rest = linked.where("shard is null or shard < 0").select(*columns).unionByName(placed.where("not stays").select(*columns))
     rest = _numbered(rest.withColumn("all", F.lit(0)), "all", order)
-    shard = F.lit(0)
-    for end in ends[:-1]:
-        shard = shard + (F.col("rank") >= int(end)).cast("int")
-    rest = rest.withColumn("shard", shard).withColumn("slot", F.col("rank") - _pick(ends - quota, "shard"))
+    rest = rest.withColumn("shard", _part_of("rank", ends)).withColumn("slot", F.col("rank") - _pick(ends - quota, "shard"))
     columns += ["shard", "slot"]
     return placed.where("stays").withColumnRenamed("rank", "slot").select(*columns).unionByName(rest.select(*columns))
