@@ -13,11 +13,14 @@ from tallyspark.llm.bpe import encode_documents
 from tallyspark.llm.decontaminate import find_leaks
 from tallyspark.llm.jaccard_join import near_duplicates
 from tallyspark.llm.language_id import identify_languages
+from tallyspark.llm.mixing import mix_sources
+from tallyspark.llm.phrases import mine_phrases
 from tallyspark.llm.quality_classifier import grade_documents
 from tallyspark.llm.quality_rules import quality_rules
 from tallyspark.llm.secret_scan import scan_secrets
 from tallyspark.llm.sharding import shard_documents
 from tallyspark.llm.substring_dedup import remove_repeats
+from tallyspark.llm.whitening import whiten
 from tallyspark.sources.tables import read_table
 
 
@@ -87,3 +90,18 @@ def rated_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its expected quality grade and whether it is more likely good than not."""
     return grade_documents(read_table(spark, tables_dir, "documents"), rated_labels(spark, tables_dir), least_grade=2)
+
+
+def mine_corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all different ones, scaled to unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words to take of each document so that sources reach shares of 1, 2 and 3 parts in turn."""
+    return mix_sources(read_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")

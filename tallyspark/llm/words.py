@@ -45,9 +45,12 @@ def _rule(breaks: list[int], lower: bool) -> WordRule:
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _MARKS = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
+CLAUSE_ENDS = [*b".,;:!?", *range(0x0A, 0x0E)]
 SPACED = _rule(_SPACES, lower=False)  #: runs of anything but ASCII white space, as written
 SPACED_LOWER = _rule(_SPACES, lower=True)  #: the same, A-Z read as a-z
 ALNUM_LOWER = _rule(_MARKS, lower=True)  #: runs of digits, letters and non-ASCII characters, A-Z read as a-z
+#: runs within a clause, A-Z read as a-z: blanks, tabs, line ends and the marks .,;:!? part them
+CLAUSE_LOWER = _rule([0x20, 0x09, *CLAUSE_ENDS], lower=True)
 
 
 def _powers(n: int, kept: dict[str, np.ndarray] = {}) -> tuple[np.ndarray, np.ndarray]:
