@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.staging import bound_batches, staged
 from tallyspark.llm.words import CLAUSE_ENDS, CLAUSE_LOWER, Words, slices, words_of
 
-SHARD_WORDS = 1 << 21  #: words that a shard holds before it is indexed
+SHARD_WORDS = 1 << 19  #: words of one language that make a shard
+OPEN_SHARDS = 8  #: as many full shards' words are gathered at a time, whatever the number of languages
 _PARTS = 64
 _MARK = np.isin(np.arange(256), CLAUSE_ENDS)
 
@@ -47,11 +48,11 @@ class Side:
             if ahead > 1:
                 key = np.unique(key, return_inverse=True)[1]
             key = key * self.base + np.roll(text, -ahead)
-        self.before = np.roll(text, 1)[np.argsort(key, kind="stable")].astype(np.int64)
+        self.before = np.roll(text, 1)[np.argsort(key, kind="stable")]
 
     @cached_property
     def _places(self) -> np.ndarray:
-        return np.sort(self.before * len(self.before) + np.arange(len(self.before)))
+        return np.sort(self.before.astype(np.int64) * len(self.before) + np.arange(len(self.before)))
 
     def step(self, word: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Where the range of each phrase that begins at ``start`` starts once ``word`` is put before it."""
@@ -135,7 +136,7 @@ class _Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gathers the words of each language until a shard is full; holds one shard's words and a slice of texts."""
+    """Gathers the words of each language until a shard is full."""
     open_shards, number = {}, TaskContext.get().partitionId() << 32
     for batch in slices(batches, "text"):
         words = words_of(batch.column("text"), CLAUSE_LOWER)
@@ -150,8 +151,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(of_word == i)
             if len(at):
                 open_shards.setdefault(lang, _Shard()).add(words, at, begins[at])
-        while sum(s.size for s in open_shards.values()) >= SHARD_WORDS:
+        while open_shards:
             lang = max(open_shards, key=lambda x: open_shards[x].size)
+            if open_shards[lang].size < SHARD_WORDS and sum(s.size for s in open_shards.values()) < OPEN_SHARDS * SHARD_WORDS:
+                break
             yield open_shards.pop(lang).row(number, lang)
             number += 1
     for lang, shard in open_shards.items():
@@ -169,14 +172,14 @@ def _counted(longest: int):
             text = np.frombuffer(text, np.int32)
             place = known.column("place").to_numpy() + 1
             order = np.argsort(place)
-            number = np.zeros(text.max(initial=0) + 1, np.int64)
+            number = np.zeros(text.max(initial=0) + 1, np.int32)
             number[place[order]] = np.arange(1, len(order) + 1)
             ids = np.concatenate([[-1], known.column("id").to_numpy()[order]])
             for words, count in phrases_of(number[text], longest):
                 for column, word in zip(columns, [*words, *[np.zeros(len(count), np.int64)] * (longest - len(words))], strict=True):
                     column.append(ids[word])
                 counts.append(count)
-        return pa.table([*map(np.concatenate, columns), np.concatenate(counts)], [*names, "n"])
+        return pa.table([pa.chunked_array(c) for c in [*columns, counts]], [*names, "n"])
 
     return counted
 
