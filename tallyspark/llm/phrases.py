@@ -3,9 +3,10 @@
 The corpus is cut into shards of one language each. A shard indexes its text, held as word
 numbers, by an FM-index in both reading directions. A phrase is a range of the sorted text;
 the words beside that range are its extensions, with their counts. So one scan of a range
-gives all longer phrases at once, to the right and to the left in turn, up to the greatest
-length. Counts are then summed over the shards. Only words that are frequent enough in the
-whole corpus are numbered, since no frequent phrase can hold another one.
+gives all phrases of one word more at once, to the right and to the left in turn. Counts are
+summed over the shards, one length after another. Only words that are frequent in the whole
+corpus are numbered, and only phrases that are frequent in it grow, since no frequent phrase
+can hold another one.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ class Ranges:
     start: dict[str, np.ndarray]
     size: np.ndarray
 
+    def only(self, kept: np.ndarray) -> Ranges:
+        return Ranges([w[kept] for w in self.words], {side: at[kept] for side, at in self.start.items()}, self.size[kept])
+
 
 class Side:
     """One reading direction: the word before each place of the text, sorted by the ``depth`` words from there on."""
@@ -87,15 +91,29 @@ class PhraseIndex:
         return Ranges([word, *words] if to == "left" else [*words, word], start, size)
 
 
-def phrases_of(text: np.ndarray, longest: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """Words by column, and counts, of all phrases of 2 to ``longest`` words."""
-    if not len(text) or longest < 2:
-        return
-    index = PhraseIndex(text, longest - 1)
-    known = index.words()
-    for length in range(2, longest + 1):
-        known = index.extended(known, "left" if length % 2 else "right", last=length == longest)
-        yield known.words, known.size
+def _keys(words: list[np.ndarray]) -> np.ndarray:
+    """One number for each phrase. Two phrases may rarely share one; then one too many is counted, and dropped for its small total."""
+    key = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        key = (key + word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return key
+
+
+def phrases_of(text: np.ndarray, length: int, within: list[np.ndarray] | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Words by column, and counts, of all phrases of ``length`` words, two or more.
+
+    With ``within``, the words of phrases one word shorter, only those whose first and last words are both among them.
+    """
+    index = PhraseIndex(text, length - 1)
+    found = index.words()
+    allowed = None if within is None else _keys(within)
+    for size in range(2, length + 1):
+        found = index.extended(found, "left" if size % 2 else "right", last=size == length)
+        if allowed is not None and size == length - 1:
+            found = found.only(np.isin(_keys(found.words), allowed))
+    if allowed is not None:
+        found = found.only(np.isin(_keys(found.words[1:]), allowed) & np.isin(_keys(found.words[:-1]), allowed))
+    return found.words, found.size
 
 
 def _spelled(words: Words, at: np.ndarray) -> pa.Array:
@@ -162,24 +180,28 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number += 1
 
 
-def _counted(longest: int):
-    """Counts the phrases of one shard; words without a corpus-wide number part clauses."""
-    names = [f"w{i}" for i in range(longest)]
+def _counted(length: int):
+    """Counts the phrases of ``length`` words in one shard; words without a corpus-wide number part clauses.
+
+    ``known`` numbers the shard's words (``place`` and w0) and, from three words on, lists its frequent phrases one word shorter.
+    """
+    names = [f"w{i}" for i in range(length)]
 
     def counted(shard: pa.Table, known: pa.Table) -> pa.Table:
-        columns, counts = [[np.empty(0, np.int64)] for _ in names], [np.empty(0, np.int64)]
-        for text in shard.column("text").to_pylist():
+        place = known.column("place").to_numpy()
+        is_word = place >= 0
+        ids, place = known.column("w0").to_numpy()[is_word], place[is_word]
+        ids, place = ids[order := np.argsort(ids)], place[order]
+        within = [np.searchsorted(ids, known.column(name).to_numpy()[~is_word]) + 1 for name in names[:-1]] if length > 2 else None
+        found = []
+        for text in shard.column("text").to_pylist() if len(ids) else []:
             text = np.frombuffer(text, np.int32)
-            place = known.column("place").to_numpy() + 1
-            order = np.argsort(place)
             number = np.zeros(text.max(initial=0) + 1, np.int32)
-            number[place[order]] = np.arange(1, len(order) + 1)
-            ids = np.concatenate([[-1], known.column("id").to_numpy()[order]])
-            for words, count in phrases_of(number[text], longest):
-                for column, word in zip(columns, [*words, *[np.zeros(len(count), np.int64)] * (longest - len(words))], strict=True):
-                    column.append(ids[word])
-                counts.append(count)
-        return pa.table([pa.chunked_array(c) for c in [*columns, counts]], [*names, "n"])
+            number[place + 1] = np.arange(1, len(ids) + 1)
+            words, count = phrases_of(number[text], length, within)
+            found.append([np.full(len(count), shard.column("shard")[0].as_py()), *(ids[word - 1] for word in words), count])
+        columns = [pa.chunked_array(c, pa.int64()) for c in zip(*found, strict=True)] or [pa.array([], pa.int64())] * (length + 2)
+        return pa.table(columns, ["shard", *names, "n"])
 
     return counted
 
@@ -226,14 +248,20 @@ def mine_phrases(
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = staged(frequent.withColumn("id", F.monotonically_increasing_id()), "phrase-words")  # written, so ids stay
-    known = words.drop("n").join(frequent.drop("n"), ["lang", "word"]).select(F.col("shard").alias("of_shard"), "place", "id")
-
-    names = [f"w{i}" for i in range(longest)]
-    schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    counted = shards.select("shard", "text").groupBy("shard").cogroup(known.groupBy("of_shard")).applyInArrow(_counted(longest), schema)
-    counts = counted.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    counts = counts.select(F.filter(F.array(*names), lambda w: w >= 0).alias("words"), "n")
-    counts = staged(counts.unionByName(frequent.select(F.array("id").alias("words"), "n")), "phrase-counts")
+    known = words.drop("n").join(frequent.drop("n"), ["lang", "word"]).select(F.col("shard").alias("of_shard"), "place", F.col("id").alias("w0"))
+    known = staged(known, "phrase-places")
+
+    counts = frequent.select(F.array("id").alias("words"), "n")
+    beside = known
+    for length in range(2, longest + 1):
+        names = [f"w{i}" for i in range(length)]
+        schema = ", ".join(f"{name} long" for name in ["shard", *names, "n"])
+        found = shards.select("shard", "text").groupBy("shard").cogroup(beside.groupBy("of_shard")).applyInArrow(_counted(length), schema)
+        total = F.sum("n").over(Window.partitionBy(*names))  # a phrase has one row a shard
+        found = staged(found.withColumn("n", total).where(F.col("n") >= least), f"phrases-{length}")
+        counts = counts.unionByName(found.groupBy(*names).agg(F.first("n").alias("n")).select(F.array(*names).alias("words"), "n"))
+        beside = found.select(F.col("shard").alias("of_shard"), F.lit(-1).alias("place"), *names).unionByName(known, allowMissingColumns=True)
+    counts = staged(counts, "phrase-counts")
 
     kept = _scored(counts).join(_inside(counts), "words", "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * covered, F.lit(True)))
     spelled = (

@@ -78,7 +78,7 @@ def test_an_index_counts_every_phrase():
     text = np.random.default_rng(1).integers(0, 4, 500)
     text[0] = 0
     got = Counter()
-    for words, counts in phrases_of(text, 5):
+    for words, counts in (phrases_of(text, length) for length in range(2, 6)):
         got.update(dict(zip(zip(*(w.tolist() for w in words), strict=True), counts.tolist(), strict=True)))
     runs = (tuple(text[i : i + n].tolist()) for n in range(2, 6) for i in range(len(text) - n + 1))
     assert got == Counter(r for r in runs if 0 not in r)
