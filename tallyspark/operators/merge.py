@@ -29,6 +29,7 @@ from tallyspark.schemas import (
     HISTORY_RUN,
     LOG_COLUMNS,
     LOG_KEY,
+    TABLE_KEYS,
 )
 
 
@@ -109,6 +110,16 @@ def fold_log(rows: DataFrame) -> DataFrame:
     return fold(rows, LOG_KEY, rest, [])
 
 
+def fold_table(table: str, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The fold of one warehouse table. ``within`` are further columns that a key's rows share."""
+    first, last = {
+        "fact_sales": (FACT_FIRST, FACT_LAST),
+        "dim_stores": (DIM_FIRST, DIM_LAST),
+        "sys_batch_log": ([c for c in LOG_COLUMNS if c not in LOG_KEY], []),
+    }[table]
+    return fold(rows, [*within, *TABLE_KEYS[table]], first, last)
+
+
 def upsert_facts(target: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(target, changes, FACT_KEY, FACT_FIRST, FACT_LAST)
 

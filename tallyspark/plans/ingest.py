@@ -31,12 +31,14 @@ from tallyspark.operators.validate import (
     sale_raw_cells,
     store_raw_cells,
 )
-from tallyspark.schemas import AMOUNT_TYPE, SEQ_TYPE
+from tallyspark.schemas import AMOUNT_TYPE, SEQ_TYPE, TABLE_KEYS, TABLE_SCHEMAS
 from tallyspark.sources.tables import History, Inbox
-from tallyspark.sources.warehouse import Warehouse, marker_row, new_commit_id
+from tallyspark.sources.warehouse import TABLES, Warehouse, marker_row, new_commit_id
 
 SKIP_ROW = "skip_row"
 REJECT_FILE = "reject_file"
+WITHDRAWN = "withdrawn"
+ROLLED_BACK = "rolled_back"
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -100,20 +102,32 @@ def _ts(value: dt.datetime) -> Column:
 def bootstrap(wh: Warehouse, history: History) -> None:
     """Commit 0: the warehouse tables as they stood before the inbox."""
     commit = new_commit_id(0)
-    wh.write_snapshot(M.dim_rows_from_history(history.stores), "dim_stores", commit)
-    wh.write_snapshot(M.fact_rows_from_history(history.facts), "fact_sales", commit)
-    wh.write_snapshot(M.log_rows_from_history(history.log), "sys_batch_log", commit)
+    rows = {
+        "dim_stores": M.dim_rows_from_history(history.stores),
+        "fact_sales": M.fact_rows_from_history(history.facts),
+        "sys_batch_log": M.log_rows_from_history(history.log),
+    }
+    version = {}
+    for table in TABLES:
+        dealt = rows[table].withColumn("bucket", wh.bucket_of(table, None)).repartition("bucket")
+        version[table] = wh.write_buckets(dealt, table, commit, None, wh.version(None)[table])
+    wh.write_version(commit, version)
     wh.write_markers([marker_row(commit, 0, None, None, None, "history", True)])
 
 
+def latest_statuses(wh: Warehouse) -> DataFrame:
+    """Each handled delivery's last status row. A delivery loads again only after it was taken back."""
+    statuses = wh.read_log("deliveries", STATUS_SCHEMA)
+    last = F.max_by(F.struct(*statuses.columns), "commit").alias("s")
+    return statuses.groupBy("delivery_id").agg(last).select("s.*")
+
+
 def consumed_deliveries(wh: Warehouse) -> DataFrame:
-    """Deliveries a committed run loaded or ignored; rejected ones stay pending."""
-    return (
-        wh.read_log("deliveries", STATUS_SCHEMA)
-        .where(F.col("status").isin("loaded", "ignored"))
-        .select("delivery_id")
-        .distinct()
-    )
+    """Deliveries that no run needs to load: loaded, ignored or withdrawn.
+
+    Rejected and failed ones stay pending, and so do those whose runs were rolled back.
+    """
+    return latest_statuses(wh).where(F.col("status").isin("loaded", "ignored", WITHDRAWN)).select("delivery_id")
 
 
 def pending_deliveries(wh: Warehouse, files: DataFrame, run_id: int | None = None) -> DataFrame:
@@ -131,11 +145,8 @@ def delivery_status(wh: Warehouse, files: DataFrame) -> DataFrame:
     Unpicked files are 'not_picked'; picked files not yet handled by any commit
     have a null status.
     """
-    log = wh.read_log("deliveries", STATUS_SCHEMA)
-    latest = log.groupBy("delivery_id").agg(
-        F.max_by(
-            F.struct("status", "batch_date", "total_rows", "valid_rows", "invalid_rows"), "commit"
-        ).alias("s")
+    latest = latest_statuses(wh).select(
+        "delivery_id", F.struct("status", "batch_date", "total_rows", "valid_rows", "invalid_rows").alias("s")
     )
     kind = C.file_kind("file_name")
     return files.select("delivery_id", "file_name", kind.alias("kind")).join(
@@ -153,11 +164,11 @@ def delivery_status(wh: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def _status_rows(batch: DataFrame, stats: DataFrame, on_error: str) -> DataFrame:
-    counted = F.col("kind").isin("stores", "sales")
+    counted = F.col("kind").isin("stores", "sales") & F.col("unreadable").isNull()
     total = F.when(counted, F.coalesce(F.col("total_rows"), F.lit(0)))
     valid = F.when(counted, F.coalesce(F.col("valid_rows"), F.lit(0)))
     fatal = F.coalesce(F.col("fatal_lines"), F.lit(0))
-    status = F.when(F.col("kind") == "ignored", F.lit("ignored"))
+    status = F.when(F.col("kind") == "ignored", F.lit("ignored")).when(F.col("unreadable").isNotNull(), F.lit("failed"))
     if on_error == REJECT_FILE:
         status = status.when(fatal > 0, F.lit("rejected"))
     status = status.otherwise(F.lit("loaded"))
@@ -175,7 +186,7 @@ def _status_rows(batch: DataFrame, stats: DataFrame, on_error: str) -> DataFrame
         valid.cast("bigint").alias("valid_rows"),
         (total - valid).cast("bigint").alias("invalid_rows"),
         F.when(counted, fatal).cast("bigint").alias("fatal_lines"),
-        "first_fault",
+        F.coalesce("unreadable", "first_fault").alias("first_fault"),
         "commit",
     )
 
@@ -244,77 +255,103 @@ def _outcome() -> Column:
     return F.when(F.col("fault").isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted"))
 
 
-def apply_deliveries(
-    wh: Warehouse,
-    batch: DataFrame,
-    inbox: Inbox,
-    commits: Sequence[tuple],
-    on_error: str = SKIP_ROW,
-) -> None:
+def apply_deliveries(wh: Warehouse, batch: DataFrame, inbox: Inbox, marker: tuple, on_error: str = SKIP_ROW) -> None:
     """Loads ``batch`` deliveries and commits them.
 
     ``batch`` has delivery_id, file_name, run_id, kind, as_of, run_ts and
-    commit. ``commits`` are the marker rows of the commits named in ``batch``,
-    in commit order; the last one receives new snapshots of the three tables.
+    commit; ``marker`` is the row that makes that commit count.
 
     The feed is scanned and validated once: every line is written to the line
     logs, partitioned by commit and outcome, and all later steps read those
     files. A delivery's accepted lines load only if the delivery's status is
-    'loaded' (in strict mode a delivery holding a fatal line is 'rejected').
+    'loaded' (in strict mode a delivery holding a fatal line is 'rejected', and
+    one whose file can't be read is 'failed' in any mode). Only the table
+    buckets that hold a key of these lines are written.
     """
     if on_error not in (SKIP_ROW, REJECT_FILE):
         raise ValueError(f"on_error must be {SKIP_ROW!r} or {REJECT_FILE!r}")
-    commit_ids = [c[0] for c in commits]
-    last_commit = commit_ids[-1]
+    commit = marker[0]
+    if inbox.faults is None:
+        batch = batch.withColumn("unreadable", F.lit(None).cast("string"))
+    else:
+        batch = batch.join(inbox.faults.withColumnRenamed("fault", "unreadable"), "delivery_id", "left")
     attrs = ["delivery_id", "file_name", "run_id", "as_of", "run_ts", "commit"]
     sales_files = batch.where(F.col("kind") == "sales").select(attrs)
     store_files = batch.where(F.col("kind") == "stores").select(attrs)
     sale_feed = spread_small_scan(inbox.sale_feed)
     sale_checked = check_sale_lines(sale_feed.join(sales_files, "delivery_id", "inner"))
     store_checked = check_store_lines(inbox.store_feed.join(store_files, "delivery_id", "inner"))
-
-    sale_rows = _sale_line_rows(sale_checked, _outcome())
-    store_rows = _store_line_rows(store_checked, _outcome())
-    if len(commit_ids) > 1:
-        # Many commits in one write: cluster rows by commit so each task writes
-        # few commit folders. A range (not hash) split keeps a large commit
-        # spread over several tasks.
-        sale_rows = sale_rows.repartitionByRange("commit", "delivery_id", "line_no")
-        store_rows = store_rows.repartitionByRange("commit", "delivery_id", "line_no")
-    wh.write_log(sale_rows, "sale_lines", ["commit", "outcome"])
-    wh.write_log(store_rows, "store_lines", ["commit", "outcome"])
+    wh.write_log(_sale_line_rows(sale_checked, _outcome()), "sale_lines", ["commit", "outcome"])
+    wh.write_log(_store_line_rows(store_checked, _outcome()), "store_lines", ["commit", "outcome"])
 
     outcome = ["delivery_id", "line_no", "fault", "fault_class"]
-    new_sales = wh.read_log("sale_lines", SALE_LINE_SCHEMA, commit_ids)
-    new_stores = wh.read_log("store_lines", STORE_LINE_SCHEMA, commit_ids)
+    new_sales = wh.read_log("sale_lines", SALE_LINE_SCHEMA, [commit])
+    new_stores = wh.read_log("store_lines", STORE_LINE_SCHEMA, [commit])
     stats = delivery_line_stats(new_sales.select(outcome).unionByName(new_stores.select(outcome)))
-    status_rows = _status_rows(batch, stats, on_error)
-    if len(commit_ids) > 1:
-        status_rows = status_rows.repartitionByRange("commit", "delivery_id")
-    wh.write_log(status_rows, "deliveries")
-    statuses = wh.read_log("deliveries", STATUS_SCHEMA, commit_ids)
+    wh.write_log(_status_rows(batch, stats, on_error), "deliveries")
+
+    base = wh.latest_snapshot_commit()
+    version = {t: _write_merged(wh, t, commit, base, table_changes(wh, t, [commit])) for t in TABLES}
+    wh.write_version(commit, version)
+    wh.write_markers([marker])
+
+
+def _touched(changes: DataFrame, buckets: int) -> set[int]:
+    """The buckets that ``changes`` fall in."""
+    return {0} if buckets == 1 else {r.bucket for r in changes.select("bucket").distinct().collect()}
+
+
+def _write_merged(
+    wh: Warehouse, table: str, commit: str, base: str, changes: DataFrame, gone: DataFrame | None = None
+) -> dict[int, str]:
+    """Writes the buckets of ``table`` that hold keys of ``changes``, merged with their rows after ``base``.
 
+    With ``gone``, the keys in it first lose their rows.
+    """
+    cols = TABLE_SCHEMAS[table].names
+    bucket = wh.bucket_of(table, base)
+    changes = M.fold_table(table, changes.select(cols)).withColumn("bucket", bucket)
+    touched = _touched(changes if gone is None else gone.withColumn("bucket", bucket), len(wh.version(base)[table]))
+    old = wh.snapshot(table, base, touched)
+    if gone is not None:
+        old = old.join(gone, TABLE_KEYS[table], "left_anti")
+    rows = old.select(cols).withColumn("bucket", bucket).unionByName(changes).repartition("bucket")
+    return wh.write_buckets(M.fold_table(table, rows, ["bucket"]), table, commit, base, touched)
+
+
+def take_back(wh: Warehouse, deliveries: DataFrame, status: str, run_ts: dt.datetime) -> None:
+    """Takes loaded ``deliveries`` (delivery_id) out of the warehouse, as if they had never arrived.
+
+    With status ``WITHDRAWN`` they never load again; with ``ROLLED_BACK`` they are pending
+    again. Only keys that they touched are folded anew, from the history and the lines of
+    all other loaded deliveries, so a sale whose first row or correction goes gets the next
+    one left. Their rejected lines leave the quarantine. Taking back nothing changes nothing.
+    """
     rows = wh.commit_rows()
-    base = [r for r in rows if r["snapshot"]][-1]
-    pending = [r for r in rows if r["number"] > base["number"]]
-    ids = [r["commit"] for r in pending] + commit_ids
+    number, base, history = rows[-1]["number"] + 1, rows[-1]["commit"], rows[0]["commit"]
+    commit = new_commit_id(number)
+    states = (F.lit(status).alias("status"), _ts(run_ts).alias("processed_at"), F.lit(commit).alias("commit"))
+    handled = latest_statuses(wh).where(~F.col("status").isin(WITHDRAWN, ROLLED_BACK)).join(deliveries.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    taken = handled.select(*[c for c in STATUS_SCHEMA.names if c not in ("status", "processed_at", "commit")], *states)
+    wh.write_log(taken.select(STATUS_SCHEMA.names), "deliveries")
+    taken = wh.read_log("deliveries", STATUS_SCHEMA, [commit]).select("delivery_id")
+    if taken.isEmpty():
+        return
+    version = {}
     for table in TABLES:
-        merged = _fold_onto(wh, table, base["commit"], ids)
-        wh.write_snapshot(merged.coalesce(1) if table == "sys_batch_log" else merged, table, last_commit)
-    wh.write_markers(
-        [
-            marker_row(
-                *c[:6],
-                snapshot=c[0] == last_commit,
-                stream_batch=c[7] if len(c) > 7 else None,
-                stream=c[9] if len(c) > 9 else None,
-            )
-            for c in commits
-        ]
-    )
+        live = live_changes(wh, table)
+        key = TABLE_KEYS[table]
+        gone = live.join(taken, live["last_seq.delivery_id"] == taken["delivery_id"], "left_semi").select(key).distinct()
+        left = live.join(taken, live["last_seq.delivery_id"] == taken["delivery_id"], "left_anti")
+        again = left.unionByName(wh.snapshot(table, history).select(left.columns)).join(gone, key, "left_semi")
+        version[table] = _write_merged(wh, table, commit, base, again, gone)
+    wh.write_version(commit, version)
+    wh.write_markers([marker_row(commit, number, None, None, run_ts, status, True)])
 
 
-TABLES = ("fact_sales", "dim_stores", "sys_batch_log")
+def roll_back(wh: Warehouse, run_id: int, run_ts: dt.datetime) -> None:
+    """Takes the warehouse back to its state after run ``run_id``; deliveries of later runs are pending again."""
+    take_back(wh, latest_statuses(wh).where(F.col("run_id") > run_id), ROLLED_BACK, run_ts)
 
 
 def _log_change_rows(statuses: DataFrame) -> DataFrame:
@@ -334,66 +371,48 @@ def _log_change_rows(statuses: DataFrame) -> DataFrame:
 
 def table_changes(wh: Warehouse, table: str, commit_ids: Sequence[str]) -> DataFrame:
     """Fold input for ``table`` from the logs of ``commit_ids``."""
-    statuses = wh.read_log("deliveries", STATUS_SCHEMA, commit_ids)
+    return _changes(wh, table, wh.read_log("deliveries", STATUS_SCHEMA, commit_ids), commit_ids)
+
+
+def live_changes(wh: Warehouse, table: str) -> DataFrame:
+    """Fold input for ``table`` from all deliveries that are loaded now."""
+    return _changes(wh, table, latest_statuses(wh), None).select(TABLE_SCHEMAS[table].names)
+
+
+def _changes(wh: Warehouse, table: str, statuses: DataFrame, commit_ids: Sequence[str] | None) -> DataFrame:
     if table == "sys_batch_log":
         return _log_change_rows(statuses)
     name, schema = ("sale_lines", SALE_LINE_SCHEMA) if table == "fact_sales" else ("store_lines", STORE_LINE_SCHEMA)
-    lines = wh.read_log(name, schema, commit_ids).where(F.col("outcome") == "accepted")
-    return _loaded_only(lines, statuses)
-
-
-def _fold_onto(wh: Warehouse, table: str, base: str, commit_ids: Sequence[str]) -> DataFrame:
-    snap = wh.snapshot(table, base)
-    changes = table_changes(wh, table, commit_ids)
-    if table == "fact_sales":
-        return M.upsert_facts(snap, changes)
-    if table == "dim_stores":
-        return M.upsert_stores(snap, changes)
-    return M.upsert_log(snap, changes)
+    return _loaded_only(wh.read_log(name, schema, commit_ids).where(F.col("outcome") == "accepted"), statuses)
 
 
 def current_table(wh: Warehouse, table: str, upto: int | None = None) -> DataFrame:
-    """``table`` after the latest commit, or after commit number ``upto``.
-
-    The last snapshot at or before that commit, with the line logs of the
-    commits after it folded on (none when that commit compacted).
-    """
+    """``table`` after the latest commit, or after commit number ``upto``."""
     rows = [r for r in wh.commit_rows() if upto is None or r["number"] <= upto]
     if not rows:
         raise ValueError(f"warehouse {wh.root} has no commit")
-    base = [r for r in rows if r["snapshot"]][-1]
-    later = [r for r in rows if r["number"] > base["number"]]
-    if not later:
-        return wh.snapshot(table, base["commit"])
-    return _fold_onto(wh, table, base["commit"], [r["commit"] for r in later])
-
+    return wh.snapshot(table, rows[-1]["commit"])
 
-def _loaded_only(lines: DataFrame, statuses: DataFrame, on_error: str | None = REJECT_FILE) -> DataFrame:
-    """Lines of deliveries whose status in the same commit is 'loaded'.
 
-    In the default mode every handled delivery is loaded, so no join is needed.
-    """
-    if on_error == SKIP_ROW:
-        return lines
+def _loaded_only(lines: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Lines of deliveries whose status in the same commit is 'loaded'."""
     loaded = statuses.where(F.col("status") == "loaded").select("commit", "delivery_id")
     return lines.join(loaded, ["commit", "delivery_id"], "left_semi")
 
 
 def accepted_sale_lines(wh: Warehouse) -> DataFrame:
-    """Committed sale lines that were loaded into the fact table."""
-    lines = wh.read_log("sale_lines", SALE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
-    return _loaded_only(lines, wh.read_log("deliveries", STATUS_SCHEMA))
+    """Committed sale lines that are loaded into the fact table."""
+    return _changes(wh, "fact_sales", latest_statuses(wh), None)
 
 
 def accepted_store_lines(wh: Warehouse) -> DataFrame:
-    """Committed store lines that were loaded into the dimension."""
-    lines = wh.read_log("store_lines", STORE_LINE_SCHEMA).where(F.col("outcome") == "accepted")
-    return _loaded_only(lines, wh.read_log("deliveries", STATUS_SCHEMA))
+    """Committed store lines that are loaded into the dimension."""
+    return _changes(wh, "dim_stores", latest_statuses(wh), None)
 
 
 def quarantine(wh: Warehouse) -> DataFrame:
     """Every rejected line, once: a delivery retried by later runs keeps the
-    lines of the first commit that rejected them."""
+    lines of the first commit that rejected them. Deliveries taken back have none."""
     cols = ["delivery_id", "line_no", "file_name", "fault", "fault_class", "raw", "commit"]
     sales = wh.read_log("sale_lines", SALE_LINE_SCHEMA).where(F.col("outcome") == "rejected")
     stores = wh.read_log("store_lines", STORE_LINE_SCHEMA).where(F.col("outcome") == "rejected")
@@ -401,7 +420,8 @@ def quarantine(wh: Warehouse) -> DataFrame:
         stores.select(F.lit("store").alias("source"), *cols)
     )
     first = rows.groupBy("source", "delivery_id").agg(F.min("commit").alias("commit"))
-    return rows.join(first, ["source", "delivery_id", "commit"]).select(
+    taken_back = latest_statuses(wh).where(F.col("status").isin(WITHDRAWN, ROLLED_BACK))
+    return rows.join(first, ["source", "delivery_id", "commit"]).join(taken_back, "delivery_id", "left_anti").select(
         "source", "delivery_id", "line_no", "file_name", "fault", "fault_class", "raw"
     )
 
@@ -443,7 +463,7 @@ def ingest_inbox(
             F.lit(commit).alias("commit"),
         )
         marker = marker_row(commit, number, run_id, as_of, run_ts, on_error, True)
-        apply_deliveries(wh, batch, inbox, [marker], on_error)
+        apply_deliveries(wh, batch, inbox, marker, on_error)
     return delivery_status(wh, inbox.files)
 
 
@@ -510,5 +530,5 @@ def replay_runs(
     marker = marker_row(
         commit, 1, last_run, last_as_of, dt.datetime.combine(last_as_of, run_hour), f"replay_{on_error}", True
     )
-    apply_deliveries(wh, batch, inbox, [marker], on_error)
+    apply_deliveries(wh, batch, inbox, marker, on_error)
     return wh

@@ -126,3 +126,12 @@ LOG_SCHEMA = T.StructType(
         T.StructField("invalid_rows", T.LongType()),
     ]
 )
+
+# Stored rows of the three tables: their columns, then the arrival positions that merges compare.
+_POSITIONS = [T.StructField("first_seq", SEQ_TYPE), T.StructField("last_seq", SEQ_TYPE)]
+TABLE_SCHEMAS = {
+    "fact_sales": T.StructType([*FACT_SCHEMA, *_POSITIONS]),
+    "dim_stores": T.StructType([*DIM_SCHEMA, *_POSITIONS]),
+    "sys_batch_log": T.StructType([*LOG_SCHEMA, *_POSITIONS]),
+}
+TABLE_KEYS = {"fact_sales": FACT_KEY, "dim_stores": DIM_KEY, "sys_batch_log": LOG_KEY}

@@ -24,11 +24,13 @@ class Inbox:
 
     ``files``: delivery_id, path, file_name, size_bytes, modified_at, run_id, header.
     ``sale_feed`` / ``store_feed``: delivery_id, line_no and the text cells.
+    ``faults``: delivery_id and fault of files that can't be read, if any.
     """
 
     files: DataFrame
     sale_feed: DataFrame
     store_feed: DataFrame
+    faults: DataFrame | None = None
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,11 @@
 
 Layout under ``root``:
 
-* ``dim_stores/commit=C``, ``fact_sales/commit=C``, ``sys_batch_log/commit=C``:
-  full snapshots of the three tables after commit C (with ``first_seq`` and
-  ``last_seq`` so later merges stay order-independent), written only by the
-  commits that compact; later commits are folded onto them when read;
+* ``dim_stores/commit=C/bucket=B``, ``fact_sales/...``, ``sys_batch_log/...``: the
+  key buckets of the three tables that commit C changed, written whole (with
+  ``first_seq`` and ``last_seq`` so later merges stay order-independent);
+* ``versions/commit=C``: for each bucket of each table after commit C, the commit
+  that wrote it, so buckets a commit didn't touch are shared, not copied;
 * ``sale_lines``, ``store_lines``: append-only logs of every validated line,
   partitioned by ``commit`` and ``outcome`` (accepted or rejected);
 * ``deliveries``: one status row per delivery handled by a commit;
@@ -19,15 +20,19 @@ never see; nothing is overwritten or deleted. Commit ids sort in commit order.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("dim_stores", "fact_sales", "sys_batch_log")
+from tallyspark.schemas import DIM_COLUMNS, FACT_COLUMNS, LOG_COLUMNS, TABLE_KEYS, TABLE_SCHEMAS
+
+TABLES = ("fact_sales", "dim_stores", "sys_batch_log")
+FACT_BUCKETS = 32
 
 MARKER_SCHEMA = T.StructType(
     [
@@ -52,8 +57,11 @@ def new_commit_id(number: int) -> str:
 class Warehouse:
     """Versioned warehouse tables in a folder; one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_buckets: int = FACT_BUCKETS):
+        """``fact_buckets`` counts for a new warehouse only; choose it so that a bucket fits one task."""
         self.spark = spark
+        self._new_buckets = {"fact_sales": fact_buckets}
+        self._versions: dict[str, dict[str, dict[int, str]]] = {}
         self.root = root.rstrip("/")
         self._rows: list | None = None
 
@@ -113,21 +121,56 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("commit").isin(ids))
 
-    # ---- snapshots -------------------------------------------------------------------
-    def write_snapshot(self, df: DataFrame, table: str, commit: str) -> None:
-        df.write.mode("errorifexists").parquet(self.path(table, f"commit={commit}"))
+    # ---- table versions ------------------------------------------------------------
+    def version(self, commit: str | None) -> dict[str, dict[int, str]]:
+        """For each table after ``commit``, the commit that wrote each of its buckets; null where a bucket has no rows."""
+        if commit is None:
+            return {t: dict.fromkeys(range(self._new_buckets.get(t, 1))) for t in TABLES}
+        if commit not in self._versions:
+            found: dict[str, dict[int, str]] = {t: {} for t in TABLES}
+            for r in self.spark.read.parquet(self.path("versions", f"commit={commit}")).collect():  # a row per bucket
+                found[r["table"]][r["bucket"]] = r["written_by"]
+            self._versions[commit] = found
+        return self._versions[commit]
+
+    def write_version(self, commit: str, tables: dict[str, dict[int, str]]) -> None:
+        rows = [(t, b, c) for t, buckets in tables.items() for b, c in buckets.items()]
+        df = self.spark.createDataFrame(rows, "table string, bucket int, written_by string")
+        df.coalesce(1).write.mode("errorifexists").parquet(self.path("versions", f"commit={commit}"))
+
+    def bucket_of(self, table: str, base: str | None) -> Column:
+        """The bucket of a row by its key."""
+        return F.pmod(F.xxhash64(*TABLE_KEYS[table]), F.lit(len(self.version(base)[table]))).cast("int")
+
+    def write_buckets(self, rows: DataFrame, table: str, commit: str, base: str | None, touched: Collection[int]) -> dict[int, str]:
+        """Writes the ``touched`` buckets of ``table`` anew from ``rows`` (with their ``bucket``).
+
+        Returns who wrote each bucket after this commit: the others stay as they were after ``base``.
+        """
+        path = self.path(table, f"commit={commit}")
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        kept = {b: None if b in touched else c for b, c in self.version(base)[table].items()}
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:  # no rows at all
+            files = []
+        return kept | {int(re.search(r"/bucket=(\d+)/", f)[1]): commit for f in files}
 
-    def snapshot(self, table: str, commit: str | None = None) -> DataFrame:
+    def snapshot(self, table: str, commit: str | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """``table`` after ``commit`` (the last one when None), or only some ``buckets`` of it."""
         commit = commit or self.latest_snapshot_commit()
         if commit is None:
             raise ValueError(f"warehouse {self.root} has no committed {table}")
-        return self.spark.read.parquet(self.path(table, f"commit={commit}"))
+        written = self.version(commit)[table].items()
+        paths = [self.path(table, f"commit={c}", f"bucket={b}") for b, c in written if c and (buckets is None or b in buckets)]
+        if not paths:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths)
 
     def table(self, table: str, upto: int | None = None) -> DataFrame:
         """The table after the latest commit (or commit number ``upto``),
         declared columns only; see ``tallyspark.plans.ingest.current_table``."""
         from tallyspark.plans.ingest import current_table
-        from tallyspark.schemas import DIM_COLUMNS, FACT_COLUMNS, LOG_COLUMNS
 
         cols = {"dim_stores": DIM_COLUMNS, "fact_sales": FACT_COLUMNS, "sys_batch_log": LOG_COLUMNS}[table]
         return current_table(self, table, upto).select(cols)
