@@ -293,3 +293,50 @@ def audit_stamps(stores: DataFrame, facts: DataFrame, log: DataFrame, run_ts: dt
         .unionByName(count(facts, "fact_sales", "loaded_at"))
         .unionByName(count(log, "sys_batch_log", "processed_at"))
     )
+
+
+def like_for_like_sales(facts: DataFrame) -> DataFrame:
+    """Each month's sales beside those of the same month a year earlier, over stores that sold in both.
+
+    A store counts if it has a fact in both months, whatever the amounts. Sums without any
+    amount are null, and so is the ratio then, or where the earlier sum is 0.
+    """
+    monthly = (
+        facts.where(F.col("transaction_time").isNotNull())
+        .groupBy("store_token", F.trunc("transaction_time", "month").alias("month"))
+        .agg(F.sum("amount").alias("total"))
+    )
+    earlier = monthly.select("store_token", F.add_months("month", 12).alias("month"), F.col("total").alias("before"))
+    sums = monthly.join(earlier, ["store_token", "month"]).groupBy("month").agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.sum("total").cast(MONEY_SUM_TYPE).alias("total_sales"),
+        F.sum("before").cast(MONEY_SUM_TYPE).alias("year_ago_sales"),
+    )
+    return sums.withColumn("ratio", F.try_divide(F.col("total_sales").cast("double"), F.col("year_ago_sales").cast("double")))
+
+
+def group_sales_at_sale_time(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly sales per store group, each sale counted for the group its store had on that day.
+
+    ``versions``: store_token, store_group, valid_from (null: always) and first_seq, the
+    order of arrival. A sale before a store's first version counts for that version's group;
+    sales of unknown stores have a null group.
+    """
+    dated = versions.withColumn("start", F.coalesce("valid_from", F.lit("0001-01-01").cast("date")))
+    spans = dated.groupBy("store_token", "start").agg(F.max(F.struct("first_seq", "store_group")).alias("v"))
+    spans = spans.withColumn("until", F.lead("start").over(Window.partitionBy("store_token").orderBy("start")))
+    before = dated.groupBy("store_token").agg(F.min("start").alias("until"), F.min(F.struct("first_seq", "store_group")).alias("v"))
+    spans = spans.unionByName(before, allowMissingColumns=True).select(
+        F.col("store_token").alias("of_store"), F.col("v.store_group").alias("store_group"), "start", "until"
+    )
+    day = F.to_date("transaction_time")
+    daily = (
+        facts.where(F.col("transaction_time").isNotNull()).groupBy("store_token", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("total"))
+    )
+    holds = (F.col("start").isNull() | (F.col("day") >= F.col("start"))) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return (
+        daily.join(spans, (F.col("store_token") == F.col("of_store")) & holds, "left")
+        .groupBy(F.trunc("day", "month").alias("month"), "store_group")
+        .agg(F.sum("sales").alias("sales"), F.sum("total").cast(MONEY_SUM_TYPE).alias("total_amount"))
+    )

@@ -58,12 +58,12 @@ def store_dimension_by_run(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_by_run(versions: DataFrame, runs: DataFrame, epoch: dt.date, days: int = 40) -> DataFrame:
-    """The daily sales report as it stood after every run.
+def day_states(versions: DataFrame) -> DataFrame:
+    """Each day's totals after every run that touched it: day, run, total_sales, facts, amounts, active_stores.
 
+    A run touches the days that its sales lay on before and after it.
     ``versions``: the fact key, transaction_time, amount, last_seq for every
-    history row and accepted sale line. ``runs``: run_id. Run r's report is
-    dated ``epoch`` + r days.
+    history row and accepted sale line.
     """
     state = versions.groupBy(*FACT_KEY, _run_of("last_seq").alias("run")).agg(
         F.max_by(F.struct("transaction_time", "amount"), "last_seq").alias("_s")
@@ -105,7 +105,7 @@ def daily_sales_by_run(versions: DataFrame, runs: DataFrame, epoch: dt.date, day
         F.sum("d_active").alias("d_active"),
     )
     wd = Window.partitionBy("day").orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day_state = per_day.select(
+    return per_day.select(
         "day",
         "run",
         F.sum("d_amount").over(wd).alias("total_sales"),
@@ -113,7 +113,34 @@ def daily_sales_by_run(versions: DataFrame, runs: DataFrame, epoch: dt.date, day
         F.sum("d_amounts").over(wd).alias("amounts"),
         F.sum("d_active").over(wd).alias("active_stores"),
     )
-    grid = _spread(day_state, ["day"], runs).where(F.col("facts") > 0)
+
+
+def refreshed_days(states: DataFrame) -> DataFrame:
+    """The daily sales table that results from the refreshes in ``states`` (see :func:`day_states`).
+
+    A day shows its last refresh, in ``last_run_id``; one that lost its last sale has no row.
+    Month-to-date totals follow the days before, refreshed or not.
+    """
+    last = states.groupBy("day").agg(F.max_by(F.struct("run", "total_sales", "facts", "amounts", "active_stores"), "run").alias("s"))
+    rows = last.select("day", "s.*").where(F.col("facts") > 0)
+    month = Window.partitionBy(F.trunc("day", "month")).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        F.col("day").alias("transaction_date"),
+        F.col("active_stores").cast("bigint").alias("active_stores"),
+        F.when(F.col("amounts") > 0, F.col("total_sales")).cast(MONEY_SUM_TYPE).alias("total_sales"),
+        F.try_divide(F.col("total_sales").cast("double"), "amounts").alias("avg_sales"),
+        F.sum(F.when(F.col("amounts") > 0, F.col("total_sales"))).over(month).cast(MONEY_SUM_TYPE).alias("mtd_sales_accumulated"),
+        F.when(F.col("run") > BEFORE_RUNS, F.col("run")).alias("last_run_id"),
+    )
+
+
+def daily_sales_by_run(versions: DataFrame, runs: DataFrame, epoch: dt.date, days: int = 40) -> DataFrame:
+    """The daily sales report as it stood after every run.
+
+    ``versions``: as for :func:`day_states`. ``runs``: run_id. Run r's report is
+    dated ``epoch`` + r days.
+    """
+    grid = _spread(day_states(versions), ["day"], runs).where(F.col("facts") > 0)
     month = Window.partitionBy("run_id", F.trunc("day", "month")).orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -15,8 +15,12 @@ tables after any run are the fold of the history and the lines up to that run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -281,8 +285,10 @@ def apply_deliveries(wh: Warehouse, batch: DataFrame, inbox: Inbox, marker: tupl
     sale_feed = spread_small_scan(inbox.sale_feed)
     sale_checked = check_sale_lines(sale_feed.join(sales_files, "delivery_id", "inner"))
     store_checked = check_store_lines(inbox.store_feed.join(store_files, "delivery_id", "inner"))
-    wh.write_log(_sale_line_rows(sale_checked, _outcome()), "sale_lines", ["commit", "outcome"])
-    wh.write_log(_store_line_rows(store_checked, _outcome()), "store_lines", ["commit", "outcome"])
+    _together(
+        lambda: wh.write_log(_sale_line_rows(sale_checked, _outcome()), "sale_lines", ["commit", "outcome"]),
+        lambda: wh.write_log(_store_line_rows(store_checked, _outcome()), "store_lines", ["commit", "outcome"]),
+    )
 
     outcome = ["delivery_id", "line_no", "fault", "fault_class"]
     new_sales = wh.read_log("sale_lines", SALE_LINE_SCHEMA, [commit])
@@ -291,11 +297,18 @@ def apply_deliveries(wh: Warehouse, batch: DataFrame, inbox: Inbox, marker: tupl
     wh.write_log(_status_rows(batch, stats, on_error), "deliveries")
 
     base = wh.latest_snapshot_commit()
-    version = {t: _write_merged(wh, t, commit, base, table_changes(wh, t, [commit])) for t in TABLES}
-    wh.write_version(commit, version)
+    wh.version(base)
+    merged = _together(*(partial(_write_merged, wh, t, commit, base, table_changes(wh, t, [commit])) for t in TABLES))
+    wh.write_version(commit, dict(zip(TABLES, merged, strict=True)))
     wh.write_markers([marker])
 
 
+def _together(*writes: Callable[[], Any]) -> list:
+    """Runs independent writes at the same time, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        return [w.result() for w in [pool.submit(inheritable_thread_target(w)) for w in writes]]
+
+
 def _touched(changes: DataFrame, buckets: int) -> set[int]:
     """The buckets that ``changes`` fall in."""
     return {0} if buckets == 1 else {r.bucket for r in changes.select("bucket").distinct().collect()}

@@ -35,6 +35,7 @@ from tallyspark.sources.warehouse import Warehouse
 
 AS_OF = dt.date(2025, 12, 1)
 RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0)
+LAST_GOOD_RUN = 365
 BACKTEST_FROM = dt.date(2024, 12, 18)
 
 _loaded: dict[tuple, str] = {}
@@ -478,6 +479,19 @@ def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.daily_sales_forecast(_facts(spark, tables_dir))
 
 
+def like_for_like_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales beside the same month a year earlier, over stores that sold in both."""
+    return A.like_for_like_sales(_facts(spark, tables_dir))
+
+
+def group_sales_at_sale_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per store group, by the group each store had on the day of the sale."""
+    versions = _store_versions(loaded_warehouse(spark, tables_dir))
+    run = F.when(F.col("delivery_id").isNotNull(), F.col("first_seq.run_id"))
+    versions = versions.withColumn("valid_from", F.date_add(F.lit(I.DEFAULT_EPOCH), run.cast("int")))
+    return A.group_sales_at_sale_time(_facts(spark, tables_dir), versions)
+
+
 def amount_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts with amounts far from their store, role and weekday norm."""
     return ML.amount_anomaly_flags(_facts(spark, tables_dir))
@@ -572,6 +586,41 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, root).table("fact_sales")
 
 
+def _fresh_load(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A loaded warehouse of the caller's own, to be changed."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    I.ingest_inbox(spark, read_inbox(spark, tables_dir), wh, read_history(spark, tables_dir), AS_OF, RUN_TS)
+    return wh
+
+
+def withdraw_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact once the last delivery of every sales file that came more than once is withdrawn."""
+    wh = _fresh_load(spark, tables_dir)
+    files = read_table(spark, tables_dir, "inbox_files").where(C.file_kind("file_name") == "sales")
+    last = files.groupBy("file_name").agg(F.count("*").alias("n"), F.max(F.struct("run_id", "delivery_id")).alias("last"))
+    I.take_back(wh, last.where("n > 1").select("last.delivery_id"), I.WITHDRAWN, RUN_TS)
+    return wh.table("fact_sales")
+
+
+def roll_back_to_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact after all daily runs are loaded and those after run 365 taken back."""
+    wh = I.replay_runs(spark, read_inbox(spark, tables_dir), new_work_dir(spark, "replay"), read_history(spark, tables_dir))
+    I.roll_back(wh, LAST_GOOD_RUN, RUN_TS)
+    return wh.table("fact_sales")
+
+
+def daily_sales_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales table kept by refreshing, after each run, the days its lines touched.
+
+    Each run's refreshed days are written as a partition of their own, and the table is the
+    last refresh of every day.
+    """
+    states = H.day_states(_fact_versions(replayed_warehouse(spark, tables_dir)))
+    path = new_work_dir(spark, "daily-sales")
+    states.repartitionByRange("run", "day").write.partitionBy("run").parquet(path)
+    return H.refreshed_days(spark.read.schema(states.schema).parquet(path))
+
+
 # ---- report files and typed tables ----------------------------------------------------------
 
 

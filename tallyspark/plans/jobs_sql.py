@@ -614,7 +614,67 @@ WRITE_REPORTS_SQL = (
     + ")"
 )
 
+WITHDRAW_DELIVERY_SQL = UPSERT_SALE_FACTS_SQL.replace(
+    "FROM inbox_files)",
+    """FROM inbox_files WHERE delivery_id NOT IN (
+    SELECT arg_max(delivery_id, (run_id, delivery_id)) FROM inbox_files
+    WHERE suffix(file_name, '.csv') AND contains(file_name, 'sales') AND NOT contains(file_name, 'stores')
+    GROUP BY file_name HAVING count(*) > 1))""",
+)
+
+ROLL_BACK_TO_RUN_SQL = INGEST_RUNS_IN_ORDER_SQL.replace("FROM inbox_files)", "FROM inbox_files WHERE run_id <= 365)", 1)
+
+DAILY_SALES_TOUCHED_DAYS_SQL = (
+    WAREHOUSE
+    + """
+, by_run AS (
+  SELECT store_token, transaction_id, CASE WHEN src = 0 THEN -1 ELSE run_id END AS r,
+    CAST(arg_max({'t': transaction_time}, {'f': file_name, 'd': delivery_id, 'l': line_no}).t AS DATE) AS day
+  FROM (SELECT * REPLACE (coalesce(file_name, '') AS file_name, coalesce(delivery_id, 0) AS delivery_id, coalesce(line_no, 0) AS line_no)
+        FROM fact_versions)
+  GROUP BY ALL),
+touched AS (
+  SELECT day, r FROM by_run
+  UNION ALL
+  SELECT lag(day) OVER (PARTITION BY store_token, transaction_id ORDER BY r), r FROM by_run),
+last_touch AS (SELECT day AS transaction_date, nullif(max(r), -1)::BIGINT AS last_run_id FROM touched GROUP BY 1),
+daily AS ("""
+    + DAILY_SALES_AGGREGATES_SQL.split("daily AS (", 1)[1].replace(f"SELECT {AS_OF_SQL} AS snapshot_date, transaction_date", "SELECT transaction_date").replace(
+        "\nFROM daily", ", last_run_id\nFROM daily LEFT JOIN last_touch USING (transaction_date)"
+    )
+)
+
+LIKE_FOR_LIKE_SALES_SQL = WAREHOUSE + """
+, monthly AS (
+  SELECT store_token, CAST(date_trunc('month', transaction_time) AS DATE) AS month, sum(amount) AS total
+  FROM facts WHERE transaction_time IS NOT NULL GROUP BY ALL)
+SELECT n.month, count(*)::BIGINT AS stores, CAST(sum(n.total) AS DECIMAL(22,2)) AS total_sales,
+  CAST(sum(b.total) AS DECIMAL(22,2)) AS year_ago_sales,
+  CAST(sum(n.total) AS DOUBLE) / nullif(CAST(sum(b.total) AS DOUBLE), 0) AS ratio
+FROM monthly n JOIN monthly b ON n.store_token = b.store_token AND n.month = b.month + INTERVAL 1 YEAR
+GROUP BY n.month"""
+
+GROUP_SALES_AT_SALE_TIME_SQL = WAREHOUSE + """
+, versions AS (
+  SELECT store_token, store_group, CASE WHEN src = 1 THEN DATE '2023-01-01' + CAST(run_id AS INTEGER) END AS valid_from,
+    row_number() OVER (PARTITION BY store_token ORDER BY src, run_id, file_name, delivery_id, line_no) AS n
+  FROM store_versions),
+dated AS (SELECT *, CAST(transaction_time AS DATE) AS day FROM facts WHERE transaction_time IS NOT NULL),
+placed AS (
+  SELECT f.day, f.amount, (
+    SELECT arg_max({'g': v.store_group}, CASE WHEN v.valid_from IS NULL OR v.valid_from <= f.day THEN v.n ELSE -v.n END).g
+    FROM versions v WHERE v.store_token = f.store_token) AS store_group
+  FROM dated f)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, store_group, count(*)::BIGINT AS sales,
+  CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM placed GROUP BY ALL"""
+
 ORACLE: dict[str, str] = {
+    "withdraw_delivery": WITHDRAW_DELIVERY_SQL,
+    "roll_back_to_run": ROLL_BACK_TO_RUN_SQL,
+    "daily_sales_touched_days": DAILY_SALES_TOUCHED_DAYS_SQL,
+    "like_for_like_sales": LIKE_FOR_LIKE_SALES_SQL,
+    "group_sales_at_sale_time": GROUP_SALES_AT_SALE_TIME_SQL,
     "route_by_file_name": ROUTE_BY_FILE_NAME_SQL,
     "batch_date_from_name": BATCH_DATE_FROM_NAME_SQL,
     "clean_amount": CLEAN_AMOUNT_SQL,
