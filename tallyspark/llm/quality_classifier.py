@@ -93,6 +93,16 @@ def train_grade_model(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndar
     return GradeModel(weights, thresholds)
 
 
+def _cells(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The cells of a binary column as number arrays, without a copy."""
+    found = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1].tolist()
+        found += [np.frombuffer(data, kind, (b - a) // 4, a) if b > a else np.empty(0, kind) for a, b in zip(ends, ends[1:], strict=False)]
+    return found
+
+
 def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, least_grade: int = 1, least_chance: float = 0.5, id_col: str = "doc_id", text_col: str = "text", examples: DataFrame | None = None) -> DataFrame:
     """The expected grade of every document: doc_id, expected_grade, tails, selected.
 
@@ -121,11 +131,15 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
             )
 
     known = (rows if examples is None else text_rows(examples, id_col, text_col)).where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most ``most`` ratings
-    learned = known.mapInArrow(count, "doc_id long, grade int, features binary, vals binary").toPandas().sort_values(["doc_id", "grade"])
+    learned = known.mapInArrow(count, "doc_id long, grade int, features binary, vals binary").toArrow()  # at most ``most`` rows
+    grades, ids = (learned.column(c).to_numpy() for c in ("grade", "doc_id"))
     model = None
-    if len(learned) and learned.grade.max() > 0:
-        sparse = [(np.frombuffer(f, np.int32), np.frombuffer(v, np.float32)) for f, v in zip(learned.features, learned.vals, strict=True)]
-        model = train_grade_model(sparse, learned.grade.to_numpy())
+    if len(grades) and grades.max() > 0:
+        order = np.lexsort((grades, ids))
+        features, values = _cells(learned.column("features"), np.int32), _cells(learned.column("vals"), np.float32)
+        model = train_grade_model([(features[i], values[i]) for i in order], grades[order])
+        del features, values
+    del learned
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
