@@ -21,6 +21,7 @@ from tallyspark.llm.staging import text_rows
 from tallyspark.llm.words import slices, text_buffer
 
 BUCKETS = 1 << 12
+MOST_ROWS = 256  #: texts counted at a time; each takes one number per bucket, however short it is
 _FOLD = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint32)
 
 
@@ -115,7 +116,7 @@ def identify_languages(
     known = train_on.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", most=MOST_ROWS):
             shares = [x.astype(np.float16).tobytes() for x in piece_shares(piece.column("text"))]
             yield pa.record_batch([piece.column("lang"), pa.array(shares, pa.binary())], names=["lang", "shares"])
 
@@ -128,7 +129,7 @@ def identify_languages(
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", most=MOST_ROWS):
             texts = piece.column("text").to_pylist()
             readable = np.array([model is not None and any(map(str.isalpha, t or "")) for t in texts])
             best, score = model.predict(piece.column("text")) if model else (np.zeros(len(texts), int), np.zeros(len(texts)))

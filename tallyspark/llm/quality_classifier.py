@@ -24,6 +24,7 @@ STEM_BUCKETS = 1 << 15
 PAIR_BUCKETS = 1 << 10
 SIZE = WORD_BUCKETS + STEM_BUCKETS + PAIR_BUCKETS
 _STEM = 4
+MOST_ROWS = 1024  #: texts counted at a time; each takes one number per pair bucket, however short it is
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +67,22 @@ class GradeModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
+def _threshold_pull(low: np.ndarray, high: np.ndarray, grades: np.ndarray, top: int) -> np.ndarray:
+    """Derivative of the mean log likelihood by each threshold.
+
+    ``low`` and ``high``: the chances that a text passes the thresholds below and above its own grade.
+    """
+    chance = np.maximum(low - high, 1e-3)
+    below = np.bincount(grades, low * (1 - low) / chance, minlength=top + 1)[1:]
+    above = np.bincount(grades, high * (1 - high) / chance, minlength=top + 1)[:-1]
+    return (above - below) / len(grades)
+
+
 def train_grade_model(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: int = 10, shrink: float = 1e-3) -> GradeModel:
-    """Fit on sparse rows (features, values) by mini-batches with per-weight step sizes."""
+    """Fit by mini-batches with per-weight step sizes.
+
+    A row is (features, values): the values belong to its last features, those before count 1.
+    """
     top = int(grades.max())
     share = np.array([(grades >= k).mean() for k in range(1, top + 1)]).clip(1e-3, 1 - 1e-3)
     thresholds = np.sort(-np.log(share / (1 - share)))
@@ -76,7 +91,7 @@ def train_grade_model(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndar
     for epoch in range(epochs):
         for at in np.array_split(random.permutation(len(rows)), max(1, len(rows) // 64)):
             feature = np.concatenate([rows[i][0] for i in at])
-            value = np.concatenate([rows[i][1] for i in at])
+            value = np.concatenate([x for i in at for x in (np.ones(len(rows[i][0]) - len(rows[i][1]), np.float32), rows[i][1])])
             row = np.repeat(np.arange(len(at)), [len(rows[i][0]) for i in at])
             score = np.bincount(row, weights[feature] * value, minlength=len(at))
             # a grade lies between two thresholds; open ends have probability 0 and 1
@@ -87,19 +102,17 @@ def train_grade_model(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndar
             step = np.bincount(feature, pull[row] * value, minlength=SIZE) / len(at) - shrink * weights
             seen += step**2
             weights += 0.1 * step / np.sqrt(seen)
-            over = _sigmoid(score[:, None] - thresholds)
-            near = (g[:, None] == np.arange(top)) | (g[:, None] == np.arange(1, top + 1))
-            thresholds = np.sort(thresholds + 0.05 / (1 + epoch) * ((over - (g[:, None] > np.arange(top))) * near).mean(axis=0))
+            thresholds = np.sort(thresholds + 0.5 / (1 + epoch) * _threshold_pull(low, high, g, top))
     return GradeModel(weights, thresholds)
 
 
-def _cells(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+def _cells(column: pa.ChunkedArray, kind: type[np.generic]) -> list[np.ndarray]:
     """The cells of a binary column as number arrays, without a copy."""
     found = []
     for chunk in column.chunks:
         _, offsets, data = chunk.buffers()
         ends = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1].tolist()
-        found += [np.frombuffer(data, kind, (b - a) // 4, a) if b > a else np.empty(0, kind) for a, b in zip(ends, ends[1:], strict=False)]
+        found += [np.frombuffer(data, kind, (b - a) // kind().itemsize, a) if b > a else np.empty(0, kind) for a, b in zip(ends, ends[1:], strict=False)]
     return found
 
 
@@ -120,13 +133,15 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
     chosen = sampled(graded, "doc_id", most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", most=MOST_ROWS):
             row, feature, value = text_features(piece.column("text"))
             order = np.argsort(row, kind="stable")
             ends = np.searchsorted(row[order], np.arange(piece.num_rows + 1))
-            cut = lambda x, e=ends: [x[a:b].tobytes() for a, b in zip(e[:-1], e[1:], strict=True)]
+            shares = feature[order] >= WORD_BUCKETS + STEM_BUCKETS  # the last ones of each row; the others count 1
+            share_ends = np.concatenate([[0], np.cumsum(shares)])[ends]
+            cut = lambda x, e: [x[a:b].tobytes() for a, b in zip(e[:-1], e[1:], strict=True)]
             yield pa.record_batch(
-                [piece.column("doc_id"), piece.column("grade"), pa.array(cut(feature[order].astype(np.int32)), pa.binary()), pa.array(cut(value[order]), pa.binary())],
+                [piece.column("doc_id"), piece.column("grade"), pa.array(cut(feature[order].astype(np.int32), ends), pa.binary()), pa.array(cut(value[order][shares].astype(np.float16), share_ends), pa.binary())],
                 names=["doc_id", "grade", "features", "vals"],
             )
 
@@ -136,7 +151,7 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
     model = None
     if len(grades) and grades.max() > 0:
         order = np.lexsort((grades, ids))
-        features, values = _cells(learned.column("features"), np.int32), _cells(learned.column("vals"), np.float32)
+        features, values = _cells(learned.column("features"), np.int32), _cells(learned.column("vals"), np.float16)
         model = train_grade_model([(features[i], values[i]) for i in order], grades[order])
         del features, values
     del learned
@@ -144,7 +159,7 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", most=MOST_ROWS):
             n = piece.num_rows
             if model:
                 tails = model.tails(*text_features(piece.column("text")), n)

@@ -4,8 +4,9 @@ Three patterns catch values whose form or label gives them away. Besides these,
 value in a credential context ("password is ...", "login: ...") is rated by what a
 guesser would pay for it: dynamic programming finds the cheapest way to put it together
 from common words, dates, repeats, keyboard walks and characters tried one by one.
-Common are the words listed here and those that most texts of the corpus use, so that
-"the password is required" costs little in any language.
+Common are the words listed here and those that a fixed share of the corpus uses, so that
+"the password is required" costs little in any language. Random letters never become
+common, but for about one string in ten, however many texts repeat them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.staging import staged, text_rows
+from tallyspark.llm.staging import text_rows
 from tallyspark.llm.words import slices
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -57,7 +58,7 @@ WORDS = (
     "redacted removed placeholder undefined working simply called located known found written printed"
 ).split()
 LETTERS = re.compile(r"[^\W\d_]+")
-MOST_WORDS = 50_000  #: common words taken from a corpus, whatever its size
+COMMON_SHARE = 1e-4  #: part of all texts, two at least, that hold a common word
 _LONGEST = 24
 _FLUSH = 200_000
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -65,6 +66,8 @@ DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[0
 _SWAPS = str.maketrans("@430!$57", "aaeoisst")
 _STEPS = {a + b for row in ROWS for a, b in zip(row, row[1:], strict=False)} | {b + a for row in ROWS for a, b in zip(row, row[1:], strict=False)}
 _RANK = {w: i + 1 for i, w in enumerate(dict.fromkeys(WORDS))}
+_PAIRS = Counter(a + b for w in WORDS for a, b in zip(w, w[1:], strict=False))
+_FIRSTS = Counter(a for w in WORDS for a in w[:-1])
 
 
 def _spans(value: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, int, float]]:
@@ -106,12 +109,22 @@ def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
     return best[-1]
 
 
-def common_words(rows: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
-    """Ranks of the listed words and, after them, of up to ``most`` words that the most texts hold.
+def is_wordlike(word: str) -> bool:
+    """Whether the letters a-z of a lower-case word follow each other as in words rather than by chance.
+
+    Other letters are not judged. The limit lets through German, Spanish or Finnish words,
+    whose letters follow each other otherwise than in the listed ones, and about a tenth of random strings.
+    """
+    pairs = [a + b for a, b in zip(word, word[1:], strict=False) if "a" <= a <= "z" and "a" <= b <= "z"]
+    return sum(math.log(26 * (_PAIRS[p] + 0.5) / (_FIRSTS[p[0]] + 13)) for p in pairs) >= -0.15 * len(pairs)
+
+
+def common_words(rows: DataFrame, share: float = COMMON_SHARE) -> dict[str, int]:
+    """Ranks of the listed words and, after them, of the word-like ones that ``share`` of all texts hold.
 
     A word counts once a text, and not in a text that has it as a labelled value: a
-    password does not become common by the copies of its text. Words of equally many
-    texts (within 2 per cent) are taken together or not at all.
+    password does not become common by the copies of its text. The number of words is
+    at most that of different words in a mean text, divided by ``share``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,18 +147,11 @@ def common_words(rows: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
                     yield flush()
         yield flush()
 
-    level = F.floor(F.log("n") * 50)
-    counted = rows.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    counted = staged(counted.withColumn("level", level), "words")
-    least, total = None, 0
-    for at, n in sorted(counted.groupBy("level").count().collect(), reverse=True):  # some 2000 levels at most
-        total += n
-        if total > most:
-            break
-        least = at
+    counted = rows.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    least = max(2, math.ceil(rows.count() * share))
     ranks = dict(_RANK)
-    if least is not None:
-        for word, _ in sorted(counted.where(F.col("level") >= least).select("word", "n").collect(), key=lambda r: (-r.n, r.word)):
+    for word, _ in sorted(counted.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word)):
+        if is_wordlike(word):
             ranks.setdefault(word, len(ranks) + 1)
     return ranks
 

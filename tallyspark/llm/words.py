@@ -131,8 +131,8 @@ def words_of(texts: pa.Array, rule: WordRule) -> Words:
     return Words(data, offsets, row, first, start, end, mix(key))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about ``limit`` bytes of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES, most: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``limit`` bytes of text and ``most`` rows, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -140,5 +140,6 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         at = 0
         while at < batch.num_rows:
             stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
+            stop = min(stop, at + most)
             yield batch.slice(at, stop - at)
             at = stop
