@@ -1,62 +1,81 @@
-"""Put documents into shards of equal count, equal texts together where they fit.
-
-Documents with the same text form a group. Large groups are placed one by one, the largest
-first, small ones in a row over the room that is left. Groups that fit no shard whole and
-documents of their own then fill each shard up to exactly its share.
+"""Put documents into shards of equal count by balanced label propagation.
+
+Documents with the same text are neighbours, and a cut link is one between two shards.
+Every document starts with a shard by chance as its label. Round by round, documents move
+to the shard that most of their neighbours name, among those with room for all of them;
+where more want to go than the quota allows, the largest groups go first and the others
+look again in the next round. Documents without links then fill each shard up to exactly
+its share.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.staging import staged
 
-_PARTS = 1024
-LISTED = 50_000  #: about how many groups are placed one by one, whatever the corpus size
+_PARTS = 256
+_BROADCAST_GROUPS = 50_000  #: groups holding one row in so many or more are joined by broadcast, the others by shuffle
+
+
+def _part(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns, F.lit("part")), F.lit(_PARTS))
 
 
-def _numbered(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """``rows`` with ``rank``, counting from 0 within ``key``, without gathering a key in one task."""
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(_PARTS)))
-    sizes = rows.groupBy(key, "part").count()
+def _with_begin(rows: DataFrame, key: str, order: list[str | Column], weight: str) -> DataFrame:
+    """``rows`` with ``begin``: the ``weight`` of all rows of their ``key`` before them, by ``part`` and then ``order``.
+
+    No key is gathered in one task, only each of its parts.
+    """
+    sizes = rows.groupBy(key, "part").agg(F.sum(weight).alias("part_weight"))
     before = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(key, "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))
-    within = Window.partitionBy(key, "part").orderBy(*order)
+    starts = sizes.select(key, "part", F.coalesce(F.sum("part_weight").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy(key, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("row", F.row_number().over(within) - 1).join(F.broadcast(starts), [key, "part"])
-        .withColumn("rank", F.col("begin") + F.col("row")).drop("part", "begin", "row")
-    )  # starts has at most shards * parts rows
+        rows.withColumn("inner", F.coalesce(F.sum(weight).over(within), F.lit(0))).join(F.broadcast(starts), [key, "part"])
+        .withColumn("begin", F.col("start") + F.col("inner")).drop("part", "start", "inner")
+    )  # starts has a row for each key and part, whatever the number of rows
 
 
-def _place(sizes: list[int], quota: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """A shard for each group, given largest first, and the room left; -1 where no shard has room for it whole.
+def _pick(values: np.ndarray, index: str | Column) -> Column:
+    return F.element_at(F.array(*(F.lit(x.item()) for x in values)), (F.col(index) if isinstance(index, str) else index) + 1)
 
-    Groups go where most room is, or, if that leaves one out, to the fullest shard that can take them.
-    """
-    found = []
-    for tight in (False, True):
-        room, at = quota.copy(), []
-        for n in sizes:
-            s = int(np.argmin(np.where(room >= n, room, quota.max() + 1)) if tight else np.argmax(room))
-            at.append(s if room[s] >= n else -1)
-            room[s] -= n * (room[s] >= n)
-        found.append((at, room))
-        if -1 not in [s for s, n in zip(at, sizes, strict=True) if n <= quota.max()]:
-            break
-    return min(found, key=lambda x: x[1].sum())
 
+def _aim(room: np.ndarray, turn: int) -> Column:
+    """The shard that most neighbours name among those with room for the whole group, else one by chance, else null."""
+    chance = lambda s: F.pmod(F.xxhash64("group", s, F.lit(turn)), F.lit(1 << 30))
+    named = F.filter("labels", lambda x: _pick(room, x["shard"]) >= F.col("n"))
+    named = F.array_max(F.transform(named, lambda x: F.struct(x["n"].alias("n"), chance(x["shard"]).alias("c"), x["shard"].alias("shard"))))
+    open_shards = F.filter(F.array(*(F.lit(s) for s in range(len(room)))), lambda s: _pick(room, s) >= F.col("n"))
+    # the smallest of these waiting times falls to each shard in proportion to its room
+    wait = lambda s: -F.log((chance(s) + 1) / float((1 << 30) + 1)) / _pick(room, s)
+    other = F.array_min(F.transform(open_shards, lambda s: F.struct(wait(s).alias("wait"), s.alias("shard"))))
+    return F.coalesce(named["shard"], other["shard"])
 
-def _pick(values: np.ndarray, index: str) -> Column:
-    return F.element_at(F.array(*(F.lit(x.item()) for x in values)), F.col(index) + 1)
 
+def propagate_labels(groups: DataFrame, room: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """A shard for each group that fits one whole: (group, n, shard), and the room left.
 
-def _part_of(index: str, ends: np.ndarray) -> Column:
-    shard = F.lit(0)
-    for end in ends[:-1]:
-        shard = shard + (F.col(index) >= int(end)).cast("int")
-    return shard
+    ``groups``: group, n (its documents) and labels (n, shard), how many of them name which
+    shard. Every round settles at least the largest group that wants to go to each shard,
+    so the rounds end; a group that no shard can take whole any more is left out.
+    """
+    room, settled, turn = room.copy(), [], 0
+    while True:
+        wishes = groups.withColumn("aim", _aim(room, turn)).where("aim is not null")
+        size_class = F.lit(511) - F.floor(F.log2("n") * 8).cast("int")  # larger groups first, to within a tenth
+        wishes = _with_begin(wishes.withColumn("part", size_class * _PARTS + _part("group")), "aim", [F.desc("n"), "group"], "n")
+        moved = staged(wishes.withColumn("goes", F.col("begin") + F.col("n") <= _pick(room, "aim")), "moves")
+        settled.append(moved.where("goes").select("group", "n", F.col("aim").alias("shard")))
+        for shard, n in settled[-1].groupBy("shard").agg(F.sum("n")).collect():  # a row per shard
+            room[shard] -= n
+        groups, turn = moved.where("not goes").select("group", "n", "labels"), turn + 1
+        if groups.isEmpty():
+            return reduce(DataFrame.unionByName, settled), room
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,10 +83,10 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     Shard counts differ by one at most, and slots count from 0 in each shard without
     gaps. ``size`` is the text's UTF-8 length plus one. Equal texts share a shard as far
-    as quotas allow; a group larger than a shard is spread over several. A null text
-    counts as empty and is linked with nothing. Rows without an id or repeating one are
-    placed like any other; which of two identical rows gets which slot is not fixed.
-    Other columns are ignored.
+    as quotas allow; a group larger than a shard fills whole shards, and what is left of
+    it goes where room is. A null text counts as empty and is linked with nothing. Rows
+    without an id or repeating one are placed like any other; which of two identical rows
+    gets which slot is not fixed. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = staged(
@@ -76,35 +95,33 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     )
     total = rows.count()
     quota = np.array([total // shards + (s < total % shards) for s in range(shards)])
-    groups = staged(rows.where("group is not null").groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "groups")
-    large = max(2, total // LISTED)
-    listed = sorted(groups.where(F.col("n") >= large).collect(), key=lambda r: (-r.n, r.group))  # at most LISTED rows, or twice that
-    at, room = _place([r.n for r in listed], quota)
-    known = docs.sparkSession.createDataFrame([(r.group, s) for r, s in zip(listed, at, strict=True)], "group long, shard int")
-    # small groups lie in a row, cut into shards where a group begins; the last one may reach over by large - 1
-    small = groups.where(F.col("n") < large).withColumn("part", F.pmod(F.xxhash64("group"), F.lit(_PARTS)).cast("int"))
-    sums = dict(small.groupBy("part").agg(F.sum("n")).collect())  # at most _PARTS rows
-    begin = np.cumsum([0, *(sums.get(p, 0) for p in range(_PARTS))])
-    wide = np.maximum(0, room - large + 1)
-    wide = wide if wide.sum() >= begin[-1] else room
-    ends = np.ceil(np.cumsum(wide) * (begin[-1] / max(1, wide.sum()))).astype(np.int64)
-    before = Window.partitionBy("part").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    start = _pick(begin[:-1], "part") + F.coalesce(F.sum("n").over(before), F.lit(0))
-    small = small.withColumn("start", start).select("group", _part_of("start", ends).alias("shard"))
-    linked = rows.join(F.broadcast(known), "group", "left")
-    free = linked.where("shard is null").drop("shard").join(small, "group", "left")
-    linked = staged(linked.where("shard is not null").unionByName(free), "linked")
-
-    order = ["doc_id", "text_crc32", "size"]
-    placed = _numbered(linked.where("shard >= 0"), "shard", order).withColumn("stays", F.col("rank") < _pick(quota, "shard"))
-    placed = staged(placed, "placed")
-    stay = np.zeros(shards, np.int64)
-    for s, n in placed.where("stays").groupBy("shard").count().collect():
-        stay[s] = n
-    ends = np.cumsum(quota - stay)
-    columns = ["doc_id", "size", "text_crc32"]
-    rest = linked.where("shard is null or shard < 0").select(*columns).unionByName(placed.where("not stays").select(*columns))
-    rest = _numbered(rest.withColumn("all", F.lit(0)), "all", order)
-    rest = rest.withColumn("shard", _part_of("rank", ends)).withColumn("slot", F.col("rank") - _pick(ends - quota, "shard"))
-    columns += ["shard", "slot"]
-    return placed.where("stays").withColumnRenamed("rank", "slot").select(*columns).unionByName(rest.select(*columns))
+    label = F.pmod(F.xxhash64("doc_id", "size"), F.lit(shards)).cast("int").alias("shard")
+    named = rows.where("group is not null").groupBy("group", label).agg(F.count("*").alias("n"))
+    groups = named.groupBy("group").agg(F.sum("n").alias("n"), F.collect_list(F.struct("n", "shard")).alias("labels")).where("n > 1")
+    groups = staged(groups, "groups")
+
+    # groups larger than a shard, fewer than there are shards, get the last shards for themselves
+    large = sorted(groups.where(F.col("n") > int(quota.max(initial=0))).select("group", "n").collect(), key=lambda r: (-r.n, r.group))
+    taken = sum(r.n // int(quota.max()) for r in large)
+    room = np.where(np.arange(shards) < shards - taken, quota, 0)
+    known, room = propagate_labels(groups.where(F.col("n") <= int(quota.max(initial=0))), room)
+    load = np.where(np.arange(shards) < shards - taken, quota - room, 0)
+
+    often = F.col("n") * _BROADCAST_GROUPS >= total
+    linked = rows.join(F.broadcast(known.where(often).select("group", "shard")), "group", "left")
+    rarely = known.where(~often).select("group", F.col("shard").alias("other"))
+    free = linked.where("shard is null").join(rarely, "group", "left").withColumn("shard", F.col("other")).drop("other")
+    linked = staged(linked.where("shard is not null").unionByName(free).withColumn("one", F.lit(1)), "linked")
+
+    order, columns = ["doc_id", "text_crc32", "size"], ["doc_id", "size", "text_crc32", "shard", "slot"]
+    placed = _with_begin(linked.where("shard is not null").withColumn("part", _part("doc_id")), "shard", order, "one").withColumnRenamed("begin", "slot")
+    # the others fill the shards from the last to the first, the large groups before all
+    turn = F.lit(len(large))
+    for i, r in enumerate(large):
+        turn = F.when(F.col("group") == r.group, i).otherwise(turn)
+    rest = linked.where("shard is null").withColumn("all", F.lit(0)).withColumn("part", turn * _PARTS + _part("doc_id"))
+    rest = _with_begin(rest, "all", order, "one")
+    ends = np.cumsum((quota - load)[::-1])
+    step = reduce(lambda s, end: s + (F.col("begin") >= int(end)).cast("int"), ends[:-1], F.lit(0))
+    rest = rest.withColumn("step", step).withColumn("slot", F.col("begin") - _pick(ends - quota[::-1], "step")).withColumn("shard", F.lit(shards - 1) - F.col("step"))
+    return placed.select(*columns).unionByName(rest.select(*columns))
