@@ -2,8 +2,9 @@
 
 Of every run of neighbouring k-word hashes the smallest is kept, on both sides. A
 document that shares ``window`` consecutive words with a benchmark item therefore
-shares a fingerprint inside them. Fingerprints are joined, and around each hit the
-shared words are extended to every whole window that really occurs in the item.
+shares a fingerprint inside them. Fingerprints are joined, and each hit is extended to
+the whole windows around it, which are joined with the items' windows by hash. No text
+of an item travels with a document, however many items share a phrase.
 """
 
 from __future__ import annotations
@@ -36,67 +37,86 @@ def fingerprints(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at[pick], mix(key[pick] + U64(window))
 
 
-def _printed(windows: list[int], own_length: bool):
-    """Fingerprint rows; with ``own_length`` a short text is one window of all its words."""
+def _printed(sizes: list[int]):
+    """Fingerprints of every text for windows of each of ``sizes``: print, id, place, size."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            words = words_of(piece.column("text"), ALNUM_LOWER)
-            count, ids = np.diff(words.first), piece.column("id").to_numpy()
-            for window in windows:
-                at, key = fingerprints(words, window)
+            words, ids = words_of(piece.column("text"), ALNUM_LOWER), piece.column("doc_id").to_numpy()
+            for size in sizes:
+                at, key = fingerprints(words, size)
                 row = words.row[at]
-                if own_length:
-                    fits = np.minimum(count, windows[-1])[row] == window
-                    at, key, row = at[fits], key[fits], row[fits]
                 yield pa.record_batch(
-                    [pa.array(key.view(np.int64)), pa.array(ids[row]), pa.array((at - words.first[row]).astype(np.int32))],
-                    names=["print", "id", "place"],
+                    [pa.array(key.view(np.int64)), pa.array(ids[row]), pa.array((at - words.first[row]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32))],
+                    names=["print", "doc_id", "place", "size"],
                 )
 
     return emit
 
 
-def _extend(window: int):
-    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+def _item_windows(window: int):
+    """Every window of every item, and the fingerprints it takes to find them; a shorter item is one window."""
 
-    def hits_of(words: Words, row: int, item: Words, of: int, places: np.ndarray) -> np.ndarray:
-        """First words of the row's windows that hold a hit and occur in the item."""
-        length = min(window, int(item.first[of + 1] - item.first[of]))
-        low, high = words.first[row], words.first[row + 1]
-        starts = np.unique(low + places[:, None] - np.arange(length))
-        starts = starts[(starts >= low) & (starts + length <= high)]
-        theirs = np.arange(item.first[of], item.first[of + 1] - length + 1)
-        roll = lambda key, at: sum((key[at + j] * mix(np.full(1, U64(j + 1))) for j in range(length)), np.zeros(len(at), U64))
-        return starts[np.isin(roll(words.key, starts), roll(item.key, theirs))] - low
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            words = words_of(piece.column("text"), ALNUM_LOWER)
-            hits = piece.column("hits").to_pylist()
-            texts = [h["text"] for found in hits for h in found or ()]
-            items = words_of(pa.array(texts, pa.string()), ALNUM_LOWER)
-            n_hit, named, covered, of = [], [], [], 0
-            for row, found in enumerate(hits):
-                change, ids = np.zeros(words.first[row + 1] - words.first[row] + 1, np.int32) if found else None, set()
-                for h in found or ():
-                    starts = hits_of(words, row, items, of, np.array(h["places"]))
-                    if len(starts):
-                        ids.update(h["item_ids"])
-                        np.add.at(change, starts, 1)
-                        np.add.at(change, starts + min(window, int(items.first[of + 1] - items.first[of])), -1)
-                    of += 1
-                inside = np.cumsum(change) > 0 if found else np.zeros(1, bool)
-                edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-                covered.append([{"start": int(a), "end": int(b)} for a, b in zip(edge[::2], edge[1::2], strict=True)])
-                n_hit.append(int(inside.sum()))
-                named.append(sorted(ids))
+            words, ids = words_of(piece.column("text"), ALNUM_LOWER), piece.column("item_id").to_numpy()
+            length = np.minimum(np.diff(words.first), window)
+            for size in np.unique(length[length > 0]).tolist():
+                for is_print, (at, key) in ((False, words.grams(size)), (True, fingerprints(words, size))):
+                    fits = length[words.row[at]] == size
+                    at, key = at[fits], key[fits] if is_print else mix(key[fits] + U64(size))
+                    yield pa.record_batch(
+                        [pa.array(key.view(np.int64)), pa.array(ids[words.row[at]]), pa.array(np.full(len(at), size, np.int32)), pa.array(np.full(len(at), is_print))],
+                        names=["key", "item_id", "size", "is_print"],
+                    )
+
+    return emit
+
+
+def _listed(column: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
+    """The row of every struct in a column of lists, and the structs' ``fields``."""
+    inner = column.flatten()
+    return np.repeat(np.arange(len(column)), column.value_lengths().to_numpy()), *(inner.field(f).to_numpy() for f in fields)
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window around a document's matched fingerprints, by its hash."""
+    for piece in slices(batches, "text"):
+        words = words_of(piece.column("text"), ALNUM_LOWER)
+        row, place, size_of = _listed(piece.column("met"), "place", "size")
+        for size in np.unique(size_of).tolist():
+            printed = (words.first[row] + place)[size_of == size]
+            at, key = words.grams(size)
+            near = np.isin(at, printed[:, None] - np.arange(size - (size + 1) // 2 + 1))
+            at, key = at[near], mix(key[near] + U64(size))
+            of = words.row[at]
             yield pa.record_batch(
-                [piece.column("doc_id"), pa.array(np.diff(words.first)), pa.array(n_hit, pa.int64()), pa.array(named, pa.list_(pa.int64())), pa.array(covered, spans)],
-                names=["doc_id", "n_words", "n_hit", "items", "spans"],
+                [piece.column("doc_id").take(pa.array(of)), piece.column("text_hash").take(pa.array(of)), pa.array(key.view(np.int64))]
+                + [pa.array((at - words.first[of]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32))],
+                names=["doc_id", "text_hash", "key", "start", "size"],
             )
 
-    return extend
+
+def _cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count and join up the words of each document that lie in its hit windows."""
+    for piece in slices(batches, "text"):
+        words = words_of(piece.column("text"), ALNUM_LOWER)
+        row, start, size = _listed(piece.column("hits"), "start", "size")
+        change = np.zeros(len(words.row) + 1, np.int64)
+        np.add.at(change, words.first[row] + start, 1)
+        np.add.at(change, words.first[row] + start + size, -1)
+        hit = np.flatnonzero(np.cumsum(change) > 0)
+        of = words.row[hit]
+        seam = (np.diff(hit) > 1) | (np.diff(of) > 0)
+        low, high = hit[np.concatenate([[True], seam])[: len(hit)]], hit[np.concatenate([seam, [True]])[: len(hit)]] + 1
+        first = words.first[words.row[low]]
+        spans = pa.StructArray.from_arrays([pa.array((x - first).astype(np.int32)) for x in (low, high)], ["start", "end"])
+        edges = np.searchsorted(words.row[low], np.arange(piece.num_rows + 1)).astype(np.int32)
+        yield pa.record_batch(
+            [piece.column("doc_id"), pa.array(np.diff(words.first)), pa.array(np.bincount(of, minlength=piece.num_rows))]
+            + [piece.column("items"), pa.ListArray.from_arrays(pa.array(edges), spans)],
+            names=["doc_id", "n_words", "n_hit", "items", "spans"],
+        )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text", short_items: bool = True) -> DataFrame:
@@ -111,25 +131,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
     without an id or without words match nothing; items with equal texts are all named.
     Rows that repeat an id are each judged by their own text. Other columns are ignored.
     """
-    rows = text_rows(docs, id_col, text_col)
-    items = staged(
-        benchmark.where("item_id is not null and text is not null").groupBy("text")
-        .agg(F.min("item_id").cast("long").alias("id"), F.sort_array(F.collect_set(F.col("item_id").cast("long"))).alias("item_ids")),
-        "items",
+    rows = text_rows(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    theirs = items.mapInArrow(_item_windows(window), "key long, item_id long, size int, is_print boolean")
+    theirs = staged(theirs if short_items else theirs.where(F.col("size") == window), "items")
+    sizes = sorted(r["size"] for r in theirs.select("size").distinct().collect())  # at most ``window`` numbers
+    prints = theirs.where("is_print").select(F.col("key").alias("print")).distinct()
+    named = theirs.where("not is_print").groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+    ours = rows.where("doc_id is not null").select("doc_id", "text").mapInArrow(_printed(sizes), "print long, doc_id long, place int, size int")
+    met = staged(ours.join(prints, "print").groupBy("doc_id").agg(F.collect_set(F.struct("place", "size")).alias("met")), "met")
+    around = rows.join(met, "doc_id").mapInArrow(_extend, "doc_id long, text_hash long, key long, start int, size int")
+    hits = around.join(named, "key").groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"), F.collect_set(F.struct("start", "size")).alias("hits")
     )
-
-    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
-            count = np.diff(words_of(piece.column("text"), ALNUM_LOWER).first)
-            yield pa.record_batch([pa.array(np.unique(np.minimum(count[count > 0], window)), pa.int64())], names=["n"])
-
-    short = {r.n for r in items.select("text").mapInArrow(lengths, "n long").distinct().collect()} if short_items else set()  # at most ``window`` numbers
-    windows = sorted(short | {window})
-    form = "print long, id long, place int"
-    theirs = staged(items.select("id", "text").mapInArrow(_printed(windows, True), form).select("print", F.col("id").alias("item")).distinct(), "prints")
-    ours = rows.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").mapInArrow(_printed(windows, False), form)
-    met = ours.join(theirs, "print").groupBy("id", "item").agg(F.collect_set("place").alias("places"))
-    named = met.join(items.withColumnRenamed("id", "item"), "item")
-    hits = named.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list(F.struct("text", "item_ids", "places")).alias("hits"))
-    form = "doc_id long, n_words long, n_hit long, items array<long>, spans array<struct<start:int,end:int>>"
-    return rows.join(staged(hits, "hits"), "doc_id", "left").mapInArrow(_extend(window), form)
+    judged = rows.join(staged(hits, "hits"), ["doc_id", "text_hash"], "left").select(
+        "doc_id", "text", F.coalesce("items", F.array().cast("array<long>")).alias("items"),
+        F.coalesce("hits", F.array().cast("array<struct<start:int,size:int>>")).alias("hits"),
+    )
+    return judged.mapInArrow(_cover, "doc_id long, n_words long, n_hit long, items array<long>, spans array<struct<start:int,end:int>>")
