@@ -224,7 +224,8 @@ def near_duplicates(
     known = signed.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
     equal = known.groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = staged(known.select("doc_id", *same).join(equal, same).where("doc_id <> first_id").distinct(), "copies")
+    equal = staged(equal, "equal")  # with both sides read from tables, the join can split a large group of copies
+    copies = staged(known.select("doc_id", *same).join(equal, same).where("doc_id <> first_id"), "copies")
     spread = (
         known.join(copies, ["doc_id", *same], "left_anti")  # another row of the id may have another text
         .select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.explode(F.arrays_zip("keys", "places")).alias("s"))
