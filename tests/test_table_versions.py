@@ -7,6 +7,7 @@ import datetime as dt
 import fixtures as X
 
 from tallyspark.plans import ingest as I
+from tallyspark.sources import warehouse
 from tallyspark.sources.warehouse import Warehouse
 
 DAY, NOW = dt.date(2025, 12, 1), dt.datetime(2025, 12, 1)
@@ -53,3 +54,17 @@ def test_taken_back_runs_leave_no_trace_and_load_again(spark, work):
     assert (left.receipt_token, left.user_role) == ("r11", "Manager")
     I.ingest_inbox(spark, inbox, wh, history, DAY, NOW)
     assert X.tx(6) in str(_rows(wh, "fact_sales")) and "r9" not in str(_rows(wh, "fact_sales"))
+
+
+def test_large_buckets_are_merged_by_several_tasks(spark, work, monkeypatch):
+    monkeypatch.setattr(warehouse, "TASK_ROWS", 20)
+    monkeypatch.setattr(I, "TASK_ROWS", 20)  # the corrections of sale 1 make up most lines, and are folded first
+    sale = lambda n, line, amount: (1, line, X.st(n), X.tx(n), "r", "2024-01-30 09:00:00", amount, "Cashier")
+    lines = [sale(n, n, "$1.00") for n in range(1, 201)] + [sale(1, 200 + n, f"${n}.00") for n in range(1, 301)]
+    wh = Warehouse(spark, work, fact_buckets=2)
+    I.ingest_inbox(spark, X.inbox(spark, [(1, "sales_20240131.csv", 1)], lines, []), wh, X.empty_history(spark), DAY, NOW)
+    amounts = {r.transaction_id: str(r.amount) for r in wh.table("fact_sales").collect()}
+    assert len(amounts) == wh.table("fact_sales").count() == 200 and amounts[X.tx(1)] == "300.00"
+    files = wh.snapshot("fact_sales").inputFiles()
+    assert len(files) > 2 * len(wh.version(wh.commit_rows()[-1]["commit"])["fact_sales"])
+    assert max(spark.read.parquet(f).count() for f in files) <= 40
