@@ -6,9 +6,11 @@ import datetime as dt
 
 import fixtures as X
 
+from tallyspark.operators import reports as R
 from tallyspark.plans import ingest as I
 from tallyspark.sources import warehouse
 from tallyspark.sources.warehouse import Warehouse
+from tallyspark.streaming.ingest_stream import latest_daily_sales, refresh_daily_sales
 
 DAY, NOW = dt.date(2025, 12, 1), dt.datetime(2025, 12, 1)
 
@@ -68,3 +70,18 @@ def test_large_buckets_are_merged_by_several_tasks(spark, work, monkeypatch):
     files = wh.snapshot("fact_sales").inputFiles()
     assert len(files) > 2 * len(wh.version(wh.commit_rows()[-1]["commit"])["fact_sales"])
     assert max(spark.read.parquet(f).count() for f in files) <= 40
+
+
+def test_daily_sales_follow_few_and_all_buckets(spark, work):
+    sale = lambda delivery, n, day: (delivery, n, X.st(n % 5), X.tx(n), "r", f"2024-01-{day} 09:00:00", f"${n}.00", "Cashier")
+    files = [(d, f"sales_2024020{d}.csv", d) for d in (1, 2, 3)]
+    lines = [*(sale(1, n, 10 + n % 3) for n in range(1, 80)), sale(2, 7, 20), *(sale(3, n, 12 + n % 4) for n in range(1, 80))]
+    inbox, wh = X.inbox(spark, files, lines, []), Warehouse(spark, work, fact_buckets=8)
+    I.bootstrap(wh, X.empty_history(spark))
+    for run in (1, 2, 3):
+        before = wh.commit_rows()[-1]
+        I.ingest_inbox(spark, inbox, wh, None, DAY, NOW, run_id=run)
+        after = wh.commit_rows()[-1]
+        refresh_daily_sales(wh, (before["commit"], before["number"]), (after["commit"], after["number"]), DAY)
+        whole = R.daily_sales_aggregates(wh.table("fact_sales"), DAY)
+        assert sorted(map(str, latest_daily_sales(wh).select(whole.columns).collect())) == sorted(map(str, whole.collect()))
