@@ -48,8 +48,8 @@ def store_dimension_by_run(versions: DataFrame, runs: DataFrame) -> DataFrame:
     states = versions.groupBy("store_token", _run_of("first_seq").alias("run")).agg(
         F.max_by(F.struct("store_name", "updated_at"), "first_seq").alias("_s")
     )
-    spread = _spread(states, ["store_token"], runs)
-    return spread.join(first_group, "store_token").select(
+    # joined before the rows are repeated for every run, so that only one row a state is shuffled
+    return _spread(states.join(first_group, "store_token"), ["store_token"], runs).select(
         "run_id",
         "store_token",
         "store_group",

@@ -41,3 +41,11 @@ def test_replay_equals_runs_one_by_one(spark, data_dir, work):
         assert spark_rows(by_run.where(F.col("run_id") == r).drop("run_id")) == daily_after[r]
         assert spark_rows(dims.where(F.col("run_id") == r).drop("run_id")) == dims_after[r]
     assert H.BEFORE_RUNS < min(runs)
+
+
+def test_store_states_are_shuffled_before_they_are_repeated_for_every_run(spark):
+    seq = "first_seq struct<run_id:long,file_name:string,delivery_id:long,line_no:long>"
+    versions = spark.createDataFrame([], f"store_token string, store_group string, store_name string, updated_at timestamp_ntz, {seq}")
+    found = H.store_dimension_by_run(versions, spark.range(3).toDF("run_id"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("BroadcastNestedLoopJoin") < plan.index("Join", plan.index("BroadcastNestedLoopJoin") + 30)
