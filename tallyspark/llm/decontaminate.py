@@ -99,26 +99,34 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count and join up the words of each document that lie in its hit windows."""
-    for piece in slices(batches, "text"):
-        words = words_of(piece.column("text"), ALNUM_LOWER)
-        row, start, size = _listed(piece.column("hits"), "start", "size")
-        change = np.zeros(len(words.row) + 1, np.int64)
-        np.add.at(change, words.first[row] + start, 1)
-        np.add.at(change, words.first[row] + start + size, -1)
-        hit = np.flatnonzero(np.cumsum(change) > 0)
-        of = words.row[hit]
-        seam = (np.diff(hit) > 1) | (np.diff(of) > 0)
-        low, high = hit[np.concatenate([[True], seam])[: len(hit)]], hit[np.concatenate([seam, [True]])[: len(hit)]] + 1
-        first = words.first[words.row[low]]
-        spans = pa.StructArray.from_arrays([pa.array((x - first).astype(np.int32)) for x in (low, high)], ["start", "end"])
-        edges = np.searchsorted(words.row[low], np.arange(piece.num_rows + 1)).astype(np.int32)
+    for batch in batches:
+        row, start, size = _listed(batch.column("hits"), "start", "size")
+        order = np.lexsort((start, row))
+        row, start = row[order], start[order].astype(np.int64)
+        end = start + size[order]
+        past = np.zeros(batch.num_rows, np.int64)
+        np.maximum.at(past, row, end + 1)
+        shift = (np.cumsum(past) - past)[row]  # lays the documents end to end, a word apart
+        reach = np.maximum.accumulate(end + shift)
+        opens = np.concatenate([[True], (start + shift)[1:] > reach[:-1]])[: len(row)]
+        closes = np.concatenate([opens[1:], [True]])[: len(row)]
+        of, low, high = row[opens], start[opens], (reach - shift)[closes]
+        spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (low, high)], ["start", "end"])
+        edges = np.searchsorted(of, np.arange(batch.num_rows + 1)).astype(np.int32)
+        n_hit = np.bincount(of, high - low, minlength=batch.num_rows).astype(np.int64)
         yield pa.record_batch(
-            [piece.column("doc_id"), pa.array(np.diff(words.first)), pa.array(np.bincount(of, minlength=piece.num_rows))]
-            + [piece.column("items"), pa.ListArray.from_arrays(pa.array(edges), spans)],
-            names=["doc_id", "n_words", "n_hit", "items", "spans"],
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(n_hit), batch.column("items"), pa.ListArray.from_arrays(pa.array(edges), spans)],
+            names=["doc_id", "text_hash", "n_hit", "items", "spans"],
         )
 
 
+def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each document."""
+    for piece in slices(batches, "text"):
+        n_words = np.diff(words_of(piece.column("text"), ALNUM_LOWER).first)
+        yield pa.record_batch([piece.column("doc_id"), piece.column("text_hash"), pa.array(n_words.astype(np.int64))], names=["doc_id", "text_hash", "n_words"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text", short_items: bool = True) -> DataFrame:
     """Benchmark words in every document: doc_id, n_words, n_hit, items, spans.
 
@@ -145,8 +153,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
     hits = around.join(named, "key").groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"), F.collect_set(F.struct("start", "size")).alias("hits")
     )
-    judged = rows.join(staged(hits, "hits"), ["doc_id", "text_hash"], "left").select(
-        "doc_id", "text", F.coalesce("items", F.array().cast("array<long>")).alias("items"),
-        F.coalesce("hits", F.array().cast("array<struct<start:int,size:int>>")).alias("hits"),
+    spans = "array<struct<start:int,end:int>>"
+    covered = staged(hits.mapInArrow(_cover, f"doc_id long, text_hash long, n_hit long, items array<long>, spans {spans}"), "hits")
+    # only word counts meet the hits, so no text is shuffled for them
+    return rows.mapInArrow(_sized, "doc_id long, text_hash long, n_words long").join(covered, ["doc_id", "text_hash"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<long>")).alias("items"), F.coalesce("spans", F.array().cast(spans)).alias("spans"),
     )
-    return judged.mapInArrow(_cover, "doc_id long, n_words long, n_hit long, items array<long>, spans array<struct<start:int,end:int>>")
