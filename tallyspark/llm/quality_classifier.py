@@ -106,6 +106,20 @@ def train_grade_model(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndar
     return GradeModel(weights, thresholds)
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model learned from counted texts (doc_id, grade, features, vals); no row if none has a grade above 0."""
+    found = list(batches)
+    if not found:
+        return
+    learned = pa.Table.from_batches(found)
+    grades, ids = (learned.column(c).to_numpy() for c in ("grade", "doc_id"))
+    if len(grades) and grades.max() > 0:
+        order = np.lexsort((grades, ids))
+        features, values = _cells(learned.column("features"), np.int32), _cells(learned.column("vals"), np.float16)
+        model = train_grade_model([(features[i], values[i]) for i in order], grades[order])
+        yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.thresholds.tobytes()])], names=["weights", "thresholds"])
+
+
 def _cells(column: pa.ChunkedArray, kind: type[np.generic]) -> list[np.ndarray]:
     """The cells of a binary column as number arrays, without a copy."""
     found = []
@@ -146,15 +160,10 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, most: int = 20_000, lea
             )
 
     known = (rows if examples is None else text_rows(examples, id_col, text_col)).where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most ``most`` ratings
-    learned = known.mapInArrow(count, "doc_id long, grade int, features binary, vals binary").toArrow()  # at most ``most`` rows
-    grades, ids = (learned.column(c).to_numpy() for c in ("grade", "doc_id"))
-    model = None
-    if len(grades) and grades.max() > 0:
-        order = np.lexsort((grades, ids))
-        features, values = _cells(learned.column("features"), np.int32), _cells(learned.column("vals"), np.float16)
-        model = train_grade_model([(features[i], values[i]) for i in order], grades[order])
-        del features, values
-    del learned
+    learned = known.mapInArrow(count, "doc_id long, grade int, features binary, vals binary")
+    # at most ``most`` rows, learned from on a worker: the driver gets the weights only
+    fitted = learned.repartition(1).mapInArrow(_fit, "weights binary, thresholds binary").collect()
+    model = GradeModel(*(np.frombuffer(x) for x in fitted[0])) if fitted else None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
