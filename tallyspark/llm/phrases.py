@@ -26,6 +26,7 @@ from tallyspark.llm.words import CLAUSE_ENDS, CLAUSE_LOWER, Words, slices, words
 
 SHARD_WORDS = 1 << 19  #: words of one language that make a shard
 OPEN_SHARDS = 8  #: as many full shards' words are gathered at a time, whatever the number of languages
+PIECE_WORDS = 1 << 11  #: word numbers in one row of a shard's text; Parquet holds many rows in memory at a time
 _PARTS = 64
 _MARK = np.isin(np.arange(256), CLAUSE_ENDS)
 
@@ -140,17 +141,26 @@ class _Shard:
         self.spelled.append(_spelled(words, at[first]))
         self.size += len(key)
 
-    def row(self, number: int, lang: str) -> pa.RecordBatch:
-        """The shard as one row: its clauses as word numbers from 1, each led by 0, and the words with their counts."""
+    def rows(self, number: int, lang: str) -> pa.RecordBatch:
+        """The shard as rows: its words with their counts, then its text in pieces: word numbers from 1, each clause led by 0."""
         known, first = np.unique(np.concatenate(self.seen), return_index=True)
         word = np.searchsorted(known, np.concatenate(self.keys)).astype(np.int32) + 1
         begins = np.concatenate(self.begins)
         text = np.zeros(len(word) + begins.sum(), np.int32)
         text[np.arange(len(word)) + np.cumsum(begins)] = word
+        pieces = [text[at : at + PIECE_WORDS].tobytes() for at in range(0, len(text), PIECE_WORDS)]
         spelled = pa.chunked_array(self.spelled).take(pa.array(first)).combine_chunks().cast(pa.string())
         counts = pa.array(np.bincount(word, minlength=len(known) + 1)[1:].astype(np.int64))
-        vocabulary = pa.ListArray.from_arrays([0, len(known)], pa.StructArray.from_arrays([spelled, counts], ["word", "n"]))
-        return pa.record_batch([pa.array([number]), pa.array([lang]), pa.array([text.tobytes()]), vocabulary], ["shard", "lang", "text", "vocabulary"])
+        words, size = len(known), len(known) + len(pieces)
+        columns = {
+            "shard": pa.array(np.full(size, number)),
+            "lang": pa.repeat(lang, size),
+            "place": pa.array(np.concatenate([np.arange(words), np.arange(len(pieces))])),
+            "word": pa.concat_arrays([spelled, pa.nulls(len(pieces), pa.string())]),
+            "n": pa.concat_arrays([counts, pa.nulls(len(pieces), pa.int64())]),
+            "text": pa.concat_arrays([pa.nulls(words, pa.binary()), pa.array(pieces, pa.binary())]),
+        }
+        return pa.record_batch(columns)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +183,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lang = max(open_shards, key=lambda x: open_shards[x].size)
             if open_shards[lang].size < SHARD_WORDS and sum(s.size for s in open_shards.values()) < OPEN_SHARDS * SHARD_WORDS:
                 break
-            yield open_shards.pop(lang).row(number, lang)
+            yield open_shards.pop(lang).rows(number, lang)
             number += 1
     for lang, shard in open_shards.items():
-        yield shard.row(number, lang)
+        yield shard.rows(number, lang)
         number += 1
 
 
@@ -194,8 +204,9 @@ def _counted(length: int):
         ids, place = ids[order := np.argsort(ids)], place[order]
         within = [np.searchsorted(ids, known.column(name).to_numpy()[~is_word]) + 1 for name in names[:-1]] if length > 2 else None
         found = []
-        for text in shard.column("text").to_pylist() if len(ids) else []:
-            text = np.frombuffer(text, np.int32)
+        if len(ids) and len(shard):
+            pieces = shard.sort_by("place").column("text").to_pylist()
+            text = np.frombuffer(b"".join(pieces), np.int32)
             number = np.zeros(text.max(initial=0) + 1, np.int32)
             number[place + 1] = np.arange(1, len(ids) + 1)
             words, count = phrases_of(number[text], length, within)
@@ -243,8 +254,9 @@ def mine_phrases(
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    shards = staged(texts.mapInArrow(_shards, "shard long, lang string, text binary, vocabulary array<struct<word:string,n:long>>"), "phrase-shards")
-    words = shards.select("shard", "lang", F.posexplode("vocabulary").alias("place", "w")).select("shard", "lang", "place", "w.word", "w.n")
+    shards = staged(texts.mapInArrow(_shards, "shard long, lang string, place long, word string, n long, text binary"), "phrase-shards")
+    words = shards.where(F.col("word").isNotNull()).drop("text")
+    pieces = shards.where(F.col("text").isNotNull()).select("shard", "place", "text")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = staged(frequent.withColumn("id", F.monotonically_increasing_id()), "phrase-words")  # written, so ids stay
@@ -256,7 +268,7 @@ def mine_phrases(
     for length in range(2, longest + 1):
         names = [f"w{i}" for i in range(length)]
         schema = ", ".join(f"{name} long" for name in ["shard", *names, "n"])
-        found = shards.select("shard", "text").groupBy("shard").cogroup(beside.groupBy("of_shard")).applyInArrow(_counted(length), schema)
+        found = pieces.groupBy("shard").cogroup(beside.groupBy("of_shard")).applyInArrow(_counted(length), schema)
         total = F.sum("n").over(Window.partitionBy(*names))  # a phrase has one row a shard
         found = staged(found.withColumn("n", total).where(F.col("n") >= least), f"phrases-{length}")
         counts = counts.unionByName(found.groupBy(*names).agg(F.first("n").alias("n")).select(F.array(*names).alias("words"), "n"))

@@ -60,6 +60,15 @@ def _phrases(rows, longest, least, covered, top):
     return sorted(out)
 
 
+def test_shards_are_written_in_small_rows(spark, rows, monkeypatch):
+    written = {}
+    staged = phrases.staged
+    monkeypatch.setattr(phrases, "staged", lambda df, name: written.setdefault(name, staged(df, name)))
+    mine_phrases(spark.createDataFrame(rows, TEXTS).coalesce(1)).count()
+    texts = written["phrase-shards"].where("text is not null").selectExpr("octet_length(text) as size").collect()
+    assert len(texts) > 4 and max(r.size for r in texts) == 4 * phrases.PIECE_WORDS
+
+
 @pytest.mark.parametrize(("longest", "least", "top", "shard"), [(3, 10, 2000, 1 << 21), (3, 2, 20, 700), (5, 3, 2000, 1 << 21)])
 def test_phrases_equal_a_full_count(spark, rows, monkeypatch, longest, least, top, shard):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
