@@ -106,3 +106,13 @@ def test_trailing_line_breaks_and_zero_exponents(spark):
         assert tuple(got) == (None, None, None, "not_number")
     zero = spark.createDataFrame([("0e50",), ("-0.0E99",), ("10e50",)], "a string").select(C.clean_amount("a").cast("string"), C.amount_status("a")).collect()
     assert [tuple(r) for r in zero] == [("0.00", "ok"), ("0.00", "ok"), (None, "overflow")]
+
+
+def test_keys_come_back_from_their_bytes_and_uuids_take_sixteen(spark):
+    uuid = "00000000-0000-0000-0000-00000000000f"
+    texts = [uuid, uuid.replace("f", "0"), uuid.upper(), uuid + "\n", uuid[:-1], "", "a" * 16, "\0" * 17, "ünï", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, key string")
+    packed = C.pack_keys(rows, ["key"])
+    assert [len(r.key) for r in packed.orderBy("i").take(2)] == [16, 16]
+    assert packed.distinct().count() == len(texts)
+    assert [r.key for r in C.unpack_keys(packed, ["key"]).orderBy("i").collect()] == texts
