@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.cleaning import pack_keys, unpack_keys
 from tallyspark.schemas import FACT_KEY, MONEY_SUM_TYPE
 
 BEFORE_RUNS = -1
@@ -167,12 +168,14 @@ def fact_changes_by_run(versions: DataFrame) -> DataFrame:
     nulls are equal.
     """
     value = F.struct("amount", "transaction_time")
+    versions = pack_keys(versions, FACT_KEY)
     state = versions.groupBy(*FACT_KEY, _run_of("last_seq").alias("run_id")).agg(F.max_by(value, "last_seq").alias("new"))
     state = state.withColumn("old", F.lag("new").over(Window.partitionBy(*FACT_KEY).orderBy("run_id")))
     same = F.col("old.amount").eqNullSafe(F.col("new.amount")) & F.col("old.transaction_time").eqNullSafe(
         F.col("new.transaction_time")
     )
-    return state.where((F.col("run_id") > BEFORE_RUNS) & (F.col("old").isNull() | ~same)).select(
+    changed = state.where((F.col("run_id") > BEFORE_RUNS) & (F.col("old").isNull() | ~same))
+    return unpack_keys(changed, FACT_KEY).select(
         "run_id",
         *FACT_KEY,
         F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
