@@ -58,6 +58,16 @@ def test_taken_back_runs_leave_no_trace_and_load_again(spark, work):
     assert X.tx(6) in str(_rows(wh, "fact_sales")) and "r9" not in str(_rows(wh, "fact_sales"))
 
 
+def test_taking_back_joins_no_sale_by_its_key(spark, work, monkeypatch):
+    inbox, wh = X.three_runs(spark), Warehouse(spark, work)
+    I.ingest_inbox(spark, inbox, wh, X.empty_history(spark), DAY, NOW)
+    plans, write = [], Warehouse.write_buckets
+    monkeypatch.setattr(Warehouse, "write_buckets", lambda self, rows, *a: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or write(self, rows, *a))
+    I.roll_back(wh, 1, NOW)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "transaction_id" in line]
+
+
 def test_large_buckets_are_merged_by_several_tasks(spark, work, monkeypatch):
     monkeypatch.setattr(warehouse, "TASK_ROWS", 20)
     monkeypatch.setattr(I, "TASK_ROWS", 20)  # the corrections of sale 1 make up most lines, and are folded first
