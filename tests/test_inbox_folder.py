@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tallyspark.plans import ingest as I
 from tallyspark.sources.inbox_folder import read_inbox_folder
 from tallyspark.sources.warehouse import Warehouse
@@ -84,3 +86,16 @@ def test_empty_inbox_and_wide_file(spark, work):
     more = [f"c{i}" for i in range(70)]  # made up: seventy columns before the usual ones
     _deliver(inbox_dir, "sales_20240131.csv", ",".join(more) + "," + HEADER + ",".join(more) + f",{X.st(1)},{X.tx(1)},r1,2024-01-30 10:00:00,$5.00,Cashier\n")
     assert [r.amount for r in read_inbox_folder(spark, inbox_dir, 1).sale_feed.collect()] == ["$5.00"]
+
+
+def test_files_are_not_parsed_only_to_count_tasks(spark, work, monkeypatch):
+    inbox_dir = os.path.join(work, "inbox")
+    os.makedirs(inbox_dir)
+    name = "sales_20240131.csv"
+    with open(os.path.join(inbox_dir, name), "w", encoding="utf-8") as f:
+        f.write(FILES[name])
+    monkeypatch.setattr(I, "spread_small_scan", lambda feed: pytest.fail("asks parsed files for their partitions"))
+    inbox = read_inbox_folder(spark, inbox_dir, run_id=0)
+    wh = Warehouse(spark, os.path.join(work, "wh"))
+    I.ingest_inbox(spark, inbox, wh, X.empty_history(spark), dt.date(2025, 12, 1), dt.datetime(2025, 12, 1))
+    assert wh.table("fact_sales").count() == 2
