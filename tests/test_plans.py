@@ -6,6 +6,7 @@ import pytest
 
 from compare import spark_rows
 from tallyspark.plans import jobs
+from tallyspark.streaming.ingest_stream import _store_day
 
 
 def plan_text(df) -> str:
@@ -33,6 +34,14 @@ def test_report_reads_only_needed_columns(spark, data_dir):
     assert "receipt_token" not in text and "user_role" not in text
 
 
+def test_store_days_shuffle_short_tokens(spark, data_dir):
+    facts = spark.read.parquet(f"{data_dir}/sf0.001/fact_history.parquet")
+    sums = _store_day(facts)
+    assert "unhex" in plan_text(sums)
+    tokens = facts.where("transaction_time is not null").select("store_token").distinct()
+    assert spark_rows(sums.select("store_token").distinct()) == spark_rows(tokens)
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     before = spark.conf.get("spark.sql.shuffle.partitions")
