@@ -66,7 +66,7 @@ def day_states(versions: DataFrame) -> DataFrame:
     ``versions``: the fact key, transaction_time, amount, last_seq for every
     history row and accepted sale line.
     """
-    state = versions.groupBy(*FACT_KEY, _run_of("last_seq").alias("run")).agg(
+    state = pack_keys(versions, FACT_KEY).groupBy(*FACT_KEY, _run_of("last_seq").alias("run")).agg(
         F.max_by(F.struct("transaction_time", "amount"), "last_seq").alias("_s")
     )
     w = Window.partitionBy(*FACT_KEY).orderBy("run")

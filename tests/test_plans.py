@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
+from tallyspark.operators.history import day_states
 from tallyspark.plans import jobs
 from tallyspark.streaming.ingest_stream import _store_day
 
@@ -42,6 +44,12 @@ def test_store_days_shuffle_short_tokens(spark, data_dir):
     assert spark_rows(sums.select("store_token").distinct()) == spark_rows(tokens)
 
 
+def test_day_states_shuffle_short_keys(spark, data_dir):
+    seq = F.struct(F.lit(1).alias("run_id"))
+    facts = spark.read.parquet(f"{data_dir}/sf0.001/fact_history.parquet").withColumn("last_seq", seq)
+    assert "unhex" in plan_text(day_states(facts))
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     before = spark.conf.get("spark.sql.shuffle.partitions")
