@@ -99,3 +99,24 @@ def test_files_are_not_parsed_only_to_count_tasks(spark, work, monkeypatch):
     wh = Warehouse(spark, os.path.join(work, "wh"))
     I.ingest_inbox(spark, inbox, wh, X.empty_history(spark), dt.date(2025, 12, 1), dt.datetime(2025, 12, 1))
     assert wh.table("fact_sales").count() == 2
+
+
+def test_lines_of_one_large_file_stay_in_many_tasks(spark, work):
+    inbox_dir = os.path.join(work, "inbox")
+    # made-up sales, enough for several splits of the file
+    lines = [f"{X.st(1)},{X.tx(i)},r{i},2024-01-30 10:00:00,$1.00,Cashier\n" for i in range(2000)]
+    _deliver(inbox_dir, "sales_20240131.csv", HEADER + "".join(lines))
+    # small splits, and a file whose lines are too many to broadcast
+    small = {"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        inbox = read_inbox_folder(spark, inbox_dir, run_id=0)
+        wh = Warehouse(spark, os.path.join(work, "wh"))
+        I.ingest_inbox(spark, inbox, wh, X.empty_history(spark), dt.date(2025, 12, 1), dt.datetime(2025, 12, 1))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(spark.read.parquet(wh.path("sale_lines")).inputFiles()) > 3
+    assert wh.table("fact_sales").count() == 2000
