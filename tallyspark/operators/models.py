@@ -95,8 +95,9 @@ def amount_anomaly_flags(facts: DataFrame, z_limit: float = ANOMALY_Z, others: i
     store = keyed.groupBy("store_token").agg(sums("g1"))
     whole = keyed.agg(sums("g2")).first()["g2"]
     # a missing role is a group of its own, hence the null-safe match
-    k, g = keyed.alias("k"), narrow.alias("g")
-    at = k.join(g, reduce(lambda a, b: a & b, (F.col(f"k.{c}").eqNullSafe(F.col(f"g.{c}")) for c in ("store_token", "role", "weekday")))).select("k.*", "g.g0").join(store, "store_token")
+    k, g = keyed.alias("k"), narrow.join(store, "store_token").alias("g")
+    # only the groups' figures are held in memory, and the sales are not sorted
+    at = k.join(g.hint("shuffle_hash"), reduce(lambda a, b: a & b, (F.col(f"k.{c}").eqNullSafe(F.col(f"g.{c}")) for c in ("store_token", "role", "weekday")))).select("k.*", "g.g0", "g.g1")
     at = at.withColumn("g2", F.struct(F.lit(whole.n).alias("n"), F.lit(whole["mean"]).cast("double").alias("mean"), F.lit(whole["var"]).cast("double").alias("var")))
 
     def without(c: str) -> Column:

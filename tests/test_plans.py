@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from tallyspark.operators.history import day_states
+from tallyspark.operators.models import amount_anomaly_flags
 from tallyspark.plans import jobs
 from tallyspark.streaming.ingest_stream import _store_day
 
@@ -50,6 +51,11 @@ def test_day_states_shuffle_short_keys(spark, data_dir):
     assert "unhex" in plan_text(day_states(facts))
 
 
+def test_anomaly_flags_do_not_sort_sales(spark, data_dir):
+    facts = spark.read.parquet(f"{data_dir}/sf0.001/fact_history.parquet")
+    assert "ShuffledHashJoin" in plan_text(amount_anomaly_flags(facts))
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     before = spark.conf.get("spark.sql.shuffle.partitions")
